@@ -1,0 +1,17 @@
+import pytest
+
+from turnout.plans import queries as Q
+from turnout.plans.reference_sql import reference_sql
+from tests.compare import assert_matches_sql
+from tests.conftest import table_dir
+
+SQL_QUERIES = ["clean_registrations", "registration_quality_report", "weekly_activity_report",
+               "series_bounds", "missing_label_counts", "label_histogram_by_lead", "daily_attendance_pct"]
+
+
+@pytest.mark.parametrize("name", SQL_QUERIES)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_reference_sql(spark, name, folder):
+    base = table_dir(folder)
+    df = getattr(Q, name)(spark, base)
+    assert_matches_sql(df, base, reference_sql()[name])
