@@ -1,3 +1,5 @@
+"""Every query that has reference SQL returns the same rows as that SQL run in DuckDB."""
+
 import pytest
 
 from turnout.plans import queries as Q
@@ -5,11 +7,8 @@ from turnout.plans.reference_sql import reference_sql
 from tests.compare import assert_matches_sql
 from tests.conftest import table_dir
 
-SQL_QUERIES = ["clean_registrations", "registration_quality_report", "weekly_activity_report",
-               "series_bounds", "missing_label_counts", "label_histogram_by_lead", "daily_attendance_pct"]
-
 
-@pytest.mark.parametrize("name", SQL_QUERIES)
+@pytest.mark.parametrize("name", sorted(reference_sql()))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_reference_sql(spark, name, folder):
     base = table_dir(folder)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import activity, cleaning
+from turnout.operators import activity, cleaning, countdown, series
 from turnout.sources import tables as T
 
 
@@ -45,3 +45,50 @@ def label_histogram_by_lead(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_attendance_pct(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.daily_attendance_pct(cleaned(spark, base_dir))
+
+
+def countdown_weekly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return countdown.countdown_weekly_counts(cleaned(spark, base_dir))
+
+
+def countdown_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return countdown.countdown_daily_counts(cleaned(spark, base_dir))
+
+
+def drop_spike_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return countdown.drop_spike_weeks(countdown.countdown_weekly_counts(cleaned(spark, base_dir)))
+
+
+def daily_training(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pooled daily countdown table the booking models train on."""
+    return countdown.daily_training_table(countdown.countdown_daily_counts(cleaned(spark, base_dir)),
+                                          T.pool_members(spark, base_dir))
+
+
+def daily_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_training(spark, base_dir)
+
+
+def pooled_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return countdown.pooled_registrations(cleaned(spark, base_dir), T.pool_members(spark, base_dir))
+
+
+def audience_attendance_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return countdown.audience_attendance_rate(cleaned(spark, base_dir), T.pool_members(spark, base_dir))
+
+
+def daily_pool_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.daily_pool_registrations(cleaned(spark, base_dir), T.event_calendar(spark, base_dir),
+                                           T.pool_members(spark, base_dir))
+
+
+def daily_pool_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return daily_pool_series(spark, base_dir)
+
+
+def event_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.event_daily_series(cleaned(spark, base_dir))
+
+
+def countdown_holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return series.countdown_holdout_split(daily_pool_series(spark, base_dir))

@@ -5,7 +5,7 @@ Each entry runs over the stored tables registered as views under their names.
 
 from __future__ import annotations
 
-from turnout.operators import activity, cleaning
+from turnout.operators import activity, cleaning, countdown, series
 from turnout.operators.cleaning import with_clean
 
 
@@ -18,4 +18,13 @@ def reference_sql() -> dict[str, str]:
         "missing_label_counts": with_clean(activity.MISSING_LABEL_COUNTS_SQL),
         "label_histogram_by_lead": with_clean(activity.LABEL_HISTOGRAM_BY_LEAD_SQL),
         "daily_attendance_pct": with_clean(activity.DAILY_ATTENDANCE_PCT_SQL),
+        "countdown_weekly_counts": with_clean(countdown.COUNTDOWN_WEEKLY_COUNTS_SQL),
+        "countdown_daily_counts": with_clean(countdown.COUNTDOWN_DAILY_COUNTS_SQL),
+        "drop_spike_weeks": with_clean(countdown.DROP_SPIKE_WEEKS_SQL),
+        "daily_training_table": with_clean(countdown.DAILY_TRAINING_TABLE_SQL),
+        "pooled_registrations": with_clean(countdown.POOLED_REGISTRATIONS_SQL),
+        "audience_attendance_rate": with_clean(countdown.AUDIENCE_ATTENDANCE_RATE_SQL),
+        "daily_pool_registrations": with_clean(series.DAILY_POOL_REGISTRATIONS_SQL),
+        "countdown_holdout_split": with_clean(series.COUNTDOWN_HOLDOUT_SPLIT_SQL),
+        "event_daily_series": with_clean(series.EVENT_DAILY_SERIES_SQL),
     }
