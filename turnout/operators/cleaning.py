@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from turnout.functions.dates import lead_days, parse_booking_date
 from turnout.functions.labels import normalise_label, normalise_status
-from turnout.sources.tables import bounded_broadcast
 
 RAW_VALUE_COLUMNS = ["event_id", "booking_ref", "created_date", "attendee_ref",
                      "attendee_status", "attended", "ingested_at"]
@@ -30,7 +29,7 @@ def dedupe_registrations(raw: DataFrame) -> DataFrame:
 
 def normalise_registrations(distinct_rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Parse dates, canonicalise status and label, and attach event date and lead days."""
-    cal = bounded_broadcast(calendar.select("event_id", "event_date"))
+    cal = calendar.select("event_id", "event_date")
     return (distinct_rows
             .select("row_id", "event_id", "booking_ref", "attendee_ref",
                     parse_booking_date("created_date").alias("created_date"),
@@ -58,7 +57,7 @@ def registration_quality_report(raw: DataFrame, calendar: DataFrame) -> DataFram
     """Per event, counts of copies, missing or bad dates, odd statuses and labels, late rows."""
     grouped = (raw.groupBy(*RAW_VALUE_COLUMNS)
                .agg(F.count(F.lit(1)).alias("copies_n")))
-    cal = bounded_broadcast(calendar.select("event_id", "event_date"))
+    cal = calendar.select("event_id", "event_date")
     status_key = F.lower(F.trim(F.col("attendee_status")))
     label_key = F.lower(F.trim(F.col("attended")))
     parsed = parse_booking_date("created_date")

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from turnout.functions.stats import pop_z_at_least, pop_zscore
 from turnout.functions.dates import weeks_left
-from turnout.sources.tables import bounded_broadcast
 
 
 def _event_days(clean: DataFrame) -> DataFrame:
@@ -81,13 +80,13 @@ def drop_spike_weeks(weekly: DataFrame, z_cut: float = 1.0) -> DataFrame:
 
 def daily_training_table(daily: DataFrame, pools: DataFrame) -> DataFrame:
     """Stack each event's daily countdown rows into every pool of the event."""
-    return (daily.join(bounded_broadcast(pools), "event_id")
+    return (daily.join(pools, "event_id")
             .select("pool_id", "pool_name", "event_id", "days_to_event", "bookings", "ad"))
 
 
 def pooled_registrations(clean: DataFrame, pools: DataFrame) -> DataFrame:
     """Each cleaned registration once per pool of its event."""
-    return (clean.join(bounded_broadcast(pools), "event_id")
+    return (clean.join(pools, "event_id")
             .select("pool_id", "pool_name", "row_id", "event_id", "created_date",
                     "attendee_status", "attended", "lead_days"))
 
@@ -99,7 +98,7 @@ def audience_attendance_rate(clean: DataFrame, pools: DataFrame) -> DataFrame:
                 .groupBy("event_id")
                 .agg(F.count(F.lit(1)).alias("complete"),
                      F.count_if(F.col("attended") == "Yes").alias("yes")))
-    return (complete.join(bounded_broadcast(pools), "event_id")
+    return (complete.join(pools, "event_id")
             .groupBy("pool_id", "pool_name")
             .agg(F.sum("complete").cast("long").alias("complete"), F.sum("yes").cast("long").alias("yes"))
             .withColumn("rate", F.col("yes") / F.col("complete")))
@@ -140,6 +139,9 @@ _COUNTDOWN_DAYS_SQL = """
 )
 """
 
+# The countdown CTEs alone, for SQL built on the daily countdown.
+COUNTDOWN_DAILY_BASE_SQL = _COUNTDOWN_DAYS_SQL
+
 # Weekly countdown counts per event.
 COUNTDOWN_WEEKLY_COUNTS_SQL = _COUNTDOWN_DAYS_SQL + "SELECT * FROM weekly"
 

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.stats import sample_z_above, sample_zscore
-from turnout.sources.tables import bounded_broadcast
 
 
 def _before_event_days(clean: DataFrame, calendar: DataFrame) -> DataFrame:
-    cal = bounded_broadcast(calendar.select("event_id", "event_ord"))
+    cal = calendar.select("event_id", "event_ord")
     return (clean.filter(F.col("created_date") < F.col("event_date"))
             .groupBy("event_id", "created_date")
             .agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row"),
@@ -29,7 +28,7 @@ def daily_pool_registrations(clean: DataFrame, calendar: DataFrame, pools: DataF
                              advert_z: int = 2) -> DataFrame:
     """Per pool: daily counts indexed by T-minus, sample z, advert days, zero-filled T-minus gaps."""
     days = _before_event_days(clean, calendar)
-    pooled = (days.join(bounded_broadcast(pools.select("pool_id", "event_id")), "event_id")
+    pooled = (days.join(pools.select("pool_id", "event_id"), "event_id")
               .groupBy("pool_id", "created_date")
               .agg(F.sum("n").cast("long").alias("registrations"),
                    F.min_by("t_minus", F.struct("event_ord", "first_row")).alias("t_minus")))

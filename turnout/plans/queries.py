@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import activity, cleaning, countdown, series
+from turnout.operators import activity, cleaning, countdown, planning, regression, series
+from turnout.session import materialize
 from turnout.sources import tables as T
 
 
@@ -60,13 +61,14 @@ def drop_spike_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_training(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The pooled daily countdown table the booking models train on."""
-    return countdown.daily_training_table(countdown.countdown_daily_counts(cleaned(spark, base_dir)),
-                                          T.pool_members(spark, base_dir))
+    """The pooled daily countdown table, computed once: one row per pool, event and day."""
+    return materialize(countdown.daily_training_table(countdown.countdown_daily_counts(cleaned(spark, base_dir)),
+                                                      T.pool_members(spark, base_dir)))
 
 
 def daily_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return daily_training(spark, base_dir)
+    return countdown.daily_training_table(countdown.countdown_daily_counts(cleaned(spark, base_dir)),
+                                          T.pool_members(spark, base_dir))
 
 
 def pooled_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,3 +94,66 @@ def event_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def countdown_holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return series.countdown_holdout_split(daily_pool_series(spark, base_dir))
+
+
+def validated_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return planning.validate_prediction_requests(T.read_table(spark, base_dir, T.PREDICTION_REQUESTS),
+                                                 T.pool_members(spark, base_dir))
+
+
+def validate_prediction_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validated_requests(spark, base_dir)
+
+
+def forecast_horizon(spark: SparkSession, base_dir: str) -> DataFrame:
+    return planning.forecast_horizon(validated_requests(spark, base_dir))
+
+
+def request_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return planning.request_outcomes(T.read_table(spark, base_dir, T.PREDICTION_REQUESTS),
+                                     validated_requests(spark, base_dir))
+
+
+# Penalty used by the fixed-setting elastic-net query.
+ENET_ALPHA = 1.0
+ENET_RATIO = 0.5
+
+
+def fit_ols_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return regression.fit_ols(daily_training(spark, base_dir))
+
+
+def cross_validate_ols(spark: SparkSession, base_dir: str) -> DataFrame:
+    return regression.cross_validate_ols(daily_training(spark, base_dir))
+
+
+def fit_elastic_net(spark: SparkSession, base_dir: str) -> DataFrame:
+    return regression.fit_elastic_net(daily_training(spark, base_dir), ENET_ALPHA, ENET_RATIO)
+
+
+def tune_elastic_net(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = regression.split_daily(daily_training(spark, base_dir), 1)
+    return regression.tune_elastic_net(rows.filter("NOT is_test"))
+
+
+def evaluate_elastic_net(spark: SparkSession, base_dir: str) -> DataFrame:
+    return regression.evaluate_elastic_net(daily_training(spark, base_dir))
+
+
+def holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return regression.holdout_predictions(daily_training(spark, base_dir))
+
+
+def booking_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    valid = validated_requests(spark, base_dir)
+    models = regression.booking_models(daily_training(spark, base_dir))
+    return planning.predict_totals(planning.forecast_horizon(valid), valid, models)
+
+
+def predict_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return booking_totals(spark, base_dir)
+
+
+def expected_attendees(spark: SparkSession, base_dir: str) -> DataFrame:
+    rates = countdown.audience_attendance_rate(cleaned(spark, base_dir), T.pool_members(spark, base_dir))
+    return planning.expected_attendees(booking_totals(spark, base_dir), rates)

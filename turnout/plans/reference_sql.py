@@ -5,7 +5,8 @@ Each entry runs over the stored tables registered as views under their names.
 
 from __future__ import annotations
 
-from turnout.operators import activity, cleaning, countdown, series
+from turnout.operators import activity, cleaning, countdown, planning, regression, series
+from turnout.plans.queries import ENET_ALPHA, ENET_RATIO
 from turnout.operators.cleaning import with_clean
 
 
@@ -27,4 +28,11 @@ def reference_sql() -> dict[str, str]:
         "daily_pool_registrations": with_clean(series.DAILY_POOL_REGISTRATIONS_SQL),
         "countdown_holdout_split": with_clean(series.COUNTDOWN_HOLDOUT_SPLIT_SQL),
         "event_daily_series": with_clean(series.EVENT_DAILY_SERIES_SQL),
+        "validate_prediction_requests": planning.VALIDATE_PREDICTION_REQUESTS_SQL,
+        "forecast_horizon": planning.FORECAST_HORIZON_SQL,
+        "request_outcomes": planning.REQUEST_OUTCOMES_SQL,
+        "fit_ols_daily": with_clean(countdown.COUNTDOWN_DAILY_BASE_SQL + regression.FIT_OLS_DAILY_SQL),
+        "cross_validate_ols": with_clean(countdown.COUNTDOWN_DAILY_BASE_SQL + regression.CROSS_VALIDATE_OLS_SQL),
+        "fit_elastic_net": with_clean(countdown.COUNTDOWN_DAILY_BASE_SQL
+                                      + regression.fit_elastic_net_sql(ENET_ALPHA, ENET_RATIO)),
     }

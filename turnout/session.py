@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -41,3 +42,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.sparkContext.setCheckpointDir(fallback)
     spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate table once and cut its lineage.
+
+    With a checkpoint folder configured the table is checkpointed there, so a
+    lost executor does not force the upstream stages to rerun; without one it
+    is persisted, which Spark recomputes from lineage after a loss.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    persisted.count()
+    return persisted

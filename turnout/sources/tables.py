@@ -1,9 +1,15 @@
-"""Access to the stored parquet tables and bounded broadcast of dimensions."""
+"""Access to the stored parquet tables.
+
+Joins with the small dimension tables (calendar, pools, pool names) carry no
+broadcast hint: Spark broadcasts a side only when its statistics put it under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans a
+join at runtime from the real shuffle sizes, so a dimension that grows past
+the limit falls back to a shuffle join instead of exhausting executor memory.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 REGISTRATIONS = "registrations"
 EVENT_CALENDAR = "event_calendar"
@@ -11,26 +17,12 @@ POOL_MEMBERS = "pool_members"
 EXPORT_LINES = "export_lines"
 PREDICTION_REQUESTS = "prediction_requests"
 
-# A dimension is broadcast only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large; a large side is left to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def event_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, EVENT_CALENDAR)
 
