@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import activity, cleaning, countdown, planning, regression, series
+from turnout.operators import activity, cleaning, countdown, exports, planning, regression, series
 from turnout.session import materialize
 from turnout.sources import tables as T
 
@@ -157,3 +157,24 @@ def predict_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
 def expected_attendees(spark: SparkSession, base_dir: str) -> DataFrame:
     rates = countdown.audience_attendance_rate(cleaned(spark, base_dir), T.pool_members(spark, base_dir))
     return planning.expected_attendees(booking_totals(spark, base_dir), rates)
+
+
+def export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.read_table(spark, base_dir, T.EXPORT_LINES)
+
+
+def resolve_export_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.resolve_export_headers(export_lines(spark, base_dir))
+
+
+def ingest_registration_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.ingest_registration_exports(export_lines(spark, base_dir))
+
+
+def quarantine_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.quarantine_export_lines(export_lines(spark, base_dir))
+
+
+def upsert_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.upsert_registrations(T.read_table(spark, base_dir, T.REGISTRATIONS),
+                                        export_lines(spark, base_dir))
