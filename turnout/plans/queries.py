@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import activity, cleaning, countdown, exports, planning, regression, series
+from turnout.operators import (activity, classify, cleaning, countdown, exports, imputation, planning,
+                               regression, series)
 from turnout.session import materialize
 from turnout.sources import tables as T
 
@@ -178,3 +179,64 @@ def quarantine_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.upsert_registrations(T.read_table(spark, base_dir, T.REGISTRATIONS),
                                         export_lines(spark, base_dir))
+
+
+def impute_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    return imputation.impute_mode(cleaned(spark, base_dir))
+
+
+def impute_knn(spark: SparkSession, base_dir: str) -> DataFrame:
+    return imputation.impute_knn(cleaned(spark, base_dir))
+
+
+def attendance_after_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return imputation.attendance_after_imputation(imputation.impute_knn(cleaned(spark, base_dir)))
+
+
+def attendance_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return imputation.attendance_trend(cleaned(spark, base_dir))
+
+
+def impute_linear(spark: SparkSession, base_dir: str) -> DataFrame:
+    clean = cleaned(spark, base_dir)
+    return imputation.impute_linear(clean, imputation.attendance_trend(clean))
+
+
+def impute_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
+    return imputation.impute_logistic(cleaned(spark, base_dir))
+
+
+def classify_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classify.classify_tree(cleaned(spark, base_dir))
+
+
+def attendance_class_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classify.attendance_class_report(cleaned(spark, base_dir))
+
+
+def classify_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classify.classify_logistic(cleaned(spark, base_dir))
+
+
+def classify_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classify.classify_forest(cleaned(spark, base_dir))
+
+
+def evaluate_logistic_smote(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classify.evaluate_logistic_smote(cleaned(spark, base_dir))
+
+
+def evaluate_knn(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classify.evaluate_knn(cleaned(spark, base_dir))
+
+
+def knn_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classify.knn_sweep(cleaned(spark, base_dir))
+
+
+def smote_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classify.smote_balance(cleaned(spark, base_dir))
+
+
+def evaluate_mode(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classify.evaluate_mode(cleaned(spark, base_dir))
