@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.operators import (activity, classify, cleaning, countdown, exports, imputation, planning,
                                regression, series)
 from turnout.session import materialize
+from turnout.streaming import registrations as streams
 from turnout.sources import tables as T
 
 
@@ -240,3 +241,19 @@ def smote_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evaluate_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify.evaluate_mode(cleaned(spark, base_dir))
+
+
+def _run_stream(spark: SparkSession, base_dir: str, name: str) -> dict[str, str]:
+    """Stream the stored registrations through the merge into fresh folders."""
+    folders = streams.stream_folders(spark, name)
+    streams.run_registration_stream(spark, f"{base_dir.rstrip('/')}/{T.REGISTRATIONS}.parquet",
+                                    folders["table"], folders["increments"], folders["checkpoint"])
+    return folders
+
+
+def stream_registrations_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streams.deduplicated(spark, _run_stream(spark, base_dir, "registrations")["table"])
+
+
+def stream_daily_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return streams.daily_bookings(spark, _run_stream(spark, base_dir, "daily-bookings")["increments"])
