@@ -1,0 +1,332 @@
+"""Small numeric helpers for forecasting one daily series inside a grouped pandas function.
+
+Spark hands each audience pool's daily series (one row per day, so bounded
+by the campaign length, not by the registrations) to one call; these
+helpers fit exponential smoothing and (seasonal) ARIMA models to it by
+least squares with a Nelder-Mead search.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+SEASON = 7
+# 97.5% standard normal quantile, for 95% intervals.
+Z95 = 1.959963984540054
+# KPSS 5% critical value for level stationarity.
+KPSS_CRITICAL = 0.463
+# Seasonal strength above which one seasonal difference is taken.
+SEASONAL_STRENGTH = 0.64
+MAX_ORDER = 3
+MAX_SEASONAL_ORDER = 1
+
+
+def nelder_mead(f, x0, step=0.2, iterations=300, tol=1e-9):
+    """Minimise ``f`` from ``x0`` with the Nelder-Mead simplex."""
+    x0 = np.asarray(x0, float)
+    n = len(x0)
+    if n == 0:
+        return x0, float(f(x0))
+    pts = [x0] + [x0 + step * np.eye(n)[i] for i in range(n)]
+    vals = [f(p) for p in pts]
+    for _ in range(iterations):
+        order = np.argsort(vals)
+        pts = [pts[i] for i in order]
+        vals = [vals[i] for i in order]
+        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+            break
+        centre = np.mean(pts[:-1], axis=0)
+        refl = centre + (centre - pts[-1])
+        fr = f(refl)
+        if fr < vals[0]:
+            exp = centre + 2 * (centre - pts[-1])
+            fe = f(exp)
+            pts[-1], vals[-1] = (exp, fe) if fe < fr else (refl, fr)
+        elif fr < vals[-2]:
+            pts[-1], vals[-1] = refl, fr
+        else:
+            con = centre + 0.5 * (pts[-1] - centre)
+            fc = f(con)
+            if fc < vals[-1]:
+                pts[-1], vals[-1] = con, fc
+            else:
+                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
+                vals = [vals[0]] + [f(p) for p in pts[1:]]
+    best = int(np.argmin(vals))
+    return pts[best], float(vals[best])
+
+
+def _squash(x):
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -30, 30)))
+
+
+def holt_winters(y: np.ndarray, horizon: int, m: int = SEASON):
+    """Additive trend and additive season; smoothing weights minimise one-step squared errors.
+
+    Returns fitted values, forecasts, the weights and the residual variance.
+    """
+    y = np.asarray(y, float)
+    n = len(y)
+    seasonal = n >= 2 * m
+    level0 = y[:m].mean() if seasonal else y[0]
+    trend0 = (y[m:2 * m].mean() - y[:m].mean()) / m if seasonal else (y[1] - y[0] if n > 1 else 0.0)
+    season0 = (y[:m] - level0) if seasonal else np.zeros(m)
+
+    def run(params, h=0):
+        a, b, g = _squash(params)
+        level, trend, season = level0, trend0, season0.copy()
+        fitted = np.empty(n)
+        for t in range(n):
+            s = season[t % m]
+            fitted[t] = level + trend + s
+            new_level = a * (y[t] - s) + (1 - a) * (level + trend)
+            trend = b * (new_level - level) + (1 - b) * trend
+            if seasonal:
+                season[t % m] = g * (y[t] - new_level) + (1 - g) * s
+            level = new_level
+        fc = np.array([level + (i + 1) * trend + season[(n + i) % m] for i in range(h)])
+        return fitted, fc
+
+    def sse(params):
+        fitted, _ = run(params)
+        return float(np.sum((y - fitted) ** 2))
+
+    params, _ = nelder_mead(sse, [-1.0, -2.0, -2.0])
+    fitted, fc = run(params, horizon)
+    resid_var = float(np.mean((y - fitted) ** 2))
+    return fitted, fc, tuple(float(v) for v in _squash(params)), resid_var
+
+
+def kpss_statistic(y: np.ndarray) -> float:
+    """KPSS level-stationarity statistic with a Bartlett long-run variance."""
+    y = np.asarray(y, float)
+    n = len(y)
+    if n < 3:
+        return 0.0
+    e = y - y.mean()
+    s = np.cumsum(e)
+    lags = int(math.trunc(3 * math.sqrt(n) / 13))
+    lrv = float(np.sum(e * e)) / n
+    for k in range(1, lags + 1):
+        lrv += 2 * (1 - k / (lags + 1)) * float(np.sum(e[k:] * e[:-k])) / n
+    if lrv <= 0:
+        return 0.0
+    return float(np.sum(s * s)) / (n * n * lrv)
+
+
+def differencing_order(y: np.ndarray, max_d: int = 2) -> int:
+    """Smallest d whose differenced series passes the KPSS test at 5%."""
+    d = 0
+    w = np.asarray(y, float)
+    while d < max_d and len(w) > 3 and kpss_statistic(w) > KPSS_CRITICAL:
+        w = np.diff(w)
+        d += 1
+    return d
+
+
+def seasonal_strength(y: np.ndarray, m: int = SEASON) -> float:
+    """1 - var(remainder) / var(season + remainder) after a centred moving-average trend."""
+    y = np.asarray(y, float)
+    if len(y) < 2 * m + 1:
+        return 0.0
+    kernel = np.r_[0.5, np.ones(m - 1), 0.5] / m
+    trend = np.convolve(y, kernel, mode="same")
+    detr = y - trend
+    idx = np.arange(len(y)) % m
+    season = np.array([detr[idx == i].mean() for i in range(m)])[idx]
+    rem = detr - season
+    denom = np.var(detr)
+    return max(0.0, 1 - np.var(rem) / denom) if denom > 0 else 0.0
+
+
+def _poly_mul(a, b):
+    return np.convolve(a, b)
+
+
+def _expand(nonseasonal, seasonal, m):
+    """Lag coefficients of ``(1 - sum a_i B^i)(1 - sum A_j B^(m j))`` as ``[1, -c1, -c2, ...]``."""
+    left = np.r_[1.0, -np.asarray(nonseasonal, float)]
+    right = np.zeros(m * len(seasonal) + 1)
+    right[0] = 1.0
+    for j, v in enumerate(seasonal):
+        right[m * (j + 1)] = -v
+    return _poly_mul(left, right)
+
+
+def _residuals(w, c, ar_poly, ma_poly):
+    """Conditional residuals of ``ar(B)(w - c) = ma(B) e``, starting after the AR lags.
+
+    The AR part is one vectorised sum over lags; the MA recursion runs only
+    over the non-zero MA lags (seasonal polynomials are sparse).
+    """
+    p = len(ar_poly) - 1
+    x = np.asarray(w, float) - c
+    n = len(x)
+    if n <= p:
+        return np.zeros(0)
+    a = x[p:].copy()
+    for i in range(1, p + 1):
+        if ar_poly[i] != 0.0:
+            a += ar_poly[i] * x[p - i:n - i]
+    lags = [(j, float(ma_poly[j])) for j in range(1, len(ma_poly)) if ma_poly[j] != 0.0]
+    if not lags:
+        return a
+    e = a.tolist()
+    for t in range(len(e)):
+        v = e[t]
+        for j, th in lags:
+            if t >= j:
+                v -= th * e[t - j]
+        e[t] = v
+    return np.asarray(e)
+
+
+class Arima:
+    """(Seasonal) ARIMA with an optional regressor, fitted by conditional least squares."""
+
+    def __init__(self, order, seasonal=(0, 0, 0), m=SEASON, constant=False):
+        self.p, self.d, self.q = order
+        self.P, self.D, self.Q = seasonal
+        self.m = m
+        self.constant = constant
+
+    def _difference(self, y):
+        w = np.asarray(y, float)
+        for _ in range(self.D):
+            w = w[self.m:] - w[:-self.m]
+        for _ in range(self.d):
+            w = np.diff(w)
+        return w
+
+    def _polys(self, params):
+        i = 0
+        ar = params[i:i + self.p]; i += self.p
+        ma = params[i:i + self.q]; i += self.q
+        sar = params[i:i + self.P]; i += self.P
+        sma = params[i:i + self.Q]; i += self.Q
+        c = params[i] if self.constant else 0.0
+        ar_poly = _expand(ar, sar, self.m)
+        ma_poly = _expand(-np.asarray(ma), -np.asarray(sma), self.m)
+        return ar_poly, ma_poly, c
+
+    def n_params(self):
+        return self.p + self.q + self.P + self.Q + int(self.constant)
+
+    def fit(self, y, x=None):
+        y = np.asarray(y, float)
+        self.beta = 0.0
+        if x is not None and np.var(x) > 0:
+            self.beta = float(np.polyfit(self._difference(x), self._difference(y), 1)[0]) \
+                if len(self._difference(y)) > 2 else 0.0
+        self.x = None if x is None else np.asarray(x, float)
+        u = y - (self.beta * self.x if self.x is not None else 0.0)
+        w = self._difference(u)
+        self.u, self.w = u, w
+        k = self.n_params()
+        start = np.r_[np.zeros(k - int(self.constant)), [w.mean()] if self.constant else []]
+
+        def css(params):
+            ar_poly, ma_poly, c = self._polys(params)
+            if np.any(np.abs(params[:k - int(self.constant)]) >= 1.0):
+                return 1e300
+            e = _residuals(w, c, ar_poly, ma_poly)
+            return float(np.sum(e * e)) if len(e) else 1e300
+
+        self.params, sse = nelder_mead(css, start, step=0.1, iterations=200) if k else (start, css(start))
+        ar_poly, ma_poly, c = self._polys(self.params)
+        e = _residuals(w, c, ar_poly, ma_poly)
+        n = max(len(e), 1)
+        self.sigma2 = max(float(np.sum(e * e)) / n, 1e-12)
+        loglik = -0.5 * n * (math.log(2 * math.pi * self.sigma2) + 1)
+        self.aic = -2 * loglik + 2 * (k + 1 + int(x is not None))
+        self.resid = e
+        return self
+
+    def forecast(self, horizon, x_future=None):
+        """Point forecasts and 95% bounds for the next ``horizon`` steps."""
+        ar_poly, ma_poly, c = self._polys(self.params)
+        p, q = len(ar_poly) - 1, len(ma_poly) - 1
+        w = list(self.w - c)
+        e = list(np.r_[np.zeros(len(self.w) - len(self.resid)), self.resid])
+        for _ in range(horizon):
+            v = -np.dot(ar_poly[1:], np.array(w[::-1][:p])) if p else 0.0
+            if q:
+                past = np.array(e[::-1][:q])
+                v += np.dot(ma_poly[1:1 + len(past)], past)
+            w.append(v)
+            e.append(0.0)
+        series = np.array(w[len(self.w):]) + c
+        # Undo the differences: regular ones first, then the seasonal one.
+        levels = [self.u]
+        for _ in range(self.D):
+            levels.append(levels[-1][self.m:] - levels[-1][:-self.m])
+        for _ in range(self.d):
+            levels.append(np.diff(levels[-1]))
+        for k in range(self.d, 0, -1):
+            series = levels[self.D + k - 1][-1] + np.cumsum(series)
+        if self.D:
+            hist = list(levels[0])
+            for v in series:
+                hist.append(v + hist[-self.m])
+            series = np.array(hist[len(levels[0]):])
+        full_ar = _poly_mul(ar_poly, np.r_[1.0, -1.0]) if self.d else ar_poly
+        for _ in range(1, self.d):
+            full_ar = _poly_mul(full_ar, np.r_[1.0, -1.0])
+        if self.D:
+            seas = np.zeros(self.m + 1)
+            seas[0], seas[self.m] = 1.0, -1.0
+            full_ar = _poly_mul(full_ar, seas)
+        psi = np.zeros(horizon)
+        psi[0] = 1.0
+        for j in range(1, horizon):
+            v = ma_poly[j] if j < len(ma_poly) else 0.0
+            for i in range(1, min(j, len(full_ar) - 1) + 1):
+                v -= full_ar[i] * psi[j - i]
+            psi[j] = v
+        sd = np.sqrt(self.sigma2 * np.cumsum(psi * psi))
+        reg = self.beta * np.asarray(x_future, float) if x_future is not None else 0.0
+        point = series + reg
+        return point, point - Z95 * sd, point + Z95 * sd
+
+
+def stepwise_arima(y, x=None, seasonal=False, m=SEASON, max_order=MAX_ORDER):
+    """Stepwise order search by AIC: start from a few orders and move one step while AIC improves."""
+    d = differencing_order(y)
+    D = int(seasonal and seasonal_strength(y, m) > SEASONAL_STRENGTH)
+    cache = {}
+
+    def fit(p, q, P, Q, const):
+        key = (p, q, P, Q, const)
+        if key not in cache:
+            try:
+                cache[key] = Arima((p, d, q), (P, D, Q), m, const).fit(y, x)
+            except (ValueError, np.linalg.LinAlgError, FloatingPointError):
+                cache[key] = None
+        return cache[key]
+
+    const_ok = d + D <= 1
+    starts = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)] if seasonal else \
+        [(2, 2, 0, 0), (0, 0, 0, 0), (1, 0, 0, 0), (0, 1, 0, 0)]
+    best = None
+    for p, q, P, Q in starts:
+        model = fit(p, q, P, Q, const_ok)
+        if model is not None and (best is None or model.aic < best.aic):
+            best = model
+    improved = True
+    while improved:
+        improved = False
+        p, q, P, Q, c = best.p, best.q, best.P, best.Q, best.constant
+        moves = [(p + dp, q + dq, P, Q, c) for dp, dq in ((1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1))]
+        if seasonal:
+            moves += [(p, q, P + dP, Q + dQ, c) for dP, dQ in ((1, 0), (-1, 0), (0, 1), (0, -1))]
+        if const_ok:
+            moves.append((p, q, P, Q, not c))
+        for mp, mq, mP, mQ, mc in moves:
+            if min(mp, mq, mP, mQ) < 0 or mp > max_order or mq > max_order or mP > MAX_SEASONAL_ORDER or mQ > MAX_SEASONAL_ORDER:
+                continue
+            model = fit(mp, mq, mP, mQ, mc)
+            if model is not None and model.aic < best.aic - 1e-9:
+                best, improved = model, True
+    return best, len(cache)

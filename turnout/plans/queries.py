@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.operators import (activity, classify, cleaning, countdown, exports, imputation, planning,
-                               regression, series)
+from turnout.operators import (activity, classify, cleaning, countdown, exports, forecast, imputation,
+                               planning, regression, series)
 from turnout.session import materialize
 from turnout.streaming import registrations as streams
 from turnout.sources import tables as T
@@ -257,3 +257,35 @@ def stream_registrations_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_daily_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.daily_bookings(spark, _run_stream(spark, base_dir, "daily-bookings")["increments"])
+
+
+def _backtest(spark: SparkSession, base_dir: str, models) -> DataFrame:
+    return forecast.backtest(countdown_holdout_split(spark, base_dir), models)
+
+
+def forecast_holt_winters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecasts(_backtest(spark, base_dir, ["holt_winters"]), "holt_winters")
+
+
+def select_arima_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.orders(_backtest(spark, base_dir, ["arima"]), "arima")
+
+
+def forecast_arima(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecasts(_backtest(spark, base_dir, ["arima"]), "arima")
+
+
+def select_seasonal_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.orders(_backtest(spark, base_dir, ["sarimax"]), "sarimax")
+
+
+def forecast_sarimax(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.forecasts(_backtest(spark, base_dir, ["sarimax"]), "sarimax")
+
+
+def forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _backtest(spark, base_dir, forecast.MODELS).drop("spec", "aic")
+
+
+def compare_forecasters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.compare(_backtest(spark, base_dir, forecast.MODELS))
