@@ -159,3 +159,36 @@ def test_forest_is_repeatable(spark):
     b = C.classify_forest(clean, trees=10).collect()
     assert a == b
     assert 0.0 <= a[0]["test_accuracy"] <= 1.0
+
+
+def test_tree_truncation_equals_shallower_growth():
+    from turnout.operators import trees as TR
+    # Made-up daily rows: a step in day index and an advert lift.
+    rng = np.random.default_rng(7)
+    x = np.c_[rng.integers(0, 120, 400), (rng.random(400) < 0.2)].astype(float)
+    y = np.where(x[:, 0] > 60, 8.0, 2.0) + 6 * x[:, 1] + rng.normal(0, 1, 400)
+    deep = TR.grow(x, y, 10, 10, 5)
+    for depth in (2, 3, 5):
+        shallow = TR.grow(x, y, depth, 10, 5)
+        np.testing.assert_allclose(TR.predict(deep, x, depth), TR.predict(shallow, x, depth))
+    leaves = {}
+    for row in x:
+        n = 0
+        while deep[n][0] >= 0:
+            n = deep[n][2] if row[deep[n][0]] <= deep[n][1] else deep[n][3]
+        leaves[n] = leaves.get(n, 0) + 1
+    assert min(leaves.values()) >= 5
+
+
+def test_tree_split_is_best_single_split():
+    from turnout.operators import trees as TR
+    rng = np.random.default_rng(8)
+    x = np.c_[rng.integers(0, 50, 200), rng.integers(0, 2, 200)].astype(float)
+    y = rng.normal(0, 1, 200) + 3 * (x[:, 0] > 20)
+    root = TR.grow(x, y, 1, 2, 1)[0]
+    best = min(((((y[x[:, f] <= t] - y[x[:, f] <= t].mean()) ** 2).sum()
+                 + ((y[x[:, f] > t] - y[x[:, f] > t].mean()) ** 2).sum(), f, t)
+                for f in (0, 1) for t in np.unique(x[:, f])[:-1]))
+    assert root[0] == best[1]
+    lo = np.unique(x[:, best[1]])
+    assert lo[lo <= best[2]].max() < root[1] < lo[lo > best[2]].min()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.dates import DAY_FIRST_REGEX
+from turnout.operators.imputation import logistic_probability
 
 # Validation outcomes, in the order the rules are checked.
 REASONS = ("missing_field", "bad_date", "same_start_event", "start_before_1900",
@@ -172,3 +173,27 @@ SELECT v.reason, lower(trim(r.audience)) AS audience_key, count(*) AS requests,
   min(r.submitted_at) AS first_submitted, max(r.submitted_at) AS last_submitted
 FROM v JOIN prediction_requests r USING (request_id) GROUP BY 1, 2
 """
+
+
+def weighted_attendance(horizon: DataFrame, requests: DataFrame, models: DataFrame,
+                        attendance_models: DataFrame) -> DataFrame:
+    """Per request: forecast daily bookings weighted by each day's predicted attendance probability.
+
+    ``models`` has the pool's booking coefficients ``b_day, b_ad``;
+    ``attendance_models`` the pool's logistic attendance model on lead days
+    (``pool_id, a, b, kind``).  A remaining day's lead is the days from it to
+    the event.  Returns the forecast bookings, the expected attendees among
+    them and their percentage.
+    """
+    lead = F.datediff(F.col("event"), F.col("day")).cast("double")
+    days = (horizon.filter(F.col("remaining"))
+            .join(requests.filter(F.col("reason") == "ok").select("request_id", "pool_id", "event"), "request_id")
+            .join(models.select("pool_id", "b_day", "b_ad"), "pool_id")
+            .join(attendance_models.select("pool_id", "a", "b", "kind"), "pool_id", "left")
+            .withColumn("pred", F.col("b_day") * F.col("day_no") + F.col("b_ad") * F.col("ad"))
+            .withColumn("p_attend", logistic_probability(F.col("kind"), F.col("a"), F.col("b"), lead)))
+    return (days.groupBy("request_id", "pool_id")
+            .agg(F.sum("pred").alias("forecast_bookings"),
+                 F.sum(F.col("pred") * F.col("p_attend")).alias("expected_attendees"))
+            .withColumn("attendance_pct", F.when(F.col("forecast_bookings") != 0,
+                                                 F.lit(100.0) * F.col("expected_attendees") / F.col("forecast_bookings"))))

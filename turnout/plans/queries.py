@@ -7,9 +7,10 @@ from ``base_dir`` and returns the result DataFrame without running it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnout.operators import (activity, classify, cleaning, countdown, exports, forecast, imputation,
-                               planning, regression, series)
+                               planning, regression, series, trees)
 from turnout.session import materialize
 from turnout.streaming import registrations as streams
 from turnout.sources import tables as T
@@ -289,3 +290,27 @@ def forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_forecasters(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.compare(_backtest(spark, base_dir, forecast.MODELS))
+
+
+def fit_regression_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trees.fit_regression_tree(daily_training(spark, base_dir))
+
+
+def tune_regression_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trees.tune_regression_tree(daily_training(spark, base_dir))
+
+
+def cross_validate_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    daily = daily_training(spark, base_dir)
+    return trees.cross_validate_tree(daily, materialize(trees.tune_regression_tree(daily)))
+
+
+def weighted_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
+    valid = validated_requests(spark, base_dir)
+    models = regression.booking_models(daily_training(spark, base_dir))
+    labelled = (countdown.pooled_registrations(cleaned(spark, base_dir), T.pool_members(spark, base_dir))
+                .filter("lead_days IS NOT NULL")
+                .withColumn("y", classify.N.label_code("attended")).filter("y IS NOT NULL"))
+    attendance = (imputation.fit_logistic(labelled, "pool_id", "lead_days", "y")
+                  .withColumn("pool_id", F.col("grp").cast("int")).drop("grp"))
+    return planning.weighted_attendance(planning.forecast_horizon(valid), valid, models, attendance)
