@@ -3,10 +3,9 @@
 Rows arrive as files in a landing folder.  Each micro-batch is merged into a
 stored table that holds one row per distinct registration (rows equal in all
 columns but ``row_id`` are one, keeping the lowest ``row_id``).  Copies
-share every value, ``ingested_at`` included, so a row and its copies always
-fall in the same ``ingested_day`` partition: a batch compares itself only
-with the days it touches, and arrival in time order means those are the
-newest days.
+share every value, ``ingested_at`` included, so a batch compares itself
+only with stored rows whose ingestion time falls in the batch's own span,
+and arrival in time order means those are the newest rows.
 
 Exactly-once results survive stops and restarts.  The streaming checkpoint
 records committed batches; a batch replayed after a failure finds its rows
@@ -55,6 +54,16 @@ def stream_path(spark: SparkSession, source: str) -> str:
     return source
 
 
+# Stored rows are partitioned by ingestion month and sorted by ingestion time inside each file, so
+# a batch's comparison reads only the row groups whose ingestion times overlap the batch.
+PARTITION = "ingested_month"
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    (rows.repartition(PARTITION).sortWithinPartitions("ingested_at")
+     .write.mode("append").partitionBy(PARTITION).parquet(path))
+
+
 def _same_values(left: str, right: str):
     cond = None
     for c in VALUE_COLUMNS:
@@ -66,9 +75,9 @@ def _same_values(left: str, right: str):
 class RegistrationMerge:
     """``foreachBatch`` sink keeping the deduplicated table and per-batch daily increments.
 
-    New distinct rows are appended to their ``ingested_day`` partition.  Only
-    when a copy brings a lower ``row_id`` for a row already stored are that
-    row's day partitions rewritten, from a checkpointed copy so the write
+    New distinct rows are appended to their month partition.  Only when a
+    copy brings a lower ``row_id`` for a row already stored is that row's
+    month partition rewritten, from a checkpointed copy so the write
     never reads the files it replaces.
     """
 
@@ -80,31 +89,33 @@ class RegistrationMerge:
         spark = batch.sparkSession
         fresh = (batch.groupBy(*VALUE_COLUMNS).agg(F.min("row_id").alias("row_id"))
                  .withColumn("first_batch", F.lit(batch_id).cast("long"))
-                 .withColumn("ingested_day", F.to_date("ingested_at")))
-        columns = [*VALUE_COLUMNS, "row_id", "first_batch", "ingested_day"]
+                 .withColumn(PARTITION, F.date_format("ingested_at", "yyyy-MM")))
+        columns = [*VALUE_COLUMNS, "row_id", "first_batch", PARTITION]
+        fresh = materialize(fresh.select(*columns))
         if not path_exists(spark, self.table_path):
-            fresh = materialize(fresh.select(*columns))
-            fresh.write.mode("append").partitionBy("ingested_day").parquet(self.table_path)
+            _append(fresh, self.table_path)
             counted = fresh
         else:
-            fresh = materialize(fresh.select(*columns))
-            days = [r[0] for r in fresh.select("ingested_day").distinct().collect()]
-            stored = spark.read.parquet(self.table_path).filter(F.col("ingested_day").isin(days))
+            span = fresh.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi"),
+                             F.collect_set(PARTITION).alias("parts")).collect()[0]
+            stored = (spark.read.parquet(self.table_path)
+                      .filter(F.col(PARTITION).isin(span["parts"]))
+                      .filter(F.col("ingested_at").between(span["lo"], span["hi"])))
             matched = materialize(
                 fresh.alias("f").join(stored.alias("s"), _same_values("f", "s"), "left")
                 .select(*[F.col(f"f.{c}") for c in columns],
                         F.col("s.row_id").alias("stored_row_id"), F.col("s.first_batch").alias("stored_batch")))
-            new_rows = matched.filter(F.col("stored_row_id").isNull()).select(*columns)
-            new_rows.write.mode("append").partitionBy("ingested_day").parquet(self.table_path)
+            _append(matched.filter(F.col("stored_row_id").isNull()).select(*columns), self.table_path)
             lowered = matched.filter(F.col("row_id") < F.col("stored_row_id"))
-            lowered_days = [r[0] for r in lowered.select("ingested_day").distinct().collect()]
-            if lowered_days:
-                current = spark.read.parquet(self.table_path).filter(F.col("ingested_day").isin(lowered_days))
+            lowered_parts = [r[0] for r in lowered.select(PARTITION).distinct().collect()]
+            if lowered_parts:
+                current = spark.read.parquet(self.table_path).filter(F.col(PARTITION).isin(lowered_parts))
                 fixed = materialize(current.select(*columns).unionByName(lowered.select(*columns))
-                                    .groupBy(*VALUE_COLUMNS, "ingested_day")
+                                    .groupBy(*VALUE_COLUMNS, PARTITION)
                                     .agg(F.min("row_id").alias("row_id"), F.min("first_batch").alias("first_batch")))
-                (fixed.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("ingested_day").parquet(self.table_path))
+                (fixed.select(*columns).repartition(PARTITION).sortWithinPartitions("ingested_at")
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(PARTITION).parquet(self.table_path))
             counted = matched.filter(F.col("stored_batch").isNull() | (F.col("stored_batch") == batch_id))
         increments = (counted.select("event_id", parse_booking_date("created_date").alias("created_date"))
                       .filter(F.col("created_date").isNotNull())
