@@ -3,7 +3,7 @@
 Each audience pool's daily countdown series is split into training days and
 the test days nearest the event.  Spark groups the series by pool and a
 grouped pandas function fits each forecaster to the training days and
-forecasts the test days; pools are fitted in parallel, one task per pool.
+forecasts the test days; each pool and model is its own group, fitted in parallel.
 A pool's series has one row per countdown day, so the data a task receives
 is bounded by the campaign length whatever the number of registrations.
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions import timeseries as TS
+from turnout.session import spread_groups
 
 MODELS = ("holt_winters", "arima", "sarimax")
 
@@ -80,10 +81,15 @@ BACKTEST_SCHEMA_COLUMNS = [c.split()[0] for c in BACKTEST_SCHEMA.split(", ")]
 
 
 def backtest(split_series: DataFrame, models=MODELS) -> DataFrame:
-    """Per pool and model: fitted training days and forecast test days with 95% bounds."""
-    chosen = tuple(models)
-    return pool_days(split_series).groupBy("pool_id").applyInPandas(lambda pdf: _fit_pool(pdf, chosen),
-                                                                    BACKTEST_SCHEMA)
+    """Per pool and model: fitted training days and forecast test days with 95% bounds.
+
+    Each pool's series is copied once per model so every (pool, model) fit
+    is its own group and the fits run in parallel.
+    """
+    per_model = pool_days(split_series).select(
+        "*", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
+    return (spread_groups(per_model, "pool_id", "model").groupBy("pool_id", "model")
+            .applyInPandas(lambda pdf: _fit_pool(pdf, (pdf["model"].iloc[0],)), BACKTEST_SCHEMA))
 
 
 def forecasts(backtested: DataFrame, model: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from turnout.operators.metrics import REGRESSION_METRIC_COLUMNS, mean_over_folds, regression_metrics
 from turnout.operators.regression import ROW_KEYS, with_day_index
 from turnout.operators.sampling import digest_folds, ordered_folds
+from turnout.session import spread_groups
 
 # Searched tree limits: depth, least rows to split a node, least rows in a leaf.
 DEPTHS = tuple(range(2, 11))
@@ -127,7 +128,8 @@ def tune_regression_tree(daily: DataFrame) -> DataFrame:
     """
     rows = with_day_index(daily, ["pool_id"], 0)
     folded = ordered_folds(rows, [F.col("day_index"), *ROW_KEYS], ["pool_id"], FOLDS)
-    grid = (_by_fold(folded).select("pool_id", "fold", "held_out", *FEATURES, "bookings")
+    grid = (spread_groups(_by_fold(folded).select("pool_id", "fold", "held_out", *FEATURES, "bookings"),
+                          "pool_id", "fold")
             .groupBy("pool_id", "fold").applyInPandas(_grid_fold, GRID_SCHEMA))
     cv = (grid.withColumn("mse", F.col("sse") / F.col("n"))
           .groupBy("pool_id", "max_depth", "min_samples_split", "min_samples_leaf")
@@ -167,8 +169,8 @@ def fit_regression_tree(daily: DataFrame, limits: DataFrame | None = None) -> Da
                            F.lit(FIXED_LEAF).alias("min_samples_leaf"))
     else:
         rows = rows.join(limits.select("pool_id", "max_depth", "min_samples_split", "min_samples_leaf"), "pool_id")
-    return (rows.select("pool_id", *FEATURES, "bookings", "max_depth", "min_samples_split", "min_samples_leaf")
-            .groupBy("pool_id").applyInPandas(_fit_pool, FIT_SCHEMA))
+    cols = ["pool_id", *FEATURES, "bookings", "max_depth", "min_samples_split", "min_samples_leaf"]
+    return spread_groups(rows.select(*cols), "pool_id").groupBy("pool_id").applyInPandas(_fit_pool, FIT_SCHEMA)
 
 
 PRED_SCHEMA = "pool_id int, fold int, event_id string, days_to_event int, day_index int, ad int, y double, pred double"
@@ -191,11 +193,12 @@ def cross_validate_tree(daily: DataFrame, tuned: DataFrame, seed: int = 1) -> Da
     """Per pool: mean over ten digest-ordered folds of the tuned tree's held-out errors and advert effect."""
     rows = with_day_index(daily, ["pool_id"], 0)
     folded = digest_folds(rows, ROW_KEYS, ["pool_id"], FOLDS, seed)
-    scored = (_by_fold(folded)
+    layout = (_by_fold(folded)
               .join(tuned.select("pool_id", "max_depth", "min_samples_split", "min_samples_leaf"), "pool_id")
               .select("pool_id", "fold", "held_out", *ROW_KEYS, *FEATURES, "bookings",
-                      "max_depth", "min_samples_split", "min_samples_leaf")
-              .groupBy("pool_id", "fold").applyInPandas(_predict_fold, PRED_SCHEMA))
+                      "max_depth", "min_samples_split", "min_samples_leaf"))
+    scored = spread_groups(layout, "pool_id", "fold").groupBy("pool_id", "fold").applyInPandas(
+        _predict_fold, PRED_SCHEMA)
     per_fold = regression_metrics(scored, ["pool_id", "fold"], y="y")
     return (mean_over_folds(per_fold, ["pool_id"])
             .join(tuned.select("pool_id", "max_depth", "min_samples_split", "min_samples_leaf"), "pool_id")

@@ -56,3 +56,16 @@ def materialize(df: DataFrame) -> DataFrame:
     persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
     persisted.count()
     return persisted
+
+
+def spread_groups(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash rows on ``cols`` into the configured number of shuffle partitions.
+
+    For a CPU-heavy grouped pandas step whose input is small in bytes:
+    adaptive execution would otherwise merge the small shuffle partitions
+    into one task and fit every group in series.  An explicit partition
+    count is kept as it is, and grouping on the same columns reuses this
+    partitioning without another shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
