@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.labels import encode_status
@@ -188,26 +188,38 @@ def logistic_probability(model_kind, a, b, x):
             .when(model_kind == "all_yes", F.lit(1.0)).when(model_kind == "all_no", F.lit(0.0)))
 
 
-def impute_logistic(clean: DataFrame) -> DataFrame:
-    """Per event, blank rows with a lead time get P(Yes) from the event's logistic model."""
+def event_logistic_models(clean: DataFrame) -> DataFrame:
+    """Per event with labelled rows: the logistic model of attendance on lead time (one row per event)."""
     labelled = (clean.filter(F.col("lead_days").isNotNull())
                 .withColumn("y", N.label_code("attended")).filter(F.col("y").isNotNull()))
-    models = fit_logistic(labelled, "event_id", "lead_days", "y").withColumnRenamed("grp", "event_id")
-    p = logistic_probability(F.col("kind"), F.col("a"), F.col("b"), F.col("lead_days").cast("double"))
+    return fit_logistic(labelled, "event_id", "lead_days", "y").withColumnRenamed("grp", "event_id")
+
+
+def _logistic_p_yes() -> Column:
+    return logistic_probability(F.col("kind"), F.col("a"), F.col("b"), F.col("lead_days").cast("double"))
+
+
+def impute_logistic(clean: DataFrame) -> DataFrame:
+    """Per event, blank rows with a lead time get P(Yes) from the event's logistic model."""
+    p = _logistic_p_yes()
     return (clean.filter(F.col("attended").isNull() & F.col("lead_days").isNotNull())
-            .join(models, "event_id", "left")
+            .join(event_logistic_models(clean), "event_id", "left")
             .select("row_id", "event_id", "lead_days", p.alias("p_yes"),
                     F.when(p > 0.5, "Yes").when(p.isNotNull(), "No").alias("attended")))
 
 
-def write_csv_by_event(rows: DataFrame, path: str) -> None:
-    """Write rows as headed CSV files, one folder per event."""
-    rows.write.mode("overwrite").option("header", True).partitionBy("event_id").csv(path)
+def complete_logistic(clean: DataFrame) -> DataFrame:
+    """Every cleaned registration with its label: the observed one, else the logistic fill.
 
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as one headed CSV folder."""
-    rows.write.mode("overwrite").option("header", True).csv(path)
+    The per-event models are one row per event, so the join meets a table
+    bounded by the number of events, not a second copy of the registrations.
+    """
+    p = F.when(F.col("attended").isNull() & F.col("lead_days").isNotNull(), _logistic_p_yes())
+    fill = F.when(p > 0.5, "Yes").when(p.isNotNull(), "No")
+    return (clean.join(event_logistic_models(clean), "event_id", "left")
+            .select("row_id", "event_id", "attendee_ref", "lead_days", p.alias("p_yes"),
+                    F.coalesce(F.col("attended"), fill).alias("attended"),
+                    (F.col("attended").isNull() & fill.isNotNull()).alias("imputed")))
 
 
 # Mode imputation as DuckDB SQL over the cleaned registrations.
