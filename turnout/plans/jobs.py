@@ -23,6 +23,7 @@ from turnout.operators import activity, cleaning, countdown, exports, imputation
 from turnout.plans import queries as Q
 from turnout.session import build_session, ensure_checkpoint_dir
 from turnout.sources import sinks
+from turnout.sources.export_files import read_export_files
 from turnout.sources import tables as T
 from turnout.streaming import registrations as streams
 
@@ -118,6 +119,18 @@ def ingest_registration_exports(spark: SparkSession, base_dir: str, out_dir: str
                             ("quarantined_lines", quarantine_path, "parquet")])
 
 
+def ingest_export_files(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Parse a folder of raw export CSV files, as ``ingest_registration_exports`` does the stored lines.
+
+    ``base_dir`` here is the folder of export files; files written beside them
+    with ``_Imputed`` in the name are skipped.
+    """
+    table_path, quarantine_path = _path(out_dir, "ingested_registrations"), _path(out_dir, "quarantined_lines")
+    exports.write_ingested(read_export_files(spark, base_dir, exclude="_Imputed"), table_path, quarantine_path)
+    return _summary(spark, [("ingested_registrations", table_path, "parquet"),
+                            ("quarantined_lines", quarantine_path, "parquet")])
+
+
 def upsert_registrations(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Merge the export rows into the stored registration table in place; counts per fate.
 
@@ -153,6 +166,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "impute_logistic": impute_logistic,
     "validate_prediction_requests": validate_prediction_requests,
     "ingest_registration_exports": ingest_registration_exports,
+    "ingest_export_files": ingest_export_files,
     "upsert_registrations": upsert_registrations,
     "stream_registrations": stream_registrations,
 }
