@@ -123,3 +123,15 @@ def test_ingest_job(spark):
     assert counts == again
     assert counts["ingested_registrations"] == Q.ingest_registration_exports(spark, base).count()
     assert counts["quarantined_lines"] == Q.quarantine_export_lines(spark, base).count()
+
+
+def test_report_job_writes_query_result(spark):
+    base, out = table_dir("sf0.001"), fresh_out()
+    for name in ("cross_validate_ols", "registration_quality_report"):
+        jobs.JOBS[name](spark, base, out)
+        jobs.JOBS[name](spark, base, out)
+        path = os.path.join(out, name)
+        written = spark.read.option("header", True).option("inferSchema", True).csv(path)
+        expected = getattr(Q, name)(spark, base)
+        assert written.columns == expected.columns
+        assert written.count() == expected.count()

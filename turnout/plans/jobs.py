@@ -157,6 +157,38 @@ def stream_registrations(spark: SparkSession, base_dir: str, out_dir: str) -> Da
                             ("daily_booking_increments", increments, "parquet")])
 
 
+def _report_csv(name: str, query: Callable[[SparkSession, str], DataFrame]):
+    def job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+        path = _path(out_dir, name)
+        sinks.write_csv(query(spark, base_dir), path)
+        return _summary(spark, [(name, path, "csv")])
+    job.__doc__ = f"Write the {name} result table as headed CSV, replacing the previous one."
+    return job
+
+
+# Metric, sweep, search and backtest tables written as reports.
+REPORTS = {
+    "registration_quality_report": Q.registration_quality_report,
+    "evaluate_mode": Q.evaluate_mode,
+    "evaluate_knn": Q.evaluate_knn,
+    "knn_sweep": Q.knn_sweep,
+    "evaluate_logistic_smote": Q.evaluate_logistic_smote,
+    "attendance_trend": Q.attendance_trend,
+    "classify_tree": Q.classify_tree,
+    "classify_logistic": Q.classify_logistic,
+    "classify_forest": Q.classify_forest,
+    "attendance_class_report": Q.attendance_class_report,
+    "cross_validate_ols": Q.cross_validate_ols,
+    "evaluate_elastic_net": Q.evaluate_elastic_net,
+    "tune_regression_tree": Q.tune_regression_tree,
+    "cross_validate_tree": Q.cross_validate_tree,
+    "holdout_predictions": Q.holdout_predictions,
+    "forecast_vs_actual": Q.forecast_vs_actual,
+    "compare_forecasters": Q.compare_forecasters,
+    "predict_bookings": Q.predict_bookings,
+    "expected_attendees": Q.expected_attendees,
+}
+
 JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "clean_registrations": clean_registrations,
     "weekly_activity_report": weekly_activity_report,
@@ -169,6 +201,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "ingest_export_files": ingest_export_files,
     "upsert_registrations": upsert_registrations,
     "stream_registrations": stream_registrations,
+    **{name: _report_csv(name, query) for name, query in REPORTS.items()},
 }
 
 
