@@ -192,3 +192,15 @@ def test_tree_split_is_best_single_split():
     assert root[0] == best[1]
     lo = np.unique(x[:, best[1]])
     assert lo[lo <= best[2]].max() < root[1] < lo[lo > best[2]].min()
+
+
+def test_row_logistic_fit_is_stationary(spark):
+    # Made-up rows: fractional lead times like oversampled ones, repeated values, both labels.
+    rng = np.random.default_rng(3)
+    x = np.r_[rng.uniform(0, 120, 300), np.full(40, 7.5), [0.0, 0.0, 365.25]]
+    y = np.r_[(rng.uniform(size=300) < 1 / (1 + np.exp(-(1.2 - 0.02 * x[:300])))).astype(int),
+              np.r_[np.ones(25, int), np.zeros(15, int)], [1, 0, 0]]
+    rows = spark.createDataFrame(pd.DataFrame({"lead_days": x, "y": y}))
+    a, b = C.fit_logistic_rows(rows, "lead_days", "y")
+    g = logistic_gradient(x, y.astype(float), a, b)
+    assert np.abs(g).max() < 1e-6 * len(x)
