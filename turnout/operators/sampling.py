@@ -49,8 +49,11 @@ def take_least(df: DataFrame, groups: list[str], digest: Column, tiebreak: list[
                    _over(groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                .select(*groups, "_bucket", "_before", "quota"))
     inner = Window.partitionBy(*groups, "_bucket").orderBy("_digest", *tiebreak)
-    # At most 16**BUCKET_DIGITS rows per group, whatever the size of the data.
-    return (d.join(F.broadcast(offsets), [*groups, "_bucket"])
+    # Without groups the offsets hold at most 16**BUCKET_DIGITS rows, whatever the
+    # size of the data, and are broadcast; per group they grow with the number of
+    # groups, so adaptive execution picks the join from their measured size.
+    offsets = offsets if groups else F.broadcast(offsets)
+    return (d.join(offsets, [*groups, "_bucket"])
             .withColumn("taken", (F.col("_before") + F.row_number().over(inner)) <= F.col("quota"))
             .drop("_digest", "_bucket", "_before", "quota"))
 
@@ -86,7 +89,8 @@ def stratified_split(df: DataFrame, keys: list[str], by: list[str], strata: str
              .select(*by, strata, "quota"))
     digest = seeded_digest(seed, *keys)
     order = Window.partitionBy(*by, strata).orderBy(digest, *keys)
-    return (df.join(F.broadcast(sizes), [*by, strata])
+    # One row per group and stratum: left to adaptive execution, which broadcasts it while small.
+    return (df.join(sizes, [*by, strata])
             .withColumn("_rank", F.row_number().over(order))
             .withColumn("is_test", F.col("_rank") <= F.col("quota"))
             .drop("_rank", "quota"))
