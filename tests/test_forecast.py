@@ -1,11 +1,13 @@
 """Forecasters on made-up series with known structure, and the per-pool backtest tables."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from turnout.functions import timeseries as TS
-from turnout.operators import forecast
+from turnout.operators import forecast, planning
 from turnout.plans import queries as Q
 from tests.conftest import table_dir
 
@@ -66,3 +68,28 @@ def test_backtest_covers_every_pool_and_model(spark):
     compared = forecast.compare(forecast.backtest(split)).toPandas()
     assert set(compared.model) <= set(forecast.MODELS)
     assert (compared.rmse ** 2 - compared.mse).abs().max() < 1e-6 * max(1.0, compared.mse.max())
+
+
+def test_predicted_totals_match_day_by_day_sums(spark):
+    # Made-up requests: current date on the start day, three days before the event, mid-campaign.
+    d = dt.date
+    requests = spark.createDataFrame(
+        [(1, "ok", d(2024, 1, 1), d(2024, 3, 1), d(2024, 1, 1), 10, 1),
+         (2, "ok", d(2024, 1, 1), d(2024, 1, 20), d(2024, 1, 17), 5, 2),
+         (3, "ok", d(2023, 12, 25), d(2024, 2, 10), d(2024, 1, 9), 0, 1),
+         (4, "bad_date", None, None, None, None, None)],
+        "request_id int, reason string, start date, event date, as_of date, bookings int, pool_id int")
+    models = spark.createDataFrame([(1, 0.37, 2.0, 0.25), (2, 1.5, -1.0, -0.4)],
+                                   "pool_id int, b_day double, b_ad double, ad_effect double")
+    got = {r["request_id"]: r for r in planning.predict_totals(requests, models).collect()}
+    coef = {r["pool_id"]: r for r in models.collect()}
+    for r in requests.filter("reason = 'ok'").collect():
+        m = coef[r["pool_id"]]
+        days = [(r["start"] + dt.timedelta(i), i + 1) for i in range((r["event"] - r["start"]).days)]
+        remaining = [n for day, n in days if day >= r["as_of"]]
+        rest = sum(m["b_day"] * n for n in remaining)
+        rest_ad = sum(m["b_day"] * n * ((1 + m["ad_effect"]) if k < 7 else 1) for k, n in enumerate(remaining))
+        out = got[r["request_id"]]
+        assert abs(out["total_no_ad"] - (r["bookings"] + rest)) < 1e-9
+        assert abs(out["total_with_ad"] - (r["bookings"] + rest_ad)) < 1e-9
+    assert set(got) == {1, 2, 3}

@@ -7,7 +7,7 @@ until validated; the first broken rule is reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.dates import DAY_FIRST_REGEX
@@ -84,31 +84,33 @@ def request_outcomes(requests: DataFrame, validated: DataFrame) -> DataFrame:
                  F.max("submitted_at").alias("last_submitted")))
 
 
-def predict_totals(horizon: DataFrame, requests: DataFrame, models: DataFrame,
-                   advert_days: int = 7) -> DataFrame:
+def _day_no_sum(first: Column, last: Column) -> Column:
+    """Sum of the whole numbers from ``first`` to ``last`` (0 when ``last < first``)."""
+    n = F.greatest(last - first + 1, F.lit(0)).cast("double")
+    return n * (first + last).cast("double") / 2
+
+
+def predict_totals(requests: DataFrame, models: DataFrame, advert_days: int = 7) -> DataFrame:
     """Current bookings plus remaining daily predictions, without and with an advert.
 
-    ``models`` has ``pool_id, b_day, b_ad, ad_effect``.  A day's prediction is
-    ``b_day * day_no + b_ad * ad`` (``ad`` is 0 on the horizon); the advert
-    multiplies the first ``advert_days`` remaining predictions by
-    ``1 + ad_effect``.  Totals are rounded half-even.
+    ``models`` has ``pool_id, b_day, b_ad, ad_effect``.  Horizon day ``d``
+    (day 1 is the campaign start, the last day the eve of the event) is
+    predicted ``b_day * d`` (no advert on the horizon), and the days from the
+    request's current date on remain.  The advert multiplies the first
+    ``advert_days`` remaining predictions by ``1 + ad_effect``.  Remaining
+    days are a run of consecutive day numbers, so both sums are arithmetic
+    series per request: no row per day is built.  Totals are rounded half-even.
     """
-    first_days = Window.partitionBy("request_id").orderBy("day")
-    days = (horizon.filter(F.col("remaining"))
-            .join(requests.select("request_id", "pool_id", "bookings"), "request_id")
-            .join(models, "pool_id")
-            .withColumn("pred", F.col("b_day") * F.col("day_no") + F.col("b_ad") * F.col("ad"))
-            .withColumn("k", F.row_number().over(first_days))
-            .withColumn("pred_ad", F.when(F.col("k") <= advert_days,
-                                          F.col("pred") * (F.lit(1.0) + F.col("ad_effect")))
-                        .otherwise(F.col("pred"))))
-    sums = days.groupBy("request_id").agg(F.sum("pred").alias("rest"), F.sum("pred_ad").alias("rest_ad"))
-    return (requests.filter(F.col("reason") == "ok").select("request_id", "pool_id", "bookings")
-            .join(models.select("pool_id"), "pool_id")
-            .join(sums, "request_id", "left")
+    last = F.datediff("event", "start")
+    first = F.datediff("as_of", "start") + 1
+    advert_last = F.least(last, first + F.lit(advert_days - 1))
+    rest = F.col("b_day") * _day_no_sum(first, last)
+    rest_ad = rest + F.col("ad_effect") * F.col("b_day") * _day_no_sum(first, advert_last)
+    return (requests.filter(F.col("reason") == "ok")
+            .join(models.select("pool_id", "b_day", "ad_effect"), "pool_id")
             .select("request_id", "pool_id", "bookings",
-                    (F.col("bookings") + F.coalesce("rest", F.lit(0.0))).alias("total_no_ad"),
-                    (F.col("bookings") + F.coalesce("rest_ad", F.lit(0.0))).alias("total_with_ad"))
+                    (F.col("bookings") + rest).alias("total_no_ad"),
+                    (F.col("bookings") + rest_ad).alias("total_with_ad"))
             .withColumn("bookings_no_ad", F.bround("total_no_ad", 0).cast("long"))
             .withColumn("bookings_with_ad", F.bround("total_with_ad", 0).cast("long")))
 

@@ -150,7 +150,7 @@ def holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 def booking_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     valid = validated_requests(spark, base_dir)
     models = regression.booking_models(daily_training(spark, base_dir))
-    return planning.predict_totals(planning.forecast_horizon(valid), valid, models)
+    return planning.predict_totals(valid, models)
 
 
 def predict_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
