@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators.metrics import REGRESSION_METRIC_COLUMNS, mean_over_folds, regression_metrics
 from turnout.operators.sampling import digest_folds, stratified_split
+from turnout.session import materialize
 
 POOL = ["pool_id"]
 ROW_KEYS = ["event_id", "days_to_event"]
@@ -158,7 +159,8 @@ def tune_elastic_net(train: DataFrame, by: list[str] = POOL, k: int = 10, seed:
     """
     folded = digest_folds(train, ROW_KEYS, by, k, seed)
     fm = _fold_moments(folded, by)
-    total = moments(train, by)
+    # One row per group, read by the penalty grid and by the refit.
+    total = materialize(moments(train, by))
     grid = penalty_grid(total, by)
     scored = (fm.join(grid, by)
               .withColumn("sol", _enet_candidates(F.col("alpha"), F.col("ratio"), "tr_"))
@@ -177,14 +179,19 @@ def tune_elastic_net(train: DataFrame, by: list[str] = POOL, k: int = 10, seed:
 
 
 def split_daily(daily: DataFrame, base: int, by: list[str] = POOL, seed: int = 1) -> DataFrame:
-    """Daily training rows with ``day_index`` and a stratified 80/20 ``is_test`` flag by advert day."""
-    return stratified_split(with_day_index(daily, by, base), ROW_KEYS, by, "ad", 0.2, seed)
+    """Daily training rows with ``day_index`` and a stratified 80/20 ``is_test`` flag by advert day.
+
+    Computed once: both sides of the split are read by several plans.  The
+    table is one row per pool, event and campaign day, not per registration.
+    """
+    return materialize(stratified_split(with_day_index(daily, by, base), ROW_KEYS, by, "ad", 0.2, seed))
 
 
 def evaluate_elastic_net(daily: DataFrame, by: list[str] = POOL) -> DataFrame:
     """Per group: tuned settings on the 80% part, then holdout metrics and advert effect on the 20%."""
     rows = split_daily(daily, 1, by)
-    model = tune_elastic_net(rows.filter(~F.col("is_test")), by)
+    # One row per group, read by the scoring and the report.
+    model = materialize(tune_elastic_net(rows.filter(~F.col("is_test")), by))
     test = rows.filter(F.col("is_test"))
     scored = (test.join(model.select(*by, "b_day", "b_ad"), by)
               .withColumn("pred", F.col("b_day") * F.col("day_index") + F.col("b_ad") * F.col("ad")))
