@@ -88,44 +88,66 @@ def cross_validate_ols(daily: DataFrame, by: list[str] = POOL, k: int = 10, seed
     return mean_over_folds(per_fold, by)
 
 
-def _enet_candidates(alpha: Column, ratio: Column, prefix: str = "") -> Column:
-    """The minimiser of ``SSE/(2n) + alpha*r*L1 + alpha*(1-r)*L2²/2`` as ``struct(objective, b_day, b_ad)``."""
-    n = F.col(prefix + "n").cast("double")
-    s11, s12, s22, s1y, s2y, syy = (F.col(prefix + c).cast("double") for c in ("s11", "s12", "s22", "s1y", "s2y", "syy"))
-    l1 = alpha * ratio
-    l2 = alpha * (F.lit(1.0) - ratio)
-    m11, m12, m22 = s11 / n + l2, s12 / n, s22 / n + l2
-    c1, c2 = s1y / n, s2y / n
+# Columns that hold the shared terms of the elastic-net candidates while ``sol`` is built.
+_ENET_TERMS = ["_n", "_l1", "_l2", "_m11", "_m12", "_m22", "_c1", "_c2", "_det", "_z1", "_z2",
+               *[f"_b{i}{j}" for i in (1, 2) for j in range(4)]]
 
-    def objective(b1, b2):
-        sse = syy - 2 * (b1 * s1y + b2 * s2y) + b1 * b1 * s11 + 2 * b1 * b2 * s12 + b2 * b2 * s22
-        return sse / (2 * n) + l1 * (F.abs(b1) + F.abs(b2)) + l2 * (b1 * b1 + b2 * b2) / 2
+
+def with_enet_solution(df: DataFrame, alpha: Column, ratio: Column, prefix: str = "") -> DataFrame:
+    """Add ``sol``, the minimiser of ``SSE/(2n) + alpha*r*L1 + alpha*(1-r)*L2²/2`` as ``struct(objective, b_day, b_ad)``.
+
+    The optimum lies at the origin, on one axis, or in one sign quadrant;
+    each of those seven candidates is solved in closed form from the moment
+    sums and the feasible one with the least objective wins.  The terms the
+    candidates share are computed once as columns, so each candidate refers
+    to them instead of repeating their expressions.
+    """
+    def raw(c):
+        return F.col(prefix + c).cast("double")
+
+    def col(c):
+        return F.col(c)
+
+    s11, s12, s22, s1y, s2y, syy = (raw(c) for c in ("s11", "s12", "s22", "s1y", "s2y", "syy"))
+    n, l1, l2 = col("_n"), col("_l1"), col("_l2")
+    m11, m12, m22, c1, c2, det = (col(c) for c in ("_m11", "_m12", "_m22", "_c1", "_c2", "_det"))
 
     def soft(c):
         return F.signum(c) * F.greatest(F.abs(c) - l1, F.lit(0.0))
 
+    zero = F.lit(0.0)
+    signs = [(1.0, 1.0), (1.0, -1.0), (-1.0, 1.0), (-1.0, -1.0)]
+    staged = (df.withColumn("_n", raw("n")).withColumn("_l1", alpha * ratio)
+              .withColumn("_l2", alpha * (F.lit(1.0) - ratio))
+              .withColumn("_m11", s11 / n + l2).withColumn("_m12", s12 / n).withColumn("_m22", s22 / n + l2)
+              .withColumn("_c1", s1y / n).withColumn("_c2", s2y / n)
+              .withColumn("_det", m11 * m22 - m12 * m12)
+              .withColumn("_z1", F.when(m11 > 0, soft(c1) / m11).otherwise(zero))
+              .withColumn("_z2", F.when(m22 > 0, soft(c2) / m22).otherwise(zero)))
+    for j, (e1, e2) in enumerate(signs):
+        r1, r2 = c1 - l1 * e1, c2 - l1 * e2
+        staged = (staged.withColumn(f"_b1{j}", (m22 * r1 - m12 * r2) / det)
+                  .withColumn(f"_b2{j}", (m11 * r2 - m12 * r1) / det))
+
+    def objective(b1, b2):
+        sse = syy - 2 * (b1 * s1y + b2 * s2y) + b1 * b1 * s11 + 2 * b1 * b2 * s12 + b2 * b2 * s22
+        return sse / (2 * n) + l1 * (F.abs(b1) + F.abs(b2)) + l2 * (b1 * b1 + b2 * b2) / 2
+
     def cand(b1, b2, valid):
         return F.when(valid, F.struct(objective(b1, b2).alias("objective"), b1.alias("b_day"), b2.alias("b_ad")))
 
-    zero = F.lit(0.0)
-    cands = [cand(zero, zero, F.lit(True)),
-             cand(F.when(m11 > 0, soft(c1) / m11).otherwise(zero), zero, F.lit(True)),
-             cand(zero, F.when(m22 > 0, soft(c2) / m22).otherwise(zero), F.lit(True))]
-    det = m11 * m22 - m12 * m12
-    for s1 in (1.0, -1.0):
-        for s2 in (1.0, -1.0):
-            r1, r2 = c1 - l1 * s1, c2 - l1 * s2
-            b1 = (m22 * r1 - m12 * r2) / det
-            b2 = (m11 * r2 - m12 * r1) / det
-            cands.append(cand(b1, b2, (det > 0) & (F.signum(b1) == s1) & (F.signum(b2) == s2)))
-    return F.array_min(F.filter(F.array(*cands), lambda x: x.isNotNull()))
+    cands = [cand(zero, zero, F.lit(True)), cand(col("_z1"), zero, F.lit(True)), cand(zero, col("_z2"), F.lit(True))]
+    for j, (e1, e2) in enumerate(signs):
+        b1, b2 = col(f"_b1{j}"), col(f"_b2{j}")
+        cands.append(cand(b1, b2, (det > 0) & (F.signum(b1) == e1) & (F.signum(b2) == e2)))
+    return (staged.withColumn("sol", F.array_min(F.filter(F.array(*cands), lambda x: x.isNotNull())))
+            .drop(*_ENET_TERMS))
 
 
 def fit_elastic_net(daily: DataFrame, alpha: float = 0.1, ratio: float = 0.5, by: list[str] = POOL) -> DataFrame:
     """Per group: the exact no-intercept, unscaled elastic-net fit and its objective."""
     m = moments(with_day_index(daily, by, 1), by)
-    sol = _enet_candidates(F.lit(float(alpha)), F.lit(float(ratio)))
-    return (m.withColumn("sol", sol)
+    return (with_enet_solution(m, F.lit(float(alpha)), F.lit(float(ratio)))
             .select(*by, F.col("n").alias("rows"), "sol.b_day", "sol.b_ad", "sol.objective"))
 
 
@@ -162,8 +184,7 @@ def tune_elastic_net(train: DataFrame, by: list[str] = POOL, k: int = 10, seed:
     # One row per group, read by the penalty grid and by the refit.
     total = materialize(moments(train, by))
     grid = penalty_grid(total, by)
-    scored = (fm.join(grid, by)
-              .withColumn("sol", _enet_candidates(F.col("alpha"), F.col("ratio"), "tr_"))
+    scored = (with_enet_solution(fm.join(grid, by), F.col("alpha"), F.col("ratio"), "tr_")
               .withColumn("mse", _held_out_mse(F.col("sol.b_day"), F.col("sol.b_ad"))))
     cv = (scored.groupBy(*by, "ratio_idx", "ratio", "alpha_idx", "alpha").agg(F.avg("mse").alias("cv_mse"))
           .withColumn("cv_key", F.expr("cast(format_string('%.10e', cv_mse) as double)")))
@@ -171,8 +192,7 @@ def tune_elastic_net(train: DataFrame, by: list[str] = POOL, k: int = 10, seed:
             .agg(F.min_by(F.struct("ratio", "alpha", "cv_mse"), F.struct("cv_key", "ratio_idx", "alpha_idx")).alias("b"),
                  F.count(F.lit(1)).alias("candidates"))
             .select(*by, "b.ratio", "b.alpha", "b.cv_mse", "candidates"))
-    refit = (total.join(best, by)
-             .withColumn("sol", _enet_candidates(F.col("alpha"), F.col("ratio")))
+    refit = (with_enet_solution(total.join(best, by), F.col("alpha"), F.col("ratio"))
              .select(*by, F.col("n").alias("rows"), "ratio", "alpha", "cv_mse", "candidates",
                      "sol.b_day", "sol.b_ad", "sol.objective"))
     return refit
@@ -205,8 +225,8 @@ def booking_models(daily: DataFrame, by: list[str] = POOL) -> DataFrame:
     """Per group: settings tuned on the 80% part, coefficients refitted on every row, holdout advert effect."""
     evaluated = evaluate_elastic_net(daily, by)
     everything = moments(with_day_index(daily, by, 1), by)
-    return (everything.join(evaluated.select(*by, "ratio", "alpha", "ad_effect"), by)
-            .withColumn("sol", _enet_candidates(F.col("alpha"), F.col("ratio")))
+    return (with_enet_solution(everything.join(evaluated.select(*by, "ratio", "alpha", "ad_effect"), by),
+                               F.col("alpha"), F.col("ratio"))
             .select(*by, "ratio", "alpha", "sol.b_day", "sol.b_ad",
                     F.coalesce("ad_effect", F.lit(0.0)).alias("ad_effect")))
 
