@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators import (activity, classify, cleaning, countdown, exports, forecast, imputation,
                                planning, regression, series, trees)
-from turnout.session import materialize
+from turnout.session import materialize, stage_table
 from turnout.streaming import registrations as streams
 from turnout.sources import tables as T
 
@@ -22,6 +22,16 @@ def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
                                         T.event_calendar(spark, base_dir))
 
 
+def cleaned_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned registrations stored once, for queries that read them in several branches.
+
+    Each branch would otherwise scan and deduplicate the raw registrations
+    again: filters pushed below the deduplication differ per branch, so the
+    shuffles cannot be shared.
+    """
+    return stage_table(cleaned(spark, base_dir), "clean_registrations")
+
+
 def clean_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaned(spark, base_dir)
 
@@ -188,24 +198,24 @@ def impute_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def impute_knn(spark: SparkSession, base_dir: str) -> DataFrame:
-    return imputation.impute_knn(cleaned(spark, base_dir))
+    return imputation.impute_knn(cleaned_once(spark, base_dir))
 
 
 def attendance_after_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return imputation.attendance_after_imputation(imputation.impute_knn(cleaned(spark, base_dir)))
+    return imputation.attendance_after_imputation(imputation.impute_knn(cleaned_once(spark, base_dir)))
 
 
 def attendance_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return imputation.attendance_trend(cleaned(spark, base_dir))
+    return imputation.attendance_trend(cleaned_once(spark, base_dir))
 
 
 def impute_linear(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = cleaned(spark, base_dir)
+    clean = cleaned_once(spark, base_dir)
     return imputation.impute_linear(clean, imputation.attendance_trend(clean))
 
 
 def impute_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return imputation.impute_logistic(cleaned(spark, base_dir))
+    return imputation.impute_logistic(cleaned_once(spark, base_dir))
 
 
 def classify_tree(spark: SparkSession, base_dir: str) -> DataFrame:

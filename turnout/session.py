@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,22 @@ def build_session(master: str | None = None, app_name: str = "turnout",
     return builder.getOrCreate()
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage as a checkpoint does, but the stored copy keeps
+    parquet's column pruning and filter pushdown, so each later branch reads
+    only the columns and row groups it needs.  Without a checkpoint folder
+    the table is persisted instead.
+    """
+    root = checkpoint_dir(df.sparkSession)
+    if not root:
+        return materialize(df)
+    path = f"{root.rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
     value = spark.conf.get("spark.checkpoint.dir", None)
