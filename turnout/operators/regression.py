@@ -117,17 +117,18 @@ def with_enet_solution(df: DataFrame, alpha: Column, ratio: Column, prefix: str
 
     zero = F.lit(0.0)
     signs = [(1.0, 1.0), (1.0, -1.0), (-1.0, 1.0), (-1.0, -1.0)]
-    staged = (df.withColumn("_n", raw("n")).withColumn("_l1", alpha * ratio)
-              .withColumn("_l2", alpha * (F.lit(1.0) - ratio))
-              .withColumn("_m11", s11 / n + l2).withColumn("_m12", s12 / n).withColumn("_m22", s22 / n + l2)
-              .withColumn("_c1", s1y / n).withColumn("_c2", s2y / n)
-              .withColumn("_det", m11 * m22 - m12 * m12)
-              .withColumn("_z1", F.when(m11 > 0, soft(c1) / m11).otherwise(zero))
-              .withColumn("_z2", F.when(m22 > 0, soft(c2) / m22).otherwise(zero)))
+    staged = (df.select("*", raw("n").alias("_n"), (alpha * ratio).alias("_l1"),
+                        (alpha * (F.lit(1.0) - ratio)).alias("_l2"))
+              .select("*", (s11 / n + l2).alias("_m11"), (s12 / n).alias("_m12"), (s22 / n + l2).alias("_m22"),
+                      (s1y / n).alias("_c1"), (s2y / n).alias("_c2"))
+              .select("*", (m11 * m22 - m12 * m12).alias("_det"),
+                      F.when(m11 > 0, soft(c1) / m11).otherwise(zero).alias("_z1"),
+                      F.when(m22 > 0, soft(c2) / m22).otherwise(zero).alias("_z2")))
+    quadrants = []
     for j, (e1, e2) in enumerate(signs):
         r1, r2 = c1 - l1 * e1, c2 - l1 * e2
-        staged = (staged.withColumn(f"_b1{j}", (m22 * r1 - m12 * r2) / det)
-                  .withColumn(f"_b2{j}", (m11 * r2 - m12 * r1) / det))
+        quadrants += [((m22 * r1 - m12 * r2) / det).alias(f"_b1{j}"), ((m11 * r2 - m12 * r1) / det).alias(f"_b2{j}")]
+    staged = staged.select("*", *quadrants)
 
     def objective(b1, b2):
         sse = syy - 2 * (b1 * s1y + b2 * s2y) + b1 * b1 * s11 + 2 * b1 * b2 * s12 + b2 * b2 * s22
