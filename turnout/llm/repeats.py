@@ -45,6 +45,8 @@ def _rows(keys: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatc
                                        pa.array(known)], names=["hash", "key", "at", "known"])
 
 
+#: Every pass over the texts reads the same columns, so that Spark shuffles them once for all.
+PLACED = ("doc_id", "key", "text")
 HASHED = "hash long, key long, at int, known boolean"
 
 
@@ -66,7 +68,7 @@ def _hash_anchors(texts: DataFrame, length: int) -> DataFrame:
                 keys = rows.column("key").to_numpy(zero_copy_only=False)
                 yield _rows(keys[words.text_of_word()[take]], at[take], grams[take])
 
-    return texts.select("key", "text").mapInArrow(run, HASHED)
+    return texts.select(*PLACED).mapInArrow(run, HASHED)
 
 
 def _places(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +103,7 @@ def _hash_windows(texts: DataFrame, window: int, length: int) -> DataFrame:
                 keys = rows.column("key").to_numpy(zero_copy_only=False)
                 yield _rows(keys[of], take - words.first[of], grams[take])
 
-    return texts.select("key", "text", "places").mapInArrow(run, HASHED)
+    return texts.select(*PLACED, "places").mapInArrow(run, HASHED)
 
 
 def _cut(texts: DataFrame, window: int) -> DataFrame:
@@ -122,7 +124,7 @@ def _cut(texts: DataFrame, window: int) -> DataFrame:
                     [rows.column("doc_id"), pa.array(kept, pa.string()), pa.array(words.counts), pa.array(np.diff(removed))],
                     names=["doc_id", "kept_text", "n_words", "n_removed"])
 
-    return texts.select("doc_id", "text", "places", "copied").mapInArrow(
+    return texts.select(*PLACED, "places", "copied").mapInArrow(
         run, "doc_id long, kept_text string, n_words long, n_removed long")
 
 
