@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.llm.components import broadcast_if_small
 from turnout.llm.text import SPACED_WORDS, blocks, gram_hashes, mix, room_after, split_words, word_hashes
 from turnout.session import materialize
 
@@ -45,7 +46,7 @@ def _rows(keys: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatc
                                        pa.array(known)], names=["hash", "key", "at", "known"])
 
 
-#: Every pass over the texts reads the same columns, so that Spark shuffles them once for all.
+#: What every pass over the texts reads.
 PLACED = ("doc_id", "key", "text")
 HASHED = "hash long, key long, at int, known boolean"
 
@@ -146,11 +147,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
                          .agg(F.min("key").alias("key"), F.count(F.lit(1)).alias("n")).filter("n > 1"))
     twins = keyed.select("key", *content).join(copies.select("h1", "h2", "h3", F.col("key").alias("first")), ["h1", "h2", "h3"])
     twins = materialize(twins.groupBy("key").agg(F.min("first").alias("first")))
-    # The one shuffle of the texts; the plan reads it again for the windows and for the cut.
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = keyed.repartition(n, "key")
-    searched = placed.join(twins.filter("key <> first").select("key"), "key", "left_anti")
-    anchors = _repeated(_hash_anchors(searched, length))
-    windows = _repeated(_hash_windows(searched.join(anchors, "key"), window, length))
-    found = placed.join(windows, "key", "left").join(twins.select("key", F.lit(True).alias("copied")), "key", "left")
+    others = materialize(twins.filter("key <> first").select("key"))
+    anchors = _repeated(_hash_anchors(keyed.join(broadcast_if_small(others), "key", "left_anti"), length))
+    # Both joins below shuffle the same columns of the texts by key, so Spark shuffles them once.
+    windows = _repeated(_hash_windows(keyed.join(anchors, "key"), window, length))
+    found = keyed.join(windows, "key", "left").join(
+        broadcast_if_small(twins.select("key", F.lit(True).alias("copied"))), "key", "left")
     return _cut(found.withColumn("copied", F.coalesce("copied", F.lit(False))), window)
