@@ -182,12 +182,12 @@ def test_merge_in_place_is_repeatable(spark, scratch_dir):
     exports.write_registration_table(regs, table)
     first_run = {r["fate"]: r["records"] for r in exports.merge_into_table(lines, table).collect()}
     assert first_run["inserted"] > 0 and first_run["updated"] > 0
-    after_first = as_set(spark.read.parquet(table).select(*exports.UPSERT_COLUMNS))
+    after_first = as_set(exports.read_registration_table(spark, table))
     assert after_first == as_set(exports.upsert_registrations(regs, lines))
     second_run = {r["fate"]: r["records"] for r in exports.merge_into_table(lines, table).collect()}
     assert second_run["inserted"] == 0 and second_run["updated"] == 0
     assert second_run["unchanged"] == len(after_first)
-    assert as_set(spark.read.parquet(table).select(*exports.UPSERT_COLUMNS)) == after_first
+    assert as_set(exports.read_registration_table(spark, table)) == after_first
 
 
 def test_write_ingested_is_repeatable(spark, scratch_dir):
@@ -199,3 +199,41 @@ def test_write_ingested_is_repeatable(spark, scratch_dir):
     exports.write_ingested(lines, table, quarantine)
     assert as_set(spark.read.parquet(table).select(*exports.INGEST_COLUMNS)) == once
     assert len(once) == exports.ingest_registration_exports(lines).count()
+
+
+def test_second_batch_of_an_event_keeps_the_first(spark, scratch_dir):
+    lines = spark.read.parquet(os.path.join(table_dir("sf0.001"), "export_lines.parquet"))
+    table, quarantine = os.path.join(scratch_dir, "ingested"), os.path.join(scratch_dir, "quarantine")
+    early = lines.filter("hash(file_name) % 2 = 0")
+    exports.write_ingested(early, table, quarantine)
+    exports.write_ingested(lines.exceptAll(early), table, quarantine)
+    assert (as_set(spark.read.parquet(table).select(*exports.INGEST_COLUMNS))
+            == as_set(exports.ingest_registration_exports(lines)))
+    assert spark.read.parquet(quarantine).count() == exports.quarantine_export_lines(lines).count()
+
+
+def test_unpublished_version_is_ignored(spark, scratch_dir):
+    folder = table_dir("sf0.001")
+    table = os.path.join(scratch_dir, "table")
+    exports.write_registration_table(spark.read.parquet(os.path.join(folder, "registrations.parquet")), table)
+    before = as_set(exports.read_registration_table(spark, table))
+    # A run that stopped between storing its rows and naming them in the manifest.
+    exports.read_registration_table(spark, table).limit(5).write.partitionBy("event_id").parquet(f"{table}/rows/version=1")
+    assert as_set(exports.read_registration_table(spark, table)) == before
+    exports.merge_into_table(spark.read.parquet(os.path.join(folder, "export_lines.parquet")), table)
+    assert len(as_set(exports.read_registration_table(spark, table))) >= len(before)
+
+
+def test_event_standing_counts_every_event_once(spark):
+    day = datetime.date(2024, 5, 1)
+    regs = spark.createDataFrame(
+        [(1, "A", "b1", "01/02/2024", "x", " attending", "Yes", datetime.datetime(2024, 2, 1)),
+         (2, "A", "b1", "01/02/2024", "y", "Cancelled", None, datetime.datetime(2024, 2, 1)),
+         (3, "Z", None, None, "x", "odd", "no", datetime.datetime(2024, 2, 1))],
+        "row_id long, event_id string, booking_ref string, created_date string, attendee_ref string, "
+        "attendee_status string, attended string, ingested_at timestamp")
+    calendar = spark.createDataFrame([("A", "Alpha", day, 4), ("B", "Beta", day, None)],
+                                     "event_id string, event_name string, event_date date, capacity long")
+    none = spark.createDataFrame([], "file_name string, line_no int, line string")
+    got = {r["event_id"]: tuple(r)[3:] for r in exports.event_standing(regs, none, calendar).collect()}
+    assert got == {"A": (4, 2, 1, 1, 0, 1, 0, 0.25), "B": (None, 0, 0, 0, 0, 0, 0, None), "Z": (None, 1, 0, 0, 0, 0, 1, None)}

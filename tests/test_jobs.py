@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnout.operators import imputation
+from turnout.operators.exports import read_registration_table
 from turnout.plans import jobs
 from turnout.plans import queries as Q
 from tests.conftest import table_dir
@@ -108,7 +109,7 @@ def test_upsert_job_repeats_without_change(spark):
     base, out = table_dir("sf0.001"), fresh_out()
     jobs.upsert_registrations(spark, base, out)
     table = os.path.join(out, "registration_table")
-    stored = spark.read.parquet(table).select("event_id", "attendee_ref")
+    stored = read_registration_table(spark, table).select("event_id", "attendee_ref")
     assert stored.count() == stored.distinct().count()
     again = summary_rows(jobs.upsert_registrations(spark, base, out).withColumnRenamed("fate", "output")
                          .withColumnRenamed("records", "rows"))

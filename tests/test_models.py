@@ -204,3 +204,29 @@ def test_row_logistic_fit_is_stationary(spark):
     a, b = C.fit_logistic_rows(rows, "lead_days", "y")
     g = logistic_gradient(x, y.astype(float), a, b)
     assert np.abs(g).max() < 1e-6 * len(x)
+
+
+def test_elastic_net_gives_every_pool_a_model(spark):
+    from turnout.operators import regression
+    # Pools: one day, two days, no bookings at all, and an ordinary one; no pool has adverts.
+    days = [(1, 1, 4), *[(2, d, d) for d in (1, 2)], *[(3, d, 0) for d in range(1, 30)], *[(4, d, 40 - d) for d in range(1, 40)]]
+    daily = spark.createDataFrame([(p, f"pool {p}", f"E{p}", d, n, 0) for p, d, n in days],
+                                  "pool_id int, pool_name string, event_id string, days_to_event int, bookings long, ad int")
+    models = {r["pool_id"]: r for r in regression.booking_models(daily).collect()}
+    assert sorted(models) == [1, 2, 3, 4]
+    assert models[3]["b_day"] == 0 and abs(models[4]["b_day"] - 1) < 0.05
+    assert regression.fit_elastic_net(daily, ratio=1.0).count() == 4
+
+
+def test_advert_pushes(spark):
+    from turnout.operators.countdown import advert_pushes
+    weeks = [(9, 2, -1.0, 0), (8, 20, 2.5, 1), (7, 22, 2.8, 1), (6, 4, -0.8, 0), (5, 30, 3.0, 1), (4, 10, 1.5, 0)]
+    weekly = spark.createDataFrame([("E", *w) for w in weeks], "event_id string, weeks_to_event int, bookings long, z double, ad_week int")
+    assert [tuple(r) for r in advert_pushes(weekly).orderBy("push_no").collect()] == [
+        ("E", 1, 8, 7, 2, 42, 3.0, 36.0, 6.0), ("E", 2, 5, 5, 1, 30, 3.0, 27.0, 9.0)]
+
+
+def test_squared_counts_beyond_64_bits(spark):
+    from turnout.operators.countdown import weekly_from_days
+    days = spark.createDataFrame([("E", w, 4_000_000_000 + w) for w in range(1, 9)], "event_id string, weeks_to_event int, bookings long")
+    assert weekly_from_days(days).count() == 8

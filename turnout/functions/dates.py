@@ -43,11 +43,6 @@ def monday_of(c) -> Column:
     return F.trunc(_col(c), "week")
 
 
-def week_number(date, first) -> Column:
-    """1-based week counted from the Monday on or before ``first``."""
-    return (F.floor(F.datediff(_col(date), monday_of(first)) / F.lit(7)) + F.lit(1)).cast("int")
-
-
 def weeks_left(date, event_date) -> Column:
     """Calendar weeks between a day's Monday and the event's Monday."""
     return (F.datediff(monday_of(event_date), monday_of(date)) / F.lit(7)).cast("int")

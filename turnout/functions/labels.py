@@ -33,31 +33,8 @@ def normalise_label(c) -> Column:
     return _canonical(c, LABELS)
 
 
-def encode_label(c) -> Column:
-    """Yes is 1 and No is 0; anything else is NULL."""
-    c = _col(c)
-    return F.when(c == "Yes", F.lit(1)).when(c == "No", F.lit(0))
-
-
-def decode_label(c) -> Column:
-    """1 is Yes and 0 is No; anything else is NULL."""
-    c = _col(c)
-    return F.when(c == 1, F.lit("Yes")).when(c == 0, F.lit("No"))
-
-
-def is_yes(c) -> Column:
-    """1 for yes in any letter case, otherwise 0."""
-    return F.when(F.lower(_col(c)) == "yes", F.lit(1)).otherwise(F.lit(0))
-
-
 def encode_status(c) -> Column:
     """Attending is 1; Cancelled and Booker not attending are 0; else NULL."""
     c = _col(c)
     return (F.when(c == "Attending", F.lit(1))
             .when(c.isin("Cancelled", "Booker not attending"), F.lit(0)))
-
-
-def threshold_label(pct, cut: float = 50.0) -> Column:
-    """Yes when a percentage reaches the cut, otherwise No; NULL stays NULL."""
-    pct = _col(pct)
-    return F.when(pct.isNull(), F.lit(None).cast("string")).when(pct >= cut, F.lit("Yes")).otherwise(F.lit("No"))

@@ -21,6 +21,11 @@ def _dec(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast(EXACT)
 
 
+def squared(c) -> Column:
+    """An exact square; counts in the billions would overflow 64 bits."""
+    return _dec(c) * _dec(c)
+
+
 def pop_deviation_num(n, s, q) -> Column:
     """``n*q - s*s`` exactly: n squared times the population variance."""
     return _dec(n) * _dec(q) - _dec(s) * _dec(s)

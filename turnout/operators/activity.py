@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.dates import monday_of
-from turnout.functions.stats import pop_mean, pop_sd, pop_z_at_least, pop_zscore
+from turnout.functions.stats import pop_mean, pop_sd, pop_z_at_least, pop_zscore, squared
 
 
 def daily_counts(clean: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def weekly_activity_report(clean: DataFrame, spike_z: int = 2, report_digits: in
               .withColumn("bookings", F.coalesce("bookings", F.lit(0)).cast("long")))
     stats = (filled.withColumn("n", F.count(F.lit(1)).over(by_event))
              .withColumn("s", F.sum("bookings").over(by_event))
-             .withColumn("q", F.sum(F.col("bookings") * F.col("bookings")).over(by_event)))
+             .withColumn("q", F.sum(squared("bookings")).over(by_event)))
     z = pop_zscore("bookings", "n", "s", "q")
     sd = pop_sd("n", "s", "q")
     mean = pop_mean("n", "s")

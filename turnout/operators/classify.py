@@ -254,8 +254,8 @@ def evaluate_mode(clean: DataFrame) -> DataFrame:
                  .filter(F.col("y").isNotNull() & F.col("grp").isNotNull()))
     modes = (rows.filter(~F.col("is_test")).groupBy("grp")
              .agg(F.when(F.sum("y") * 2 > F.count(F.lit(1)), 1).otherwise(0).alias("pred")))
-    # At most two rows, one per status group.
-    test = rows.filter(F.col("is_test")).join(F.broadcast(modes), "grp", "left").fillna({"pred": 0})
+    # At most two rows, one per status group; groups unseen in training can't be scored.
+    test = rows.filter(F.col("is_test")).join(F.broadcast(modes), "grp")
     balanced = undersample(test, "attendee_ref", "y", seed=7, tiebreak=["row_id"])
     cols = ["variant", "y", "pred"]
     both = (test.withColumn("variant", F.lit("all")).select(*cols)

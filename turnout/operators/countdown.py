@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.functions.stats import pop_z_at_least, pop_zscore
+from turnout.functions.stats import pop_z_at_least, pop_zscore, squared
 from turnout.functions.dates import weeks_left
 
 
@@ -53,7 +53,7 @@ def weekly_from_days(days: DataFrame, advert_z: int = 2) -> DataFrame:
     by_event = Window.partitionBy("event_id")
     stats = (weekly.withColumn("n", F.count(F.lit(1)).over(by_event))
              .withColumn("s", F.sum("bookings").over(by_event))
-             .withColumn("q", F.sum(F.col("bookings") * F.col("bookings")).over(by_event)))
+             .withColumn("q", F.sum(squared("bookings")).over(by_event)))
     return stats.select("event_id", "weeks_to_event", "bookings",
                         pop_zscore("bookings", "n", "s", "q").alias("z"),
                         pop_z_at_least("bookings", "n", "s", "q", advert_z).alias("ad_week"))
@@ -78,6 +78,25 @@ def drop_spike_weeks(weekly: DataFrame, z_cut: float = 1.0) -> DataFrame:
     return weekly.filter(F.col("z").isNull() | (F.col("z") < z_cut))
 
 
+def advert_pushes(weekly: DataFrame) -> DataFrame:
+    """Per event, each unbroken run of advert weeks with its bookings beyond the event's baseline.
+
+    The baseline is the mean of the weeks that :func:`drop_spike_weeks` keeps.
+    """
+    calm = F.when(F.col("z").isNull() | (F.col("z") < 1.0), F.col("bookings"))
+    late_to_early = Window.partitionBy("event_id").orderBy(F.desc("weeks_to_event"))
+    runs = (weekly.withColumn("baseline", F.avg(calm).over(Window.partitionBy("event_id"))).filter("ad_week = 1")
+            .withColumn("run", F.col("weeks_to_event") + F.row_number().over(late_to_early)))
+    pushes = runs.groupBy("event_id", "run").agg(
+        F.max("weeks_to_event").alias("first_week"), F.min("weeks_to_event").alias("last_week"),
+        F.count(F.lit(1)).cast("int").alias("weeks"), F.sum("bookings").cast("long").alias("bookings"), F.first("baseline").alias("baseline"))
+    usual = F.col("weeks") * F.col("baseline")
+    return (pushes.withColumn("push_no", F.row_number().over(Window.partitionBy("event_id").orderBy(F.desc("first_week"))))
+            .withColumn("extra", F.col("bookings") - usual)
+            .select("event_id", "push_no", "first_week", "last_week", "weeks", "bookings", "baseline", "extra",
+                    F.when(usual != 0, F.col("extra") / usual).alias("uplift")))
+
+
 def daily_training_table(daily: DataFrame, pools: DataFrame) -> DataFrame:
     """Stack each event's daily countdown rows into every pool of the event."""
     return (daily.join(pools, "event_id")

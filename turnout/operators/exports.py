@@ -12,11 +12,12 @@ other hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.csvtext import all_empty, csv_fields, field_at, first_position
 from turnout.functions.dates import parse_booking_date
+from turnout.functions.labels import normalise_label, normalise_status
 from turnout.operators.cleaning import dedupe_registrations
 from turnout.session import materialize
 
@@ -128,14 +129,15 @@ def quarantine_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_ingested(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write parsed rows partitioned by event and the quarantined lines.
+    """Write parsed rows partitioned by event and file, and the quarantined lines by file.
 
-    Event partitions present in this batch are replaced whole, so running
-    again over the same files leaves the same table.
+    Only what came from the files of this batch is replaced: new files of a
+    known event add to it, and the same files again leave the table as it was.
     """
-    (ingest_registration_exports(lines).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_id").parquet(table_path))
-    quarantine_export_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    for rows, path, keys in ((ingest_registration_exports(lines), table_path, ["event_id", "file_name"]),
+                             (quarantine_export_lines(lines), quarantine_path, ["file_name"])):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*keys).parquet(path))
 
 
 def base_records(raw_registrations: DataFrame) -> DataFrame:
@@ -189,32 +191,67 @@ def upsert_registrations(raw_registrations: DataFrame, lines: DataFrame) -> Data
     return merge_records(base_records(raw_registrations), change_records(lines)).select(*UPSERT_COLUMNS)
 
 
+def event_standing(raw_registrations: DataFrame, lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per event of the calendar or the records: counts by status and label, and the share of seats taken."""
+    status, label = normalise_status("attendee_status"), normalise_label("attended")
+    counted = {"attending": status == "Attending", "cancelled": status == "Cancelled",
+               "not_attending": status == "Booker not attending", "yes": label == "Yes", "no": label == "No"}
+    counts = (upsert_registrations(raw_registrations, lines).groupBy(F.col("event_id").alias("seen_id"))
+              .agg(F.count(F.lit(1)).alias("records"), *[F.count_if(c).alias(n) for n, c in counted.items()]))
+    both = (calendar.select("event_id", "event_name", "event_date", "capacity")
+            .join(counts, F.col("event_id").eqNullSafe(F.col("seen_id")), "full_outer"))
+    zero = [F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("records", *counted)]
+    return (both.select(F.coalesce("event_id", "seen_id").alias("event_id"), "event_name", "event_date", "capacity", *zero)
+            .withColumn("fill_share", F.when(F.col("capacity") > 0, F.col("attending") / F.col("capacity"))))
+
+
+def _manifest(spark: SparkSession, table_path: str) -> DataFrame:
+    """The version that holds each event's current records."""
+    return (spark.read.parquet(f"{table_path}/manifest").groupBy("event_id")
+            .agg(F.max(F.col("version").cast("long")).alias("version")))
+
+
+def _publish(rows: DataFrame, table_path: str, version: int) -> None:
+    """Store events as a new version, then name it in the manifest.
+
+    Readers go by the manifest, so a stop before its one file is in place
+    leaves the table as it was, and the next run writes the version anew.
+    """
+    stored = f"{table_path}/rows/version={version}"
+    rows.select(*UPSERT_COLUMNS).write.mode("overwrite").partitionBy("event_id").parquet(stored)
+    (rows.sparkSession.read.parquet(stored).select("event_id").distinct()
+     .coalesce(1).write.mode("overwrite").parquet(f"{table_path}/manifest/version={version}"))
+
+
 def write_registration_table(raw_registrations: DataFrame, table_path: str) -> None:
-    """Store the base records as a table partitioned by event, the target of later merges."""
-    (base_records(raw_registrations).write.mode("overwrite")
-     .partitionBy("event_id").parquet(table_path))
+    """Store the base records as a table of versioned events, the target of later merges."""
+    _publish(base_records(raw_registrations), table_path, 0)
+
+
+def read_registration_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current records of every event."""
+    rows = spark.read.parquet(f"{table_path}/rows")
+    return rows.join(_manifest(spark, table_path), ["event_id", "version"]).select(*UPSERT_COLUMNS)
 
 
 def merge_into_table(lines: DataFrame, table_path: str) -> DataFrame:
-    """Merge export changes into the stored table in place; return counts per fate.
+    """Merge export changes into the stored table; return counts per fate.
 
-    Only event partitions touched by the changes are read and rewritten.  The
-    merged partitions are checkpointed to the shared checkpoint folder before
-    the overwrite, so the write does not read the files it replaces.  A repeat
-    run over the same files finds every record unchanged and leaves the
-    table as it was.
+    Only events touched by the changes are merged, and stored as a new version
+    if any record changed.  A repeat run over the same files finds every
+    record unchanged and leaves the table as it was.
     """
     spark = lines.sparkSession
     changes = change_records(lines)
     touched = changes.select("event_id").distinct()
-    stored = spark.read.parquet(table_path).join(touched, "event_id", "left_semi").select(*UPSERT_COLUMNS)
-    merged = materialize(merge_records(stored, changes))
+    table = read_registration_table(spark, table_path)
+    merged = materialize(merge_records(table.join(touched, "event_id", "left_semi"), changes))
     counts = merged.groupBy("fate").agg(F.count(F.lit(1)).alias("records"))
     fate_counts = {r["fate"]: r["records"] for r in counts.collect()}
+    untouched = table.join(touched, "event_id", "left_anti").count()
     if fate_counts.get("inserted", 0) or fate_counts.get("updated", 0):
-        (merged.select(*UPSERT_COLUMNS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("event_id").parquet(table_path))
-    untouched = spark.read.parquet(table_path).join(touched, "event_id", "left_anti").count()
+        last = _manifest(spark, table_path).agg(F.max("version")).first()[0]
+        _publish(merged, table_path, last + 1)
     fate_counts["unchanged"] = fate_counts.get("unchanged", 0) + untouched
     rows = [(f, int(fate_counts.get(f, 0))) for f in ("inserted", "updated", "unchanged")]
     return spark.createDataFrame(rows, "fate string, records long")

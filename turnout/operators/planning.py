@@ -100,6 +100,7 @@ def predict_totals(requests: DataFrame, models: DataFrame, advert_days: int = 7)
     ``advert_days`` remaining predictions by ``1 + ad_effect``.  Remaining
     days are a run of consecutive day numbers, so both sums are arithmetic
     series per request: no row per day is built.  Totals are rounded half-even.
+    A pool without a model, having no days to learn from, adds no bookings.
     """
     last = F.datediff("event", "start")
     first = F.datediff("as_of", "start") + 1
@@ -107,7 +108,7 @@ def predict_totals(requests: DataFrame, models: DataFrame, advert_days: int = 7)
     rest = F.col("b_day") * _day_no_sum(first, last)
     rest_ad = rest + F.col("ad_effect") * F.col("b_day") * _day_no_sum(first, advert_last)
     return (requests.filter(F.col("reason") == "ok")
-            .join(models.select("pool_id", "b_day", "ad_effect"), "pool_id")
+            .join(models.select("pool_id", "b_day", "ad_effect"), "pool_id", "left").fillna(0.0, ["b_day", "ad_effect"])
             .select("request_id", "pool_id", "bookings",
                     (F.col("bookings") + rest).alias("total_no_ad"),
                     (F.col("bookings") + rest_ad).alias("total_with_ad"))
@@ -190,7 +191,7 @@ def weighted_attendance(horizon: DataFrame, requests: DataFrame, models: DataFra
     lead = F.datediff(F.col("event"), F.col("day")).cast("double")
     days = (horizon.filter(F.col("remaining"))
             .join(requests.filter(F.col("reason") == "ok").select("request_id", "pool_id", "event"), "request_id")
-            .join(models.select("pool_id", "b_day", "b_ad"), "pool_id")
+            .join(models.select("pool_id", "b_day", "b_ad"), "pool_id", "left").fillna(0.0, ["b_day", "b_ad"])
             .join(attendance_models.select("pool_id", "a", "b", "kind"), "pool_id", "left")
             .withColumn("pred", F.col("b_day") * F.col("day_no") + F.col("b_ad") * F.col("ad"))
             .withColumn("p_attend", logistic_probability(F.col("kind"), F.col("a"), F.col("b"), lead)))

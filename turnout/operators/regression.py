@@ -42,7 +42,7 @@ def with_day_index(daily: DataFrame, by: list[str] = POOL, base: int = 0) -> Dat
 
 def moments(df: DataFrame, by: list[str], x1: str = "day_index", x2: str = "ad", y: str = "bookings") -> DataFrame:
     """Exact sums of squares and cross products per group."""
-    a, b, t = (F.col(x1).cast("long"), F.col(x2).cast("long"), F.col(y).cast("long"))
+    a, b, t = (F.col(c).cast("decimal(38,0)") for c in (x1, x2, y))
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.sum(a * a).alias("s11"), F.sum(a * b).alias("s12"),
                                F.sum(b * b).alias("s22"), F.sum(a * t).alias("s1y"), F.sum(b * t).alias("s2y"),
                                F.sum(t * t).alias("syy"))
@@ -127,7 +127,7 @@ def with_enet_solution(df: DataFrame, alpha: Column, ratio: Column, prefix: str
     quadrants = []
     for j, (e1, e2) in enumerate(signs):
         r1, r2 = c1 - l1 * e1, c2 - l1 * e2
-        quadrants += [((m22 * r1 - m12 * r2) / det).alias(f"_b1{j}"), ((m11 * r2 - m12 * r1) / det).alias(f"_b2{j}")]
+        quadrants += [F.try_divide(m22 * r1 - m12 * r2, det).alias(f"_b1{j}"), F.try_divide(m11 * r2 - m12 * r1, det).alias(f"_b2{j}")]
     staged = staged.select("*", *quadrants)
 
     def objective(b1, b2):
@@ -169,19 +169,27 @@ def penalty_grid(train_moments: DataFrame, by: list[str]) -> DataFrame:
             .select(*by, "r.ratio_idx", "r.ratio", (F.col("xy_max") / (F.col("n_rows") * F.col("r.ratio"))).alias("a_max"),
                     F.explode(F.sequence(F.lit(0), F.lit(ENET_ALPHAS - 1))).alias("alpha_idx"))
             .withColumn("alpha", F.col("a_max") * F.pow(F.lit(10.0), F.col("alpha_idx") * F.lit(step)))
-            .filter(F.col("alpha") > 0)
             .drop("a_max"))
 
 
+def _with_settings(moments_and_choice: DataFrame) -> DataFrame:
+    """Fill a missing choice with the first ratio and the penalty from which on both coefficients are 0."""
+    least = F.greatest(F.abs("s1y"), F.abs("s2y")).cast("double") / (F.col("n") * F.lit(ENET_RATIOS[0]))
+    return (moments_and_choice.withColumn("ratio", F.coalesce("ratio", F.lit(ENET_RATIOS[0])))
+            .withColumn("alpha", F.coalesce("alpha", least)))
+
+
 def tune_elastic_net(train: DataFrame, by: list[str] = POOL, k: int = 10, seed: int = 1) -> DataFrame:
     """Per group: ratio and penalty with the least mean held-out MSE over ``k`` folds, refitted on all rows.
 
     ``train`` carries ``day_index``.  Folds are contiguous blocks in digest
     order.  Mean errors are rounded to 10 significant places before the
-    choice, and ties go to the earlier ratio and the larger penalty.
+    choice, and ties go to the earlier ratio and the larger penalty.  A group
+    with too few rows for any fold gets the penalty that sets both
+    coefficients to 0, as does one without bookings.
     """
     folded = digest_folds(train, ROW_KEYS, by, k, seed)
-    fm = _fold_moments(folded, by)
+    fm = _fold_moments(folded, by).filter(F.col("tr_n") > 0)
     # One row per group, read by the penalty grid and by the refit.
     total = materialize(moments(train, by))
     grid = penalty_grid(total, by)
@@ -193,8 +201,8 @@ def tune_elastic_net(train: DataFrame, by: list[str] = POOL, k: int = 10, seed:
             .agg(F.min_by(F.struct("ratio", "alpha", "cv_mse"), F.struct("cv_key", "ratio_idx", "alpha_idx")).alias("b"),
                  F.count(F.lit(1)).alias("candidates"))
             .select(*by, "b.ratio", "b.alpha", "b.cv_mse", "candidates"))
-    refit = (with_enet_solution(total.join(best, by), F.col("alpha"), F.col("ratio"))
-             .select(*by, F.col("n").alias("rows"), "ratio", "alpha", "cv_mse", "candidates",
+    refit = (with_enet_solution(_with_settings(total.join(best, by, "left")), F.col("alpha"), F.col("ratio"))
+             .select(*by, F.col("n").alias("rows"), "ratio", "alpha", "cv_mse", F.coalesce("candidates", F.lit(0)).alias("candidates"),
                      "sol.b_day", "sol.b_ad", "sol.objective"))
     return refit
 
@@ -226,8 +234,8 @@ def booking_models(daily: DataFrame, by: list[str] = POOL) -> DataFrame:
     """Per group: settings tuned on the 80% part, coefficients refitted on every row, holdout advert effect."""
     evaluated = evaluate_elastic_net(daily, by)
     everything = moments(with_day_index(daily, by, 1), by)
-    return (with_enet_solution(everything.join(evaluated.select(*by, "ratio", "alpha", "ad_effect"), by),
-                               F.col("alpha"), F.col("ratio"))
+    chosen = _with_settings(everything.join(evaluated.select(*by, "ratio", "alpha", "ad_effect"), by, "left"))
+    return (with_enet_solution(chosen, F.col("alpha"), F.col("ratio"))
             .select(*by, "ratio", "alpha", "sol.b_day", "sol.b_ad",
                     F.coalesce("ad_effect", F.lit(0.0)).alias("ad_effect")))
 

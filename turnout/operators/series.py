@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnout.functions.stats import sample_z_above, sample_zscore
+from turnout.functions.stats import sample_z_above, sample_zscore, squared
 
 
 def _before_event_days(clean: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def daily_pool_registrations(clean: DataFrame, calendar: DataFrame, pools: DataF
     by_pool = Window.partitionBy("pool_id")
     scored = (pooled.withColumn("cnt", F.count(F.lit(1)).over(by_pool))
               .withColumn("s", F.sum("registrations").over(by_pool))
-              .withColumn("q", F.sum(F.col("registrations") * F.col("registrations")).over(by_pool))
+              .withColumn("q", F.sum(squared("registrations")).over(by_pool))
               .select("pool_id", "t_minus", "created_date", "registrations",
                       sample_zscore("registrations", "cnt", "s", "q").alias("z"),
                       sample_z_above("registrations", "cnt", "s", "q", advert_z).alias("ad")))

@@ -73,6 +73,11 @@ def drop_spike_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
     return countdown.drop_spike_weeks(countdown.countdown_weekly_counts(cleaned(spark, base_dir)))
 
 
+def advert_push_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each event's advertising pushes and the bookings they brought beyond its baseline."""
+    return countdown.advert_pushes(countdown_weekly_counts(spark, base_dir))
+
+
 def daily_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """The pooled daily countdown table, computed once: one row per pool, event and day."""
     return materialize(countdown.daily_training_table(countdown.countdown_daily_counts(cleaned(spark, base_dir)),
@@ -193,6 +198,12 @@ def upsert_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
                                         export_lines(spark, base_dir))
 
 
+def event_standing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each event stands once all export files are merged into the stored registrations."""
+    return exports.event_standing(T.read_table(spark, base_dir, T.REGISTRATIONS), export_lines(spark, base_dir),
+                                  T.event_calendar(spark, base_dir))
+
+
 def impute_mode(spark: SparkSession, base_dir: str) -> DataFrame:
     return imputation.impute_mode(cleaned(spark, base_dir))
 

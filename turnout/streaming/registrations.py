@@ -60,7 +60,7 @@ PARTITION = "ingested_month"
 
 
 def _append(rows: DataFrame, path: str) -> None:
-    (rows.repartition(PARTITION).sortWithinPartitions("ingested_at")
+    (rows.repartitionByRange(PARTITION, "ingested_at").sortWithinPartitions(PARTITION, "ingested_at")
      .write.mode("append").partitionBy(PARTITION).parquet(path))
 
 
@@ -72,13 +72,17 @@ def _same_values(left: str, right: str):
     return cond
 
 
+def lowest_rows(stored: DataFrame) -> DataFrame:
+    """One row for each set of equal registrations: the lowest row_id, and the batch that brought the first."""
+    return stored.groupBy(*VALUE_COLUMNS).agg(F.min("row_id").alias("row_id"), F.min("first_batch").alias("first_batch"))
+
+
 class RegistrationMerge:
     """``foreachBatch`` sink keeping the deduplicated table and per-batch daily increments.
 
-    New distinct rows are appended to their month partition.  Only when a
-    copy brings a lower ``row_id`` for a row already stored is that row's
-    month partition rewritten, from a checkpointed copy so the write
-    never reads the files it replaces.
+    Stored rows are never rewritten.  New distinct rows are appended, and so is
+    a copy that brings a lower ``row_id`` for a row already stored; readers
+    take the lowest.
     """
 
     def __init__(self, table_path: str, increments_path: str):
@@ -98,24 +102,15 @@ class RegistrationMerge:
         else:
             span = fresh.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi"),
                              F.collect_set(PARTITION).alias("parts")).collect()[0]
-            stored = (spark.read.parquet(self.table_path)
-                      .filter(F.col(PARTITION).isin(span["parts"]))
-                      .filter(F.col("ingested_at").between(span["lo"], span["hi"])))
+            stored = lowest_rows(spark.read.parquet(self.table_path)
+                                 .filter(F.col(PARTITION).isin(span["parts"]))
+                                 .filter(F.col("ingested_at").between(span["lo"], span["hi"])))
             matched = materialize(
                 fresh.alias("f").join(stored.alias("s"), _same_values("f", "s"), "left")
                 .select(*[F.col(f"f.{c}") for c in columns],
                         F.col("s.row_id").alias("stored_row_id"), F.col("s.first_batch").alias("stored_batch")))
-            _append(matched.filter(F.col("stored_row_id").isNull()).select(*columns), self.table_path)
-            lowered = matched.filter(F.col("row_id") < F.col("stored_row_id"))
-            lowered_parts = [r[0] for r in lowered.select(PARTITION).distinct().collect()]
-            if lowered_parts:
-                current = spark.read.parquet(self.table_path).filter(F.col(PARTITION).isin(lowered_parts))
-                fixed = materialize(current.select(*columns).unionByName(lowered.select(*columns))
-                                    .groupBy(*VALUE_COLUMNS, PARTITION)
-                                    .agg(F.min("row_id").alias("row_id"), F.min("first_batch").alias("first_batch")))
-                (fixed.select(*columns).repartition(PARTITION).sortWithinPartitions("ingested_at")
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(PARTITION).parquet(self.table_path))
+            news = matched.filter(F.col("stored_row_id").isNull() | (F.col("row_id") < F.col("stored_row_id")))
+            _append(news.withColumn("first_batch", F.coalesce("stored_batch", "first_batch")).select(*columns), self.table_path)
             counted = matched.filter(F.col("stored_batch").isNull() | (F.col("stored_batch") == batch_id))
         increments = (counted.select("event_id", parse_booking_date("created_date").alias("created_date"))
                       .filter(F.col("created_date").isNotNull())
@@ -141,7 +136,7 @@ def run_registration_stream(spark: SparkSession, source: str, table_path: str, i
 
 def deduplicated(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored deduplicated registrations."""
-    return spark.read.parquet(table_path).select(*DEDUP_COLUMNS)
+    return lowest_rows(spark.read.parquet(table_path)).select(*DEDUP_COLUMNS)
 
 
 def daily_bookings(spark: SparkSession, increments_path: str) -> DataFrame:
@@ -152,5 +147,8 @@ def daily_bookings(spark: SparkSession, increments_path: str) -> DataFrame:
 
 def stream_folders(spark: SparkSession, name: str) -> dict[str, str]:
     """Fresh table, increments and checkpoint folders for one stream under the shared checkpoint folder."""
-    root = f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    root = f"{folder.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
     return {"table": f"{root}/table", "increments": f"{root}/increments", "checkpoint": f"{root}/checkpoint"}
