@@ -123,9 +123,11 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 300) -> LineModel:
     width = 3 * FEATURES
     if len(labels) == 0:
         return LineModel(np.zeros(width), 0.0, 0.0, 0.0)
-    features, size, first = line_features(texts)
-    inputs = with_neighbours(features, first).astype(np.float64)
-    lines = np.diff(first)
+    parts = [line_features(rows.column(0)) for rows in blocks(pa.record_batch([texts], names=["text"]), "text")]
+    size = np.concatenate([p[1] for p in parts])
+    lines = np.concatenate([np.diff(p[2]) for p in parts])
+    first = np.concatenate([[0], np.cumsum(lines)])
+    inputs = with_neighbours(np.concatenate([p[0] for p in parts]), first)
     label = np.repeat(labels, lines)
     # Every document counts the same, however many lines it has.
     weight = np.repeat(1 / lines, lines) / len(labels)
@@ -133,8 +135,8 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 300) -> LineModel:
     cuts = np.append(np.flatnonzero(places % STRETCH == 0), len(label))
     weights, stay, speed = np.zeros(width), 0.5, np.zeros(width)
     for _ in range(steps):
-        good = marginals(inputs @ weights, cuts, stay)
-        speed = 0.9 * speed + inputs.T @ (weight * (label - good)) - 1e-4 * weights
+        good = marginals(inputs @ weights.astype(np.float32), cuts, stay)
+        speed = 0.9 * speed + (weight * (label - good)).astype(np.float32) @ inputs - 1e-4 * weights
         weights = weights + speed
         # Independent marginals bound the chance that two neighbours agree.
         inner = np.flatnonzero(np.diff(places) == 1)
