@@ -165,9 +165,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, most: int = MAX_BITS,
     marked = materialize(fingerprints(docs, size, id_col, text_col))
     points = materialize(marked.groupBy("fp").agg(F.min("doc_id").alias("least")))
     roots = connected_components(_links(_at_anchors(points), most).distinct())
-    rooted = points.join(roots, points.fp == roots.node, "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
-    ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    component = materialize(rooted.join(ids, "root").select("fp", "component_id"))
+    rooted = materialize(points.join(roots, points.fp == roots.node, "left")
+                         .select("fp", "least", F.coalesce("root", "fp").alias("root")))
+    ids = materialize(rooted.groupBy("root").agg(F.min("least").alias("component_id")))
+    component = materialize(rooted.join(broadcast_if_small(ids), "root").select("fp", "component_id"))
     return marked.join(broadcast_if_small(component), "fp").select("doc_id", "fp", "component_id")
 
 
