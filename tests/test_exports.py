@@ -7,6 +7,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from turnout.operators import exports
 from turnout.plans import queries as Q
@@ -237,3 +238,59 @@ def test_event_standing_counts_every_event_once(spark):
     none = spark.createDataFrame([], "file_name string, line_no int, line string")
     got = {r["event_id"]: tuple(r)[3:] for r in exports.event_standing(regs, none, calendar).collect()}
     assert got == {"A": (4, 2, 1, 1, 0, 1, 0, 0.25), "B": (None, 0, 0, 0, 0, 0, 0, None), "Z": (None, 1, 0, 0, 0, 0, 1, None)}
+
+
+def test_history_keeps_earlier_batches(spark, scratch_dir):
+    import datetime as dt
+    # Made-up registrations: a copy, a change back to old values, and files that arrive in two batches.
+    t = lambda day: dt.datetime(2024, 1, day)
+    stored = spark.createDataFrame(
+        [(1, "E", "B1", "1/2/2024", "A1", "Attending", None, t(1)), (2, "E", "B1", "1/2/2024", "A1", "Attending", None, t(1)),
+         (3, "E", "B1", "01/02/2024", "A1", " attending ", "", t(2)), (4, "E", "", "1/2/2024", "A2", "Cancelled", None, t(1))],
+        "row_id long, event_id string, booking_ref string, created_date string, attendee_ref string, attendee_status string, attended string, ingested_at timestamp")
+
+    def batch(stamp, *rows):
+        lines = ["E,,,,", "Booking Reference,Created Date,Reference,Attendee Status,Attended", *rows]
+        return [(f"E_{stamp}_x.csv", i + 1, line) for i, line in enumerate(lines)]
+
+    path, schema = f"{scratch_dir}/rows", "file_name string, line_no int, line string"
+    late = batch("20240301T0900", "B1,01/02/2024,A1,Attending,", "B9,02/02/2024,A3,Attending,Yes")
+    early = batch("20240201T0900", "B1,01/02/2024,A1,Cancelled,")
+    for files in (late, early, early):
+        exports.add_history_batch(spark.createDataFrame(files, schema), path)
+    got = exports.registration_history(stored, spark.read.parquet(path)).orderBy("event_id", "attendee_ref", "version").collect()
+    assert [(r.attendee_ref, r.version, r.attendee_status, r.source[:10], r.recorded_at, r.is_current) for r in got] == [
+        ("A1", 1, "Attending", "base", t(1), False),
+        ("A1", 2, "Cancelled", "E_20240201", dt.datetime(2024, 2, 1, 9), False),
+        ("A1", 3, "Attending", "E_20240301", dt.datetime(2024, 3, 1, 9), True),
+        ("A2", 1, "Cancelled", "base", t(1), True),
+        ("A3", 1, "Attending", "E_20240301", dt.datetime(2024, 3, 1, 9), True)]
+    assert got[3].booking_ref is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_current_versions_equal_the_merged_records(spark, folder):
+    from turnout.functions.labels import normalise_label, normalise_status
+    values = ["event_id", "attendee_ref", "booking_ref", "created_date", "attendee_status", "attended"]
+    merged = (Q.upsert_registrations(spark, table_dir(folder)).withColumn("booking_ref", F.nullif("booking_ref", F.lit("")))
+              .withColumn("attendee_status", normalise_status("attendee_status")).withColumn("attended", normalise_label("attended")))
+    current = Q.registration_history(spark, table_dir(folder)).filter("is_current")
+    left, right = current.select(values), merged.select(values)
+    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_completed_registrations_come_back_from_csv(spark, scratch_dir):
+    from turnout.sources import headed_csv, sinks
+    # Made-up texts with everything CSV gives a meaning to.
+    texts = ['plain', 'a,b', 'say "hi"', 'back\\slash', 'end\\', 'two\nlines', 'win\r\nlines', 'lone\rreturn', '  outer  ', '"', '\\"', '', None, '#x', '\t']
+    rows = [(i, ("E 1", "2021", "a/b=c")[i % 3], texts[i % len(texts)], "05/01/2024", f"A{i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "row_id long, event_id string, booking_ref string, created_date string, attendee_ref string")
+    df = df.selectExpr("*", "'Attending' attendee_status", "if(row_id % 2 = 0, 'Yes', null) attended").repartition(5)
+    sinks.write_csv_partitioned(df, f"{scratch_dir}/r", "event_id", ["row_id"], headed_csv.COMPLETED_COLUMNS)
+    sinks.write_csv(spark.createDataFrame([("E 1", "15/01/2024"), ("2021", "01/01/2024")], "event_id string, event_date string"), f"{scratch_dir}/c")
+    got = {(r.event_id, r.file_row): r for r in headed_csv.completed_registrations(spark, f"{scratch_dir}/r", f"{scratch_dir}/c").collect()}
+    assert len(got) == 300
+    for i, event, text, _, ref in rows:
+        r = got[event, i // 3]
+        assert (r.attendee_ref, r.booking_ref, r.attended) == (ref, text or None, "Yes" if i % 2 == 0 else None)
+        assert r.lead_days == {"E 1": 10, "2021": -4}.get(event)

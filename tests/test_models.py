@@ -161,49 +161,83 @@ def test_forest_is_repeatable(spark):
     assert 0.0 <= a[0]["test_accuracy"] <= 1.0
 
 
-def test_tree_truncation_equals_shallower_growth():
+def row_tree(x, y, depth, min_split, min_leaf, at):
+    """Brute-force tree grown from rows: the prediction at ``at``, trying every cut of every feature."""
+    if depth == 0 or len(y) < min_split:
+        return y.mean()
+    cuts = [(((y[m] - y[m].mean()) ** 2).sum() + ((y[~m] - y[~m].mean()) ** 2).sum(), f, (a + b) / 2)
+            for f in (0, 1) for a, b in zip(np.unique(x[:, f]), np.unique(x[:, f])[1:])
+            for m in [x[:, f] <= a] if min(m.sum(), (~m).sum()) >= min_leaf]
+    if not cuts or min(cuts)[0] >= ((y - y.mean()) ** 2).sum() - 1e-9:
+        return y.mean()
+    _, f, t = min(cuts)
+    side = x[:, f] <= t if at[f] <= t else x[:, f] > t
+    return row_tree(x[side], y[side], depth - 1, min_split, min_leaf, at)
+
+
+def test_tree_from_cells_equals_tree_from_rows(spark):
     from turnout.operators import trees as TR
     # Made-up daily rows: a step in day index and an advert lift.
     rng = np.random.default_rng(7)
-    x = np.c_[rng.integers(0, 120, 400), (rng.random(400) < 0.2)].astype(float)
-    y = np.where(x[:, 0] > 60, 8.0, 2.0) + 6 * x[:, 1] + rng.normal(0, 1, 400)
-    deep = TR.grow(x, y, 10, 10, 5)
-    for depth in (2, 3, 5):
-        shallow = TR.grow(x, y, depth, 10, 5)
-        np.testing.assert_allclose(TR.predict(deep, x, depth), TR.predict(shallow, x, depth))
-    leaves = {}
-    for row in x:
-        n = 0
-        while deep[n][0] >= 0:
-            n = deep[n][2] if row[deep[n][0]] <= deep[n][1] else deep[n][3]
-        leaves[n] = leaves.get(n, 0) + 1
-    assert min(leaves.values()) >= 5
-
-
-def test_tree_split_is_best_single_split():
-    from turnout.operators import trees as TR
-    rng = np.random.default_rng(8)
-    x = np.c_[rng.integers(0, 50, 200), rng.integers(0, 2, 200)].astype(float)
-    y = rng.normal(0, 1, 200) + 3 * (x[:, 0] > 20)
-    root = TR.grow(x, y, 1, 2, 1)[0]
-    best = min(((((y[x[:, f] <= t] - y[x[:, f] <= t].mean()) ** 2).sum()
-                 + ((y[x[:, f] > t] - y[x[:, f] > t].mean()) ** 2).sum(), f, t)
-                for f in (0, 1) for t in np.unique(x[:, f])[:-1]))
-    assert root[0] == best[1]
-    lo = np.unique(x[:, best[1]])
-    assert lo[lo <= best[2]].max() < root[1] < lo[lo > best[2]].min()
-
-
-def test_row_logistic_fit_is_stationary(spark):
-    # Made-up rows: fractional lead times like oversampled ones, repeated values, both labels.
-    rng = np.random.default_rng(3)
-    x = np.r_[rng.uniform(0, 120, 300), np.full(40, 7.5), [0.0, 0.0, 365.25]]
-    y = np.r_[(rng.uniform(size=300) < 1 / (1 + np.exp(-(1.2 - 0.02 * x[:300])))).astype(int),
-              np.r_[np.ones(25, int), np.zeros(15, int)], [1, 0, 0]]
-    rows = spark.createDataFrame(pd.DataFrame({"lead_days": x, "y": y}))
-    a, b = C.fit_logistic_rows(rows, "lead_days", "y")
-    g = logistic_gradient(x, y.astype(float), a, b)
-    assert np.abs(g).max() < 1e-6 * len(x)
+    x = np.c_[rng.integers(0, 40, 300), rng.random(300) < 0.2].astype(int)
+    y = np.where(x[:, 0] > 20, 80, 20) + 60 * x[:, 1] + rng.integers(0, 15, 300)
+    rows = spark.createDataFrame(pd.DataFrame({"pool_id": 1, "day_index": x[:, 0], "ad": x[:, 1], "bookings": y}))
+    found = TR.cells(rows, ["pool_id"]).toPandas()
+    cx, sums = TR._parts(found)
+    assert sums[:, 0].sum() == 300 and len(found) == len(np.unique(x, axis=0))
+    deep = TR.grow(cx, sums, 10, 10, 5)
+    for depth in (1, 2, 3, 10):
+        want = [row_tree(x, y.astype(float), depth, 10, 5, at) for at in cx]
+        np.testing.assert_allclose(TR.predict(deep, cx, depth), want)
+
+
+def test_tree_queries_cover_every_pool(spark):
+    from turnout.operators import regression, trees as TR
+    # Made-up pools: a step in the bookings, a single day, and one with no bookings.
+    days = [(1, d, 50 if d < 30 else 10) for d in range(1, 80)] + [(2, 1, 4)] + [(3, d, 0) for d in range(1, 30)]
+    rows = regression.with_day_index(spark.createDataFrame(
+        [(p, f"E{p}", d, n, int(d % 9 == 0)) for p, d, n in days],
+        "pool_id int, event_id string, days_to_event int, bookings long, ad int"))
+    tuned = TR.tune_regression_tree(rows)
+    assert sorted(r["pool_id"] for r in tuned.collect()) == [1, 2, 3]
+    scores = {r["pool_id"]: r for r in TR.cross_validate_tree(rows, tuned).collect()}
+    assert sorted(scores) == [1, 2, 3] and scores[1]["mse"] < 120 and scores[3]["mse"] == 0
+    held = regression.stratified_split(rows, regression.ROW_KEYS, ["pool_id"])
+    got = TR.predict_holdout(held).toPandas()
+    assert len(got) == held.filter("is_test").count()
+
+
+def test_folds_and_strata_follow_plain_ranks(spark):
+    import hashlib
+    from turnout.operators import sampling as S
+    # Made-up rows in groups smaller and larger than the number of folds.
+    rows = pd.DataFrame([(g, i, i % 13, int(i % 5 == 0)) for g, n in ((1, 4), (2, 10), (3, 137)) for i in range(n)], columns=["g", "i", "v", "ad"])
+    df = spark.createDataFrame(rows)
+    rows["d"] = [hashlib.md5(f"1:{i}".encode()).hexdigest() for i in rows.i]
+    for got, order in ((S.digest_folds(df, ["i"], ["g"]), ["d", "i"]), (S.ordered_folds(df, "v", ["i"], ["g"]), ["v", "i"])):
+        fold = {(r["g"], r["i"]): r["fold"] for r in got.collect()}
+        for g, part in rows.sort_values(order).groupby("g"):
+            want = np.concatenate([[k + 1] * len(b) for k, b in enumerate(np.array_split(part.i, 10))])
+            assert [fold[g, i] for i in part.i] == want.tolist()
+    test = S.stratified_split(df, ["i"], ["g"]).filter("is_test").toPandas()
+    assert test.groupby("g").size().to_dict() == {1: 1, 2: 2, 3: 28}
+    for (g, ad), part in rows.sort_values(["d", "i"]).groupby(["g", "ad"]):
+        chosen = set(test[(test.g == g) & (test.ad == ad)].i)
+        assert chosen == set(part.i[:len(chosen)])
+
+
+def test_logistic_on_oversampled_days(spark):
+    clean = Q.cleaned(spark, table_dir("sf0.001"))
+    train = C.oversampled(C.split(C.labelled_rows(clean)).filter("NOT is_test")).toPandas()
+    assert train.lead_days.dtype.kind == "i" and (train.y == 1).sum() == (train.y == 0).sum()
+    got = C.evaluate_logistic_smote(clean).first()
+    g = logistic_gradient(train.lead_days.to_numpy(float), train.y.to_numpy(float), got["intercept"], got["slope"])
+    assert np.abs(g).max() < 1e-6 * len(train)
+    z = got["intercept"] + got["slope"] * train.lead_days
+    assert got["train_accuracy"] == pytest.approx(((z > 0) == (train.y == 1)).mean())
+    # With one label only, the model gives it to every row.
+    only = C.evaluate_logistic_smote(clean.filter("attended = 'Yes'")).first()
+    assert only["test_accuracy"] == 1.0 and only["slope"] is None
 
 
 def test_elastic_net_gives_every_pool_a_model(spark):

@@ -3,10 +3,7 @@
 All models share one reproducible 80/20 split of the labelled registrations
 (least MD5 digests of the attendee reference go to the test side).  Models
 on the single lead-time feature learn from per-value label counts, so
-their cost follows the number of distinct lead days rather than rows; the
-logistic model on oversampled rows, whose synthetic lead times are
-fractional, is fitted on the rows themselves by Newton's method, one
-aggregation over the rows per step.
+their cost follows the number of distinct lead days rather than rows.
 """
 
 from __future__ import annotations
@@ -142,64 +139,25 @@ def classify_forest(clean: DataFrame, trees: int = FOREST_TREES, seed: int = FOR
     return summary(N.score(rows, preds.select("q", "pred"), "lead_days"))
 
 
-def _logistic_sums(rows: DataFrame, x: F.Column, y: F.Column, a: float, b: float):
-    """Log loss, gradient and Hessian sums of the intercept and slope at ``(a, b)``, in one pass."""
-    z = F.lit(a) + F.lit(b) * x
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    w = p * (F.lit(1.0) - p)
-    # log(1 + exp(-z)) for Yes and log(1 + exp(z)) for No, stable for large |z|.
-    loss = F.greatest(-z * y + z * (F.lit(1.0) - y), F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-    return rows.agg(F.sum(loss), F.sum(p - y), F.sum((p - y) * x), F.sum(w), F.sum(w * x),
-                    F.sum(w * x * x)).first()
-
-
-def fit_logistic_rows(rows: DataFrame, value: str, label: str, penalty: float = 1.0,
-                      iterations: int = 50, tol: float = 1e-12) -> tuple[float, float]:
-    """Intercept and slope minimising ``sum log loss + penalty * slope**2 / 2`` over the rows.
+def evaluate_logistic_smote(clean: DataFrame) -> DataFrame:
+    """Logistic model on oversampled training rows: training accuracy, holdout metrics, class report.
 
-    Newton's method with step halving: each step is one aggregation of six
-    sums over the rows, and the 2x2 system is solved on the driver.  The
-    objective is convex, so a handful of passes reaches the optimum, where a
-    first-order solver needs dozens.  Both labels must be present.
+    With a single label in training the model always gives that label and has no coefficients.
     """
-    x, y = F.col(value).cast("double"), F.col(label).cast("double")
-    counts = rows.agg(F.sum(y), F.count(y)).first()
-    a, b = float(np.log(counts[0] / (counts[1] - counts[0]))), 0.0
-    cur = _logistic_sums(rows, x, y, a, b)
-    for _ in range(iterations):
-        f = cur[0] + penalty * b * b / 2
-        g = np.array([cur[1], cur[2] + penalty * b])
-        h = np.array([[cur[3], cur[4]], [cur[4], cur[5] + penalty]])
-        step = np.linalg.solve(h, g)
-        t = 1.0
-        while True:
-            na, nb = a - t * step[0], b - t * step[1]
-            nxt = _logistic_sums(rows, x, y, na, nb)
-            nf = nxt[0] + penalty * nb * nb / 2
-            if nf <= f or t < 1e-8:
-                break
-            t /= 2
-        a, b, cur = na, nb, nxt
-        if f - nf <= tol * (1.0 + abs(f)):
-            break
-    return a, b
-
-
-def evaluate_logistic_smote(clean: DataFrame) -> DataFrame:
-    """Logistic model on oversampled training rows: training accuracy, holdout metrics, class report."""
     rows = split(labelled_rows(clean))
     train = oversampled(rows.filter(~F.col("is_test")))
-    a, b = fit_logistic_rows(train, "lead_days", "y")
-    pred = F.when(F.lit(a) + F.lit(b) * F.col("lead_days").cast("double") > 0, 1).otherwise(0)
+    # One fitted row, read by the scoring and the report.
+    model = F.broadcast(materialize(fit_logistic(train, None, "lead_days", "y").drop("grp")))
+    p = logistic_probability(F.col("kind"), F.col("a"), F.col("b"), F.col("lead_days").cast("double"))
     scored = (train.select("y", "lead_days", F.lit(False).alias("is_test"))
               .unionByName(rows.filter(F.col("is_test")).select("y", "lead_days", F.lit(True).alias("is_test")))
-              .withColumn("pred", pred))
+              .crossJoin(model).withColumn("pred", F.when(p > 0.5, 1).otherwise(0)))
     overall = summary(scored)
     confusion = classification_metrics(scored.filter(F.col("is_test")).withColumn("all", F.lit(1)), ["all"],
                                        y="y", pred="pred")
     report = class_report(confusion, ["all"]).drop("all")
     return (report.crossJoin(overall.select("n_train", "n_test", "train_accuracy", "test_accuracy"))
-            .withColumn("intercept", F.lit(float(a))).withColumn("slope", F.lit(float(b))))
+            .crossJoin(model.select(F.col("a").alias("intercept"), F.col("b").alias("slope"))))
 
 
 def _knn_scored(train: DataFrame, test: DataFrame, value: str, k: int) -> DataFrame:

@@ -103,6 +103,31 @@ def daily_training_table(daily: DataFrame, pools: DataFrame) -> DataFrame:
             .select("pool_id", "pool_name", "event_id", "days_to_event", "bookings", "ad"))
 
 
+def booking_curve(training: DataFrame) -> DataFrame:
+    """Per pool and day before the event, the share of an event's final bookings taken by then.
+
+    ``training`` is the :func:`daily_training_table`.  Mean, least and greatest
+    share are over all events of the pool with bookings, each weighing the
+    same; an event that has not opened yet counts as 0.
+    """
+    event = Window.partitionBy("pool_id", "event_id")
+    late = event.orderBy(F.desc("days_to_event"))
+    taken = (training.withColumn("total", F.sum("bookings").over(event)).filter("total > 0")
+             .withColumn("share", F.sum("bookings").over(late) / F.col("total"))
+             .withColumn("next", F.coalesce(F.lead("days_to_event").over(late), F.lit(0))))
+    # A row holds until the event's next one, the last until the eve of the event.
+    held = (taken.filter("days_to_event > next")
+            .select("pool_id", "event_id", "share", F.explode(F.sequence(F.col("next") + 1, "days_to_event")).alias("days_to_event")))
+    events = taken.groupBy("pool_id").agg(F.count_distinct("event_id").alias("events"))
+    # Decimals add up alike in any order, so the mean never falls towards the event.
+    exact = F.sum(F.col("share").cast("decimal(20,18)")).cast("double")
+    return (held.groupBy("pool_id", "days_to_event")
+            .agg(exact.alias("shares"), F.min("share").alias("least"), F.max("share").alias("max_share"), F.count(F.lit(1)).alias("open"))
+            .join(events, "pool_id")
+            .select("pool_id", "days_to_event", "events", (F.col("shares") / F.col("events")).alias("mean_share"),
+                    F.when(F.col("open") < F.col("events"), 0.0).otherwise(F.col("least")).alias("min_share"), "max_share"))
+
+
 def pooled_registrations(clean: DataFrame, pools: DataFrame) -> DataFrame:
     """Each cleaned registration once per pool of its event."""
     return (clean.join(pools, "event_id")
@@ -191,3 +216,22 @@ WHERE c.booking_ref IS NOT NULL AND c.created_date IS NOT NULL AND c.attendee_st
   AND c.attended IS NOT NULL
 GROUP BY 1, 2
 """
+
+# Share of each event's bookings taken by each day before it, averaged per pool.
+BOOKING_CURVE_SQL = """
+, t AS (
+  SELECT p.pool_id, d.event_id, d.days_to_event, d.bookings
+  FROM daily d JOIN (SELECT DISTINCT pool_id, event_id FROM pool_members) p USING (event_id)
+), e AS (
+  SELECT pool_id, event_id, sum(bookings) AS total, max(days_to_event) AS longest FROM t GROUP BY 1, 2 HAVING sum(bookings) > 0
+), grid AS (
+  SELECT pool_id, CAST(unnest(range(1, max(longest) + 1)) AS INTEGER) AS days_to_event FROM e GROUP BY 1
+), s AS (
+  SELECT g.pool_id, g.days_to_event, e.event_id, coalesce(sum(t.bookings), 0) / e.total AS share
+  FROM grid g JOIN e USING (pool_id)
+  LEFT JOIN t ON t.pool_id = e.pool_id AND t.event_id = e.event_id AND t.days_to_event >= g.days_to_event
+  GROUP BY g.pool_id, g.days_to_event, e.event_id, e.total
+)
+SELECT pool_id, days_to_event, count(*) AS events, avg(share) AS mean_share, min(share) AS min_share, max(share) AS max_share
+FROM s GROUP BY 1, 2
+"""

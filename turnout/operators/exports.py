@@ -12,7 +12,7 @@ other hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.csvtext import all_empty, csv_fields, field_at, first_position
@@ -164,6 +164,45 @@ def change_records(lines: DataFrame) -> DataFrame:
             .select("event_id", "attendee_ref", "r.*"))
 
 
+def add_history_batch(lines: DataFrame, path: str) -> None:
+    """Keep the attendee rows of a batch of export files for :func:`registration_history`.
+
+    New files add their rows; only rows of the same files are replaced.
+    """
+    (ingest_registration_exports(lines).filter(F.col("attendee_ref").isNotNull())
+     .withColumn("batch_file", F.col("file_name"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_file").parquet(path))
+
+
+def registration_history(raw_registrations: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each attendee's registration, oldest first.
+
+    Stored rows come first, by the time they were ingested; then the rows of
+    the export files (``changes``, as :func:`add_history_batch` keeps them) by
+    batch stamp, file name and line.  Rows that change nothing are left out.
+    """
+    keys, values = ["event_id", "attendee_ref"], RECORD_COLUMNS[:-1]
+    none, stamp = F.lit(None), F.regexp_extract("file_name", STAMP_REGEX, 1)
+    stored = dedupe_registrations(raw_registrations).select(
+        *keys, "booking_ref", parse_booking_date("created_date").alias("created_date"), "attendee_status", "attended",
+        F.lit("base").alias("source"), F.col("ingested_at").alias("recorded_at"),
+        F.struct(F.lit(0).alias("exported"), F.col("ingested_at").cast("timestamp").alias("at"), F.col("row_id").cast("long").alias("row"),
+                 none.cast("string").alias("stamp"), none.cast("string").alias("file"), none.cast("int").alias("line")).alias("place"))
+    exported = changes.select(
+        *keys, *values, F.col("file_name").alias("source"), F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("yyyyMMdd'T'HHmm")).alias("recorded_at"),
+        F.struct(F.lit(1).alias("exported"), none.cast("timestamp").alias("at"), none.cast("long").alias("row"),
+                 stamp.alias("stamp"), F.col("file_name").alias("file"), F.col("line_no").cast("int").alias("line")).alias("place"))
+    rows = (stored.unionByName(exported)
+            .withColumn("booking_ref", F.nullif("booking_ref", F.lit("")))
+            .withColumn("attendee_status", normalise_status("attendee_status"))
+            .withColumn("attended", normalise_label("attended"))
+            .withColumn("now", F.struct(*values)))
+    in_time = Window.partitionBy(*keys).orderBy("place")
+    new = rows.withColumn("before", F.lag("now").over(in_time)).filter(~F.col("now").eqNullSafe(F.col("before")) | F.col("before").isNull())
+    return new.select(*keys, F.row_number().over(in_time).alias("version"), *values, "source", "recorded_at",
+                      F.lead("place").over(in_time).isNull().alias("is_current"))
+
+
 def _same(a: str, b: str) -> Column:
     cond = None
     for c in RECORD_COLUMNS:

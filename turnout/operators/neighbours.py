@@ -133,9 +133,11 @@ def smote(train: DataFrame, key: str, value: str, label: str, by: list[str] | No
     Synthetic rows are dealt round-robin to the minority rows in digest
     order; each moves its base value a seeded uniform share of the way to
     one of the base value's ``neighbours`` nearest minority rows, chosen by
-    a seeded digest.  Output: ``by, key, value (double), label, synthetic``.
+    a seeded digest.  Whole-number values stay whole: the fraction is cut off.
+    Output: ``by, key, value, label, synthetic``, with ``value`` typed as in ``train``.
     """
     by = by or []
+    kind = train.schema[value].dataType
     sizes = train.groupBy(*by).agg(F.count_if(F.col(label) == 1).alias("n1"), F.count_if(F.col(label) == 0).alias("n0"))
     minority = F.when(F.col("n1") < F.col("n0"), 1).otherwise(0)
     plan = sizes.select(*by, minority.alias("minority"),
@@ -160,9 +162,9 @@ def smote(train: DataFrame, key: str, value: str, label: str, by: list[str] | No
     gap = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col("j"), F.lit("gap")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     target = F.coalesce(F.try_element_at("nn", (pick + 1).cast("int")), F.col("v"))
     synthetic = synth.select(*by, F.concat(F.col(key).cast("string"), F.lit("#"), F.col("j").cast("string")).alias(key),
-                             (F.col("v") + gap * (target - F.col("v"))).alias(value), label,
+                             (F.col("v") + gap * (target - F.col("v"))).cast(kind).alias(value), label,
                              F.lit(True).alias("synthetic"))
-    original = train.select(*by, F.col(key).cast("string").alias(key), F.col(value).cast("double").alias(value),
+    original = train.select(*by, F.col(key).cast("string").alias(key), value,
                             label, F.lit(False).alias("synthetic"))
     return original.unionByName(synthetic)
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.metrics import REGRESSION_METRIC_COLUMNS, mean_over_folds, regression_metrics
@@ -36,8 +36,10 @@ ENET_ALPHA_SPAN = 1e-3
 
 def with_day_index(daily: DataFrame, by: list[str] = POOL, base: int = 0) -> DataFrame:
     """``day_index`` = the group's greatest days_to_event minus the row's, plus ``base``."""
-    return daily.withColumn("day_index",
-                            F.max("days_to_event").over(Window.partitionBy(*by)) - F.col("days_to_event") + base)
+    longest = daily.groupBy(*by).agg(F.max("days_to_event").alias("_longest"))
+    # One row per group: adaptive execution broadcasts it while small.
+    return (daily.join(longest, by)
+            .select(*daily.columns, (F.col("_longest") - F.col("days_to_event") + base).alias("day_index")))
 
 
 def moments(df: DataFrame, by: list[str], x1: str = "day_index", x2: str = "ad", y: str = "bookings") -> DataFrame:
@@ -240,26 +242,25 @@ def booking_models(daily: DataFrame, by: list[str] = POOL) -> DataFrame:
                     F.coalesce("ad_effect", F.lit(0.0)).alias("ad_effect")))
 
 
-def holdout_predictions(daily: DataFrame, by: list[str] = POOL, tree_predictions: DataFrame | None = None) -> DataFrame:
-    """Per group and model: day index, actual, prediction and advert flag on the stratified holdout days."""
-    ols_rows = split_daily(daily, 0, by)
-    ols = moments(ols_rows.filter(~F.col("is_test")), by)
+def holdout_predictions(rows: DataFrame, by: list[str] = POOL, tree_predictions: DataFrame | None = None) -> DataFrame:
+    """Per group and model: day index, actual, prediction and advert flag on the stratified holdout days.
+
+    ``rows`` is the table of :func:`split_daily` with days counted from 0; the elastic net counts from 1.
+    ``tree_predictions`` adds another model's rows in the same columns.  Without training rows in the
+    group predictions are null.
+    """
     b1, b2 = ols_coefficients()
-    ols_coef = ols.select(*by, b1.alias("b_day"), b2.alias("b_ad"))
-    ols_pred = (ols_rows.filter(F.col("is_test")).join(ols_coef, by)
-                .select(*by, F.lit("ols").alias("model"), *ROW_KEYS, "day_index",
-                        F.col("bookings").alias("actual"),
+    ols = moments(rows.filter(~F.col("is_test")), by).select(*by, b1.alias("b_day"), b2.alias("b_ad"))
+    from_one = rows.withColumn("day_index", F.col("day_index") + 1)
+    net = tune_elastic_net(from_one.filter(~F.col("is_test")), by).select(*by, "b_day", "b_ad")
+
+    def predicted(days: DataFrame, model: DataFrame, name: str) -> DataFrame:
+        return (days.filter(F.col("is_test")).join(model, by, "left")
+                .select(*by, F.lit(name).alias("model"), *ROW_KEYS, "day_index", F.col("bookings").alias("actual"),
                         (F.col("b_day") * F.col("day_index") + F.col("b_ad") * F.col("ad")).alias("prediction"), "ad"))
-    en_rows = split_daily(daily, 1, by)
-    en = tune_elastic_net(en_rows.filter(~F.col("is_test")), by)
-    en_pred = (en_rows.filter(F.col("is_test")).join(en.select(*by, "b_day", "b_ad"), by)
-               .select(*by, F.lit("elastic_net").alias("model"), *ROW_KEYS, "day_index",
-                       F.col("bookings").alias("actual"),
-                       (F.col("b_day") * F.col("day_index") + F.col("b_ad") * F.col("ad")).alias("prediction"), "ad"))
-    out = ols_pred.unionByName(en_pred)
-    if tree_predictions is not None:
-        out = out.unionByName(tree_predictions)
-    return out
+
+    out = predicted(rows, ols, "ols").unionByName(predicted(from_one, net, "elastic_net"))
+    return out if tree_predictions is None else out.unionByName(tree_predictions)
 
 
 # Moments of the pooled daily table (shared by the regression SQL below).

@@ -58,6 +58,32 @@ def take_least(df: DataFrame, groups: list[str], digest: Column, tiebreak: list[
             .drop("_digest", "_bucket", "_before", "quota"))
 
 
+def with_positions(df: DataFrame, groups: list[str], bucket: Column, order: list) -> DataFrame:
+    """Add ``_pos``, the 1-based place of each row in its group by ``(bucket, order)``, and ``_n``, the group's rows.
+
+    Rows are ranked inside their bucket only; the rows before a bucket come
+    from running sums of the bucket sizes, so no task sorts a whole group.
+    """
+    d = df.withColumn("_bucket", bucket)
+    sizes = d.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        *groups, "_bucket", F.sum("_size").over(_over(groups)).alias("_n"),
+        F.coalesce(F.sum("_size").over(_over(groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"))
+    inner = Window.partitionBy(*groups, "_bucket").orderBy(*order)
+    return (d.join(offsets, [*groups, "_bucket"])
+            .withColumn("_pos", F.col("_before") + F.row_number().over(inner)).drop("_bucket", "_before"))
+
+
+def _fold_of_position(k: int) -> Column:
+    """``k`` contiguous blocks of positions; the first ``n mod k`` hold one row more."""
+    small, more = F.floor(F.col("_n") / k), F.col("_n") % k
+    wide = more * (small + 1)
+    fold = F.when(F.col("_pos") <= wide, F.ceil(F.col("_pos") / (small + 1))).otherwise(
+        more + F.ceil(F.try_divide(F.col("_pos") - wide, small)))
+    return fold.cast("int")
+
+
 def holdout_split(df: DataFrame, key: str, by: list[str] | None = None, test_share: float = 0.2,
                   seed: int = 42, tiebreak: list[str] | None = None) -> DataFrame:
     """Add ``is_test``: the ``ceil(test_share * n)`` rows of each group with the least digest of the key."""
@@ -88,23 +114,24 @@ def stratified_split(df: DataFrame, keys: list[str], by: list[str], strata: str
              .withColumn("quota", F.col("base") + F.when(F.col("pos") <= F.col("left"), 1).otherwise(0))
              .select(*by, strata, "quota"))
     digest = seeded_digest(seed, *keys)
-    order = Window.partitionBy(*by, strata).orderBy(digest, *keys)
+    ranked = with_positions(df.withColumn("_digest", digest), [*by, strata], F.substring("_digest", 1, BUCKET_DIGITS),
+                            ["_digest", *keys])
     # One row per group and stratum: left to adaptive execution, which broadcasts it while small.
-    return (df.join(sizes, [*by, strata])
-            .withColumn("_rank", F.row_number().over(order))
-            .withColumn("is_test", F.col("_rank") <= F.col("quota"))
-            .drop("_rank", "quota"))
+    return (ranked.join(sizes, [*by, strata])
+            .withColumn("is_test", F.col("_pos") <= F.col("quota"))
+            .drop("_digest", "_pos", "_n", "quota"))
 
 
 def digest_folds(df: DataFrame, keys: list[str], by: list[str], k: int = 10, seed: int = 1) -> DataFrame:
     """Add ``fold`` 1..k: contiguous blocks in digest order, the first ``n mod k`` one row larger."""
-    order = Window.partitionBy(*by).orderBy(seeded_digest(seed, *keys), *keys)
-    return df.withColumn("fold", F.ntile(k).over(order))
+    ranked = with_positions(df.withColumn("_digest", seeded_digest(seed, *keys)), by,
+                            F.substring("_digest", 1, BUCKET_DIGITS), ["_digest", *keys])
+    return ranked.withColumn("fold", _fold_of_position(k)).drop("_digest", "_pos", "_n")
 
 
-def ordered_folds(df: DataFrame, order_cols: list, by: list[str], k: int = 10) -> DataFrame:
-    """Add ``fold`` 1..k as contiguous blocks in the given order (time blocks)."""
-    return df.withColumn("fold", F.ntile(k).over(Window.partitionBy(*by).orderBy(*order_cols)))
+def ordered_folds(df: DataFrame, first: str, then: list[str], by: list[str], k: int = 10) -> DataFrame:
+    """Add ``fold`` 1..k as contiguous blocks in the order of ``first``, then ``then`` (time blocks)."""
+    return with_positions(df, by, F.col(first), then).withColumn("fold", _fold_of_position(k)).drop("_pos", "_n")
 
 
 def undersample(df: DataFrame, key: str, label: str, by: list[str] | None = None, seed: int = 7,

@@ -36,7 +36,7 @@ def _summary(spark: SparkSession, outputs: list[tuple[str, str, str]]) -> DataFr
     """One row per output: its name, folder and rows, read back from the written files."""
     rows = []
     for name, path, fmt in outputs:
-        reader = spark.read.option("header", True) if fmt == "csv" else spark.read
+        reader = spark.read.options(**sinks.TEXT_OPTIONS).option("multiLine", True) if fmt == "csv" else spark.read
         rows.append((name, path, reader.format(fmt).load(path).count()))
     return spark.createDataFrame(rows, "output string, path string, rows long")
 
@@ -131,6 +131,15 @@ def ingest_export_files(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
                             ("quarantined_lines", quarantine_path, "parquet")])
 
 
+def registration_history(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Add the export rows to those of earlier batches and write every version of each registration."""
+    batches, path = _path(out_dir, "exported_rows"), _path(out_dir, "registration_history")
+    exports.add_history_batch(T.read_table(spark, base_dir, T.EXPORT_LINES), batches)
+    exports.registration_history(T.read_table(spark, base_dir, T.REGISTRATIONS),
+                                 spark.read.parquet(batches)).write.mode("overwrite").parquet(path)
+    return _summary(spark, [("registration_history", path, "parquet")])
+
+
 def upsert_registrations(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Merge the export rows into the stored registration table in place; counts per fate.
 
@@ -199,6 +208,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "validate_prediction_requests": validate_prediction_requests,
     "ingest_registration_exports": ingest_registration_exports,
     "ingest_export_files": ingest_export_files,
+    "registration_history": registration_history,
     "upsert_registrations": upsert_registrations,
     "stream_registrations": stream_registrations,
     **{name: _report_csv(name, query) for name, query in REPORTS.items()},

@@ -1,17 +1,20 @@
 """Named queries over a folder of stored tables.
 
 Each function takes ``(spark, base_dir)``, reads the parquet tables it needs
-from ``base_dir`` and returns the result DataFrame without running it.
+from ``base_dir`` and returns the result DataFrame.  Some store intermediate
+tables while they build it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators import (activity, classify, cleaning, countdown, exports, forecast, imputation,
                                planning, regression, series, trees)
-from turnout.session import materialize, stage_table
+from turnout.session import checkpoint_dir, materialize, stage_table
 from turnout.streaming import registrations as streams
 from turnout.sources import tables as T
 
@@ -89,6 +92,11 @@ def daily_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
                                           T.pool_members(spark, base_dir))
 
 
+def booking_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pool, the share of final bookings usually taken by each day before an event."""
+    return countdown.booking_curve(daily_training_table(spark, base_dir))
+
+
 def pooled_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
     return countdown.pooled_registrations(cleaned(spark, base_dir), T.pool_members(spark, base_dir))
 
@@ -159,7 +167,8 @@ def evaluate_elastic_net(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return regression.holdout_predictions(daily_training(spark, base_dir))
+    rows = regression.split_daily(daily_training(spark, base_dir), 0)
+    return regression.holdout_predictions(rows, tree_predictions=trees.predict_holdout(rows))
 
 
 def booking_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,6 +207,13 @@ def upsert_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
                                         export_lines(spark, base_dir))
 
 
+def registration_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each attendee's registration; the export files' rows are kept in a table that later batches add to."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/registration-history-{uuid.uuid4().hex}"
+    exports.add_history_batch(export_lines(spark, base_dir), path)
+    return exports.registration_history(T.read_table(spark, base_dir, T.REGISTRATIONS), spark.read.parquet(path))
+
+
 def event_standing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each event stands once all export files are merged into the stored registrations."""
     return exports.event_standing(T.read_table(spark, base_dir, T.REGISTRATIONS), export_lines(spark, base_dir),
@@ -313,17 +329,21 @@ def compare_forecasters(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.compare(_backtest(spark, base_dir, forecast.MODELS))
 
 
+def indexed_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return regression.with_day_index(daily_training(spark, base_dir))
+
+
 def fit_regression_tree(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trees.fit_regression_tree(daily_training(spark, base_dir))
+    return trees.fit_regression_tree(indexed_days(spark, base_dir))
 
 
 def tune_regression_tree(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trees.tune_regression_tree(daily_training(spark, base_dir))
+    return trees.tune_regression_tree(indexed_days(spark, base_dir))
 
 
 def cross_validate_tree(spark: SparkSession, base_dir: str) -> DataFrame:
-    daily = daily_training(spark, base_dir)
-    return trees.cross_validate_tree(daily, materialize(trees.tune_regression_tree(daily)))
+    rows = indexed_days(spark, base_dir)
+    return trees.cross_validate_tree(rows, materialize(trees.tune_regression_tree(rows)))
 
 
 def weighted_attendance(spark: SparkSession, base_dir: str) -> DataFrame:

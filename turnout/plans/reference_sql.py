@@ -28,6 +28,7 @@ def reference_sql() -> dict[str, str]:
         "countdown_daily_counts": with_clean(countdown.COUNTDOWN_DAILY_COUNTS_SQL),
         "drop_spike_weeks": with_clean(countdown.DROP_SPIKE_WEEKS_SQL),
         "daily_training_table": with_clean(countdown.DAILY_TRAINING_TABLE_SQL),
+        "booking_curve": with_clean(countdown.COUNTDOWN_DAILY_BASE_SQL + countdown.BOOKING_CURVE_SQL),
         "pooled_registrations": with_clean(countdown.POOLED_REGISTRATIONS_SQL),
         "audience_attendance_rate": with_clean(countdown.AUDIENCE_ATTENDANCE_RATE_SQL),
         "daily_pool_registrations": with_clean(series.DAILY_POOL_REGISTRATIONS_SQL),

@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: CSV with a header line whose texts keep quotes, backslashes, line breaks and outer spaces.
+TEXT_OPTIONS = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": "", "nullValue": "",
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _range_spread(df: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -22,12 +27,20 @@ def write_partitioned(df: DataFrame, path: str, key: str, order: list[str]) -> N
     _range_spread(df, key, order).write.mode("overwrite").partitionBy(key).parquet(path)
 
 
-def write_csv_partitioned(df: DataFrame, path: str, key: str, order: list[str]) -> None:
-    """Replace ``path`` with ``df`` as CSV files with a header line, one folder per value of ``key``."""
-    (_range_spread(df, key, order).write.mode("overwrite").option("header", True)
-     .partitionBy(key).csv(path))
+def write_csv_partitioned(df: DataFrame, path: str, key: str, order: list[str], columns: list[str] | None = None) -> None:
+    """Replace ``path`` with ``df`` as CSV files with a header line, one folder per value of ``key``.
+
+    Rows stand in ``order``, inside each file and from one file of a folder to
+    the next by name; ``columns`` names what the files hold, all by default.  :func:`turnout.sources.headed_csv.read_headed_csv` gives
+    back every text as it was, with an empty one as null.
+    """
+    # A key that can't be null is written in the order given; otherwise Spark sorts by the key once more.
+    keyed = df.withColumn(key, F.coalesce(F.col(key).cast("string"), F.lit("")))
+    held = [c for c in columns or df.columns if c != key]
+    (_range_spread(keyed, key, order).sortWithinPartitions(key, *order).select(key, *held).write.mode("overwrite")
+     .options(**TEXT_OPTIONS).option("quoteAll", True).partitionBy(key).csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with ``df`` as one folder of CSV files with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**TEXT_OPTIONS).option("quoteAll", True).csv(path)
