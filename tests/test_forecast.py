@@ -6,68 +6,80 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from turnout.functions import timeseries as TS
 from turnout.operators import forecast, planning
 from turnout.plans import queries as Q
 from tests.conftest import table_dir
 
 
-def weekly_series(n=280, seed=1):
-    rng = np.random.default_rng(seed)
-    t = np.arange(n)
-    ad = (rng.random(n) < 0.1).astype(float)
-    return 20 + 0.05 * t + 5 * np.sin(2 * np.pi * t / 7) + 10 * ad + rng.normal(0, 1, n), ad
+def split_of(spark, series, test_days=28):
+    """A split series table from arrays per pool, given as (values, advert flags)."""
+    rows = [(pool, len(y) - i, dt.date(2020, 1, 1) + dt.timedelta(i), float(v), int(a), "test" if i >= len(y) - test_days else "train")
+            for pool, (y, ad) in series.items() for i, (v, a) in enumerate(zip(y, ad))]
+    return spark.createDataFrame(rows, "pool_id int, t_minus int, created_date date, registrations double, ad int, split string")
 
 
-def test_holt_winters_follows_trend_and_season():
-    y, _ = weekly_series()
-    y = y - 10 * _
-    _, fc, weights, _ = TS.holt_winters(y[:252], 28)
-    assert np.sqrt(np.mean((fc - y[252:]) ** 2)) < 3.0
-    assert all(0 <= w <= 1 for w in weights)
-
-
-def test_kpss_picks_differencing_for_a_random_walk():
-    rng = np.random.default_rng(2)
-    assert TS.differencing_order(np.cumsum(rng.normal(size=400))) >= 1
-    assert TS.differencing_order(rng.normal(size=400)) == 0
-
-
-def test_arima_recovers_ar_coefficient():
+def test_orders_and_forecasts_of_known_series(spark):
     rng = np.random.default_rng(3)
-    e = rng.normal(size=2000)
-    y = np.zeros(2000)
-    for t in range(1, 2000):
-        y[t] = 0.6 * y[t - 1] + e[t]
-    m = TS.Arima((1, 0, 0)).fit(y)
-    assert m.params[0] == pytest.approx(0.6, abs=0.05)
-    point, lo, hi = m.forecast(10)
-    assert np.all(lo < point) and np.all(point < hi)
-    assert np.all(np.diff(hi - lo) >= -1e-9)
-
-
-def test_sarimax_finds_advert_effect():
-    y, ad = weekly_series()
-    m, tried = TS.stepwise_arima(y[:252], ad[:252], seasonal=True)
-    assert tried > 1
-    assert m.beta == pytest.approx(10, abs=2)
-    point, lo, hi = m.forecast(28, ad[252:])
-    assert np.mean((y[252:] >= lo) & (y[252:] <= hi)) > 0.7
-
-
-def test_backtest_covers_every_pool_and_model(spark):
-    base = table_dir("sf0.001")
-    split = Q.countdown_holdout_split(spark, base)
-    days = forecast.pool_days(split).toPandas()
-    back = forecast.backtest(split).toPandas()
-    for (pool, part), g in days.groupby(["pool_id", "part"]):
-        for model in forecast.MODELS:
-            got = back[(back.pool_id == pool) & (back.model == model) & (back.part == part)]
-            if (days[days.pool_id == pool].part == "train").sum() >= 4 and (days[days.pool_id == pool].part == "test").any():
-                assert sorted(got.t_minus) == sorted(g.t_minus)
-    compared = forecast.compare(forecast.backtest(split)).toPandas()
-    assert set(compared.model) <= set(forecast.MODELS)
+    n, t = 600, np.arange(600)
+    ar = np.zeros(n)
+    for i, e in enumerate(rng.normal(size=n)):
+        ar[i] = 0.7 * ar[i - 1] + e
+    none, ad = np.zeros(n, int), (rng.random(n) < 0.1).astype(int)
+    series = {1: (ar, none), 2: (np.cumsum(rng.normal(size=n)), none),
+              3: (20 + 0.05 * t + 5 * np.sin(2 * np.pi * t / 7) + 10 * ad + rng.normal(0, 1, n), ad),
+              **{10 + k: (50 + rng.normal(size=n), none) for k in range(12)}}
+    back = forecast.backtest(split_of(spark, series)).toPandas()
+    spec = back.dropna(subset=["spec"]).groupby(["model", "pool_id"]).spec.first()
+    assert spec["arima"][1] == "(1,0,0)"
+    assert spec["arima"][2].split(",")[1] == "1"
+    # White noise needs no terms; the criterion errs in a few of a hundred series.
+    assert sum(spec["arima"][10 + k] == "(0,0,0)" for k in range(12)) >= 10
+    assert sum(spec["sarimax"][10 + k] == "(0,0,0)(0,0,0)7" for k in range(12)) >= 10
+    test = back[back.part == "test"]
+    rmse = ((test.forecast - test.actual) ** 2).groupby([test.model, test.pool_id]).mean() ** 0.5
+    assert rmse["sarimax"][3] < 2 and rmse["holt_winters"][3] < 5
+    held = ((test.actual >= test.lower) & (test.actual <= test.upper)).groupby(test.model).mean()
+    assert held["arima"] > 0.85 and held["sarimax"] > 0.85
+    walk = test[(test.model == "arima") & (test.pool_id == 2)].sort_values("t_minus", ascending=False)
+    assert (walk.upper - walk.lower).is_monotonic_increasing
+
+
+def test_smoothing_matches_a_plain_loop(spark):
+    rng = np.random.default_rng(5)
+    y = rng.integers(0, 30, 60).astype(float)
+    level, trend = y[:7].mean(), (y[7:14].mean() - y[:7].mean()) / 7
+    season, sse, (a, b, g) = list(y[:7] - level), 0.0, (0.3, 0.1, 0.2)
+    for x in y:
+        s = season.pop(0)
+        e = x - level - trend - s
+        level, trend, sse = level + trend + a * e, trend + a * b * e, sse + e * e
+        season.append(s + g * e)
+    from pyspark.sql import functions as F
+    got = spark.createDataFrame([(y.tolist(),)], "y array<double>").select(
+        forecast._smooth(F.col("y"), F.lit(a), F.lit(b), F.lit(g)).alias("s")).first().s
+    np.testing.assert_allclose([got.level, got.trend, got.sse, *got.season], [level, trend, sse, *season])
+
+
+def test_short_and_empty_series_keep_their_rows(spark):
+    short = {1: ([3, 5], [0, 0]), 2: ([0] * 20, [0] * 20), 3: ([4, 1, 7, 2, 9], [0, 1, 0, 0, 1])}
+    back = forecast.backtest(split_of(spark, short, test_days=1)).toPandas()
+    assert len(back) == 27 * 3
+    assert back[back.part == "test"].forecast.notna().all()
+    assert (back[(back.pool_id == 2) & (back.part == "test")].forecast.abs() < 1e-9).all()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_backtest_covers_every_row_and_model(spark, folder):
+    split = Q.countdown_holdout_split(spark, table_dir(folder))
+    want = split.groupBy("pool_id", "split").count().toPandas()
+    back = forecast.backtest(split)
+    got = back.groupBy("model", "pool_id", "part").count().toPandas()
+    for model in forecast.MODELS:
+        part = got[got.model == model]
+        assert sorted(zip(part.pool_id, part.part, part["count"])) == sorted(zip(want.pool_id, want.split, want["count"]))
+    compared = forecast.compare(back).toPandas()
     assert (compared.rmse ** 2 - compared.mse).abs().max() < 1e-6 * max(1.0, compared.mse.max())
+    assert np.isfinite(compared.rmse).all()
 
 
 def test_predicted_totals_match_day_by_day_sums(spark):

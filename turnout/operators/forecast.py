@@ -1,107 +1,306 @@
 """Per-pool backtests of three daily-booking forecasters.
 
-Each audience pool's daily countdown series is split into training days and
-the test days nearest the event.  Spark groups the series by pool and a
-grouped pandas function fits each forecaster to the training days and
-forecasts the test days; each pool and model is its own group, fitted in parallel.
-A pool's series has one row per countdown day, so the data a task receives
-is bounded by the campaign length whatever the number of registrations.
-
-* ``holt_winters``: additive trend and additive weekly season.
-* ``arima``: non-seasonal ARIMA, differencing from a KPSS test, order by a
-  stepwise AIC search.
-* ``sarimax``: regression on the advert flag with seasonal (weekly) ARIMA
-  errors, order by the same stepwise search.
+Each pool's countdown series is split into training rows and the test rows
+nearest the event.  Spark does the work: lags are window columns, regressions
+are solved from grouped sums of products, and recursions run as array
+expressions; Python only solves one small linear system per candidate order.
+A series has one row per booking day, so windows and arrays are bounded by
+the length of a campaign.
+
+* ``holt_winters``: additive trend and weekly season; the smoothing weights
+  with the least squared one-step error out of a fixed grid.
+* ``arima``: differencing from a unit-root test, then every order up to five
+  lags of the series and of the shocks, by the Bayesian information criterion.
+* ``sarimax``: the same on what the advert flag leaves, with up to two weekly
+  lags of each kind beside the daily ones.
+
+Shocks are the residuals of a long autoregression, so each candidate is a
+linear regression and all are compared on the same rows.  Days before the
+series count as average, which keeps short series in.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from turnout.functions import timeseries as TS
-from turnout.session import spread_groups
+from turnout.session import materialize, spread_groups
 
 MODELS = ("holt_winters", "arima", "sarimax")
+WEEK = 7
+MOST_LAGS = 5
+MOST_WEEKS = 2
+#: Lags of the autoregression whose residuals stand for the shocks.
+LONG_LAGS = 8
+#: The furthest day a forecast looks back: two weekly lags, a weekly and two daily differences.
+REACH = MOST_WEEKS * WEEK + WEEK + 2
+#: 5% point of the unit-root statistic with a constant.
+UNIT_ROOT = -2.86
+#: A weekly difference is taken if day changes correlate more than this with those of the week before.
+WEEKLY = 0.64
+Z95 = 1.959963984540054
+
+LEVEL_WEIGHTS = tuple(x / 20 for x in range(1, 20, 2))
+TREND_WEIGHTS = (0.0, 0.05, 0.1, 0.2, 0.4)
+SEASON_WEIGHTS = (0.0, 0.05, 0.1, 0.2, 0.4, 0.6)
+
+
+def _pool():
+    return Window.partitionBy("pool_id")
+
+
+def _in_time():
+    return _pool().orderBy("pos")
+
+
+def series_rows(split_series: DataFrame) -> DataFrame:
+    """The series in time order: ``pos`` from 1, value ``y``, advert flag and part.
+
+    Booking days that share a T-minus stay separate rows, so each row keeps its own part.
+    """
+    order = _pool().orderBy(F.desc("t_minus"), F.asc_nulls_first("created_date"))
+    return split_series.select("pool_id", "t_minus", "created_date", F.row_number().over(order).alias("pos"),
+                               F.col("registrations").cast("double").alias("y"), F.col("ad").cast("double").alias("ad"),
+                               F.col("split").alias("part"))
 
-BACKTEST_SCHEMA = ("pool_id int, model string, t_minus int, part string, actual double, forecast double, "
-                   "lower double, upper double, spec string, aic double")
 
-ERROR_COLUMNS = ["rmse", "mae", "mse", "rel_rmse", "rel_mae"]
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
 
 
-def pool_days(split_series: DataFrame) -> DataFrame:
-    """One row per pool and countdown day: bookings, advert flag and train/test part."""
-    return (split_series.groupBy("pool_id", "t_minus")
-            .agg(F.sum("registrations").cast("double").alias("y"), F.max("ad").cast("double").alias("ad"),
-                 F.max("split").alias("part")))
+def _smooth(y: Column, a: Column, b: Column, g: Column) -> Column:
+    """Level, trend, coming week's season and squared one-step errors after smoothing ``y``."""
+    week, second = F.slice(y, 1, WEEK), F.slice(y, WEEK + 1, WEEK)
+    level = _total(week) / F.size(week)
+    trend = F.coalesce(F.try_divide(_total(second), F.size(second)) - level, F.lit(0.0)) / WEEK
+    season = F.transform(F.sequence(F.lit(0), F.lit(WEEK - 1)), lambda i: F.coalesce(F.get(y, i) - level, F.lit(0.0)))
 
+    def state(level, trend, season, sse):
+        return F.struct(level.alias("level"), trend.alias("trend"), season.alias("season"), sse.alias("sse"))
 
-def _fit_pool(pdf: pd.DataFrame, models) -> pd.DataFrame:
-    pdf = pdf.sort_values("t_minus", ascending=False)
-    pool = int(pdf["pool_id"].iloc[0])
-    train = pdf[pdf["part"] == "train"]
-    test = pdf[pdf["part"] == "test"]
-    y, ad = train["y"].to_numpy(), train["ad"].to_numpy()
-    h = len(test)
+    def step(s, x):
+        miss = x - s["level"] - s["trend"] - s["season"][0]
+        return state(s["level"] + s["trend"] + a * miss, s["trend"] + a * b * miss,
+                     F.concat(F.slice(s["season"], 2, WEEK - 1), F.array(s["season"][0] + g * miss)), s["sse"] + miss * miss)
+
+    return F.aggregate(y, state(level, trend, season, F.lit(0.0)), step)
+
+
+def holt_winters(rows: DataFrame) -> DataFrame:
+    """Per pool and step after training: forecast and its variance, the weights chosen and their mean squared error."""
+    series = rows.groupBy("pool_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.when(F.col("part") == "train", F.struct("pos", "y")))), lambda x: x["y"]).alias("ys"),
+        F.count_if(F.col("part") == "test").cast("int").alias("h"))
+    grid = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip("abg", w)])
+                     for w in product(LEVEL_WEIGHTS, TREND_WEIGHTS, SEASON_WEIGHTS) if w[0] + w[2] <= 1])
+    tried = spread_groups(series.filter((F.size("ys") > 0) & (F.col("h") > 0)).select("*", F.explode(grid).alias("w")), "pool_id", "w")
+    ends = tried.select("pool_id", "h", "w", F.size("ys").alias("n"), _smooth(F.col("ys"), F.col("w.a"), F.col("w.b"), F.col("w.g")).alias("end"))
+    best = ends.groupBy("pool_id", "h", "n").agg(F.min_by(F.struct("w", "end"), F.struct("end.sse", "w")).alias("m")).select("pool_id", "h", "n", "m.*")
+    a, b, g, mse = F.col("w.a"), F.col("w.b"), F.col("w.g"), F.col("end.sse") / F.col("n")
+    carried = lambda j: a * (1 + j * b) + F.when(j % WEEK == 0, g).otherwise(0.0)
+    later = F.when(F.col("step") > 1, F.sequence(F.lit(1), F.col("step") - 1)).otherwise(F.array().cast("array<int>"))
+    return (best.select("*", F.explode(F.sequence(F.lit(1), F.col("h"))).alias("step"))
+            .select("pool_id", "step",
+                    (F.col("end.level") + F.col("step") * F.col("end.trend") + F.get("end.season", (F.col("step") - 1) % WEEK)).alias("forecast"),
+                    (mse * (1 + _total(F.transform(later, lambda j: carried(j) * carried(j))))).alias("variance"),
+                    F.format_string("level=%.2f trend=%.2f season=%.2f", a, b, g).alias("spec"), mse.alias("criterion")))
+
+
+def _products(*cols: Column) -> Column:
+    """Sums of the products of all pairs of columns: the normal equations of any regression among them."""
+    return F.array(*[F.sum(a * b) for i, a in enumerate(cols) for b in cols[i:]])
+
+
+def _matrix(products: np.ndarray) -> np.ndarray:
+    k = int((np.sqrt(8 * len(products) + 1) - 1) / 2)
+    out = np.zeros((k, k))
+    out[np.triu_indices(k)] = products
+    return out + np.triu(out, 1).T
+
+
+def _regress(m: np.ndarray, on: list[int]) -> tuple[np.ndarray, float]:
+    """Coefficients and squared error of column 0 on the columns ``on``."""
+    coef = np.linalg.lstsq(m[np.ix_(on, on)], m[on, 0], rcond=1e-10)[0] if on else np.zeros(0)
+    return coef, max(float(m[0, 0] - coef @ m[on, 0]), 0.0)
+
+
+@F.pandas_udf(DoubleType())
+def _unit_root(products: pd.Series, n: pd.Series) -> pd.Series:
+    """t value of the level (column 1) in a regression of the change; null if there are too few rows."""
     out = []
+    for p, rows in zip(products, n):
+        m = _matrix(p) if p is not None and rows > 0 else np.zeros((1, 1))
+        on = list(range(1, len(m)))
+        if rows <= len(m) or np.linalg.matrix_rank(m[1:, 1:]) < len(on):
+            out.append(None)
+            continue
+        coef, sse = _regress(m, on)
+        out.append(coef[0] / np.sqrt(max(sse, 1e-12) / (rows - len(on)) * np.linalg.inv(m[1:, 1:])[0, 0]))
+    return pd.Series(out, dtype="float64")
+
 
-    def emit(model, fitted, fc, lo, hi, spec, aic):
-        out.append(pd.DataFrame({"pool_id": pool, "model": model, "t_minus": train["t_minus"].to_numpy(),
-                                 "part": "train", "actual": y, "forecast": fitted, "lower": np.nan,
-                                 "upper": np.nan, "spec": spec, "aic": aic}))
-        out.append(pd.DataFrame({"pool_id": pool, "model": model, "t_minus": test["t_minus"].to_numpy(),
-                                 "part": "test", "actual": test["y"].to_numpy(), "forecast": fc,
-                                 "lower": lo, "upper": hi, "spec": spec, "aic": aic}))
-
-    if len(y) < 4 or h == 0:
-        return pd.DataFrame(columns=BACKTEST_SCHEMA_COLUMNS)
-    if "holt_winters" in models:
-        fitted, fc, (a, b, g), var = TS.holt_winters(y, h)
-        sd = np.sqrt(var)
-        emit("holt_winters", fitted, fc, fc - TS.Z95 * sd, fc + TS.Z95 * sd,
-             f"alpha={a:.4f},beta={b:.4f},gamma={g:.4f}", np.nan)
-    if "arima" in models:
-        m, tried = TS.stepwise_arima(y)
-        pt, lo, hi = m.forecast(h)
-        fitted = np.r_[np.full(len(y) - len(m.resid), np.nan), y[len(y) - len(m.resid):] - m.resid]
-        emit("arima", fitted, pt, lo, hi, f"order=({m.p},{m.d},{m.q}),constant={m.constant},tried={tried}", m.aic)
-    if "sarimax" in models:
-        m, tried = TS.stepwise_arima(y, ad, seasonal=True)
-        pt, lo, hi = m.forecast(h, test["ad"].to_numpy())
-        fitted = np.r_[np.full(len(y) - len(m.resid), np.nan), y[len(y) - len(m.resid):] - m.resid]
-        emit("sarimax", fitted, pt, lo, hi,
-             f"order=({m.p},{m.d},{m.q}),seasonal=({m.P},{m.D},{m.Q},{m.m}),ad={m.beta:.6g},tried={tried}", m.aic)
-    return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=BACKTEST_SCHEMA_COLUMNS)
-
-
-BACKTEST_SCHEMA_COLUMNS = [c.split()[0] for c in BACKTEST_SCHEMA.split(", ")]
+@F.pandas_udf(ArrayType(DoubleType()))
+def _coefficients(products: pd.Series) -> pd.Series:
+    return products.map(lambda p: _regress(_matrix(p), list(range(1, len(_matrix(p)))))[0])
+
+
+def best_order(m: np.ndarray, n: int, d: int, weekly: int, seasonal: bool) -> tuple:
+    """The order with the least criterion among those that don't explode, with its weights by lag.
+
+    Columns of ``m``: the value, its daily lags, the shocks' daily lags, then both kinds' weekly lags.
+    """
+    found, weeks = [], range(MOST_WEEKS + 1 if seasonal else 1)
+    for p, q, ws, wq in product(range(MOST_LAGS + 1), range(MOST_LAGS + 1), weeks, weeks):
+        at = [*range(1, p + 1), *(WEEK * k for k in range(1, ws + 1))], [*range(1, q + 1), *(WEEK * k for k in range(1, wq + 1))]
+        first = 2 * MOST_LAGS + 1
+        on = [*range(1, p + 1), *range(first, first + ws), *range(MOST_LAGS + 1, MOST_LAGS + 1 + q),
+              *range(first + MOST_WEEKS, first + MOST_WEEKS + wq)]
+        if len(on) + 1 < n or not on:
+            coef, sse = _regress(m, on)
+            found.append((n * np.log(max(sse / n, 1e-12)) + np.log(n) * (len(on) + 1), len(on), (p, q, ws, wq), at, coef, sse / n))
+    for criterion, _, (p, q, ws, wq), (own, shock), coef, variance in sorted(found, key=lambda x: x[:3]):
+        own_weights, shock_weights = np.zeros(REACH + 1), np.zeros(REACH + 1)
+        own_weights[own], shock_weights[shock] = coef[:len(own)], coef[len(own):]
+        lags = np.r_[1.0, -own_weights[1:MOST_WEEKS * WEEK + 1]]
+        if not own or np.abs(np.roots(lags)).max() < 0.999:
+            break
+    # Differences become weights of earlier days, so forecasts run on the undifferenced series.
+    for gap in [1] * d + [WEEK] * weekly:
+        lags = np.convolve(lags, np.r_[1.0, np.zeros(gap - 1), -1.0])
+    own_weights = np.zeros(REACH)
+    own_weights[:len(lags) - 1] = -lags[1:]
+    spec = f"({p},{d},{q})" + (f"({ws},{weekly},{wq}){WEEK}" if seasonal else "")
+    return spec, own_weights.tolist(), shock_weights[1:].tolist(), variance, float(criterion)
+
+
+def _search(seasonal: bool):
+    @F.pandas_udf("spec string, own array<double>, shock array<double>, variance double, criterion double")
+    def search(products: pd.Series, n: pd.Series, d: pd.Series, weekly: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([best_order(_matrix(p), int(k), int(a), int(b), seasonal) for p, k, a, b in zip(products, n, d, weekly)],
+                            columns=["spec", "own", "shock", "variance", "criterion"])
+    return search
+
+
+def _before(c: str, k: int) -> Column:
+    """The value ``k`` rows earlier; average (0) before the series."""
+    return F.coalesce(F.lag(c, k).over(_in_time()), F.lit(0.0))
+
+
+def _change(c: str, k: int = 1) -> Column:
+    return F.col(c) - F.lag(c, k).over(_in_time())
+
+
+def _differenced(train: DataFrame, seasonal: bool) -> DataFrame:
+    """Training rows with ``x`` (centred, without the advert effect) and ``w``, its differences.
+
+    Also per pool: advert effect, centre, daily (``d``) and weekly differences.
+    """
+    rows = train.withColumn("dy", _change("y")).withColumn("da", _change("ad"))
+    effect = F.try_divide(F.sum(F.col("dy") * F.col("da")).over(_pool()), F.sum(F.col("da") * F.col("da")).over(_pool()))
+    rows = (rows.withColumn("effect", F.coalesce(effect, F.lit(0.0)) if seasonal else F.lit(0.0))
+            .withColumn("x", F.col("y") - F.col("effect") * F.col("ad")).withColumn("centre", F.avg("x").over(_pool()))
+            .withColumn("x", F.col("x") - F.col("centre")).withColumn("dx", _change("x")))
+    both = lambda a, b: F.sum(F.when(F.col("dx_week").isNotNull(), F.col(a) * F.col(b))).over(_pool())
+    alike = F.try_divide(both("dx", "dx_week"), F.sqrt(both("dx", "dx") * both("dx_week", "dx_week")))
+    strong = F.coalesce(alike > WEEKLY, F.lit(False))
+    rows = (rows.withColumn("dx_week", F.lag("dx", WEEK).over(_in_time())).withColumn("weekly", strong.cast("int") if seasonal else F.lit(0))
+            .withColumn("w0", F.when(F.col("weekly") == 1, _change("x", WEEK)).otherwise(F.col("x")))
+            .withColumn("w1", _change("w0")).withColumn("w2", _change("w1")).withColumn("w3", _change("w2")))
+    for k in (0, 1):
+        rows = rows.select("*", F.lag(f"w{k}", 1).over(_in_time()).alias(f"level{k}"),
+                           *[F.lag(f"w{k + 1}", j).over(_in_time()).alias(f"change{k}_{j}") for j in (1, 2)])
+    rows = materialize(rows)
+
+    def test(k: int) -> DataFrame:
+        cols = [f"w{k + 1}", f"level{k}", f"change{k}_1", f"change{k}_2"]
+        return (rows.dropna(subset=cols).groupBy("pool_id").agg(_products(*map(F.col, cols), F.lit(1.0)).alias("p"), F.count(F.lit(1)).alias("n"))
+                .select("pool_id", _unit_root("p", "n").alias(f"t{k}")))
+
+    stays = lambda k: F.coalesce(F.col(f"t{k}") < UNIT_ROOT, F.lit(True))
+    d = F.when(stays(0), 0).when(stays(1), 1).otherwise(2)
+    return (rows.join(test(0), "pool_id", "left").join(test(1), "pool_id", "left").withColumn("d", d)
+            .withColumn("w", F.when(F.col("d") == 0, F.col("w0")).when(F.col("d") == 1, F.col("w1")).otherwise(F.col("w2")))
+            .select("pool_id", "pos", "x", "effect", "centre", "weekly", "d", F.coalesce("w", F.lit(0.0)).alias("w"), F.col("w").isNotNull().alias("counts")))
+
+
+def _run(own: Column, shock: Column, values: Column, shocks: Column, steps: Column) -> Column:
+    """Carry a series on for ``steps`` days without new shocks; arrays hold the latest day first."""
+    dot = lambda a, b: _total(F.zip_with(a, b, lambda x, y: x * y))
+    state = lambda v, e, out: F.struct(v.alias("v"), e.alias("e"), out.alias("out"))
+    push = lambda new, old: F.concat(F.array(new), F.slice(old, 1, REACH - 1))
+
+    def step(s, _):
+        new = dot(own, s["v"]) + dot(shock, s["e"])
+        return state(push(new, s["v"]), push(F.lit(0.0), s["e"]), F.concat(s["out"], F.array(new)))
+
+    return F.aggregate(F.sequence(F.lit(1), steps), state(values, shocks, F.array().cast("array<double>")), step, lambda s: s["out"])
+
+
+def arima(rows: DataFrame, seasonal: bool) -> DataFrame:
+    """Per pool and step after training: forecast and its variance, the order chosen and its criterion."""
+    horizon = rows.groupBy("pool_id").agg(F.count_if(F.col("part") == "test").cast("int").alias("h")).filter("h > 0")
+    days = materialize(_differenced(rows.filter("part = 'train'"), seasonal))
+    lags = [*range(1, LONG_LAGS + 1), *([MOST_WEEKS * WEEK] if seasonal else [])]
+    days = days.withColumn("past", F.array(*[_before("w", k) for k in lags]))
+    long = (days.filter("counts").groupBy("pool_id").agg(_products(F.col("w"), *[F.get("past", F.lit(i)) for i in range(len(lags))]).alias("p"))
+            .select("pool_id", _coefficients("p").alias("long")))
+    fitted = _total(F.zip_with("long", "past", lambda a, b: a * b))
+    days = materialize(days.join(long, "pool_id").withColumn("e", F.when(F.col("counts"), F.col("w") - fitted).otherwise(0.0)).drop("past", "long"))
+    weeks = [WEEK * k for k in range(1, MOST_WEEKS + 1)]
+    terms = [("w", range(1, MOST_LAGS + 1)), ("e", range(1, MOST_LAGS + 1)), ("w", weeks), ("e", weeks)][:4 if seasonal else 2]
+    named = [(f"{c}_{k}", _before(c, k)) for c, ks in terms for k in ks]
+    models = (days.select("pool_id", "d", "weekly", "counts", "w", *[c.alias(n) for n, c in named]).filter("counts")
+              .groupBy("pool_id", "d", "weekly").agg(_products(F.col("w"), *[F.col(n) for n, _ in named]).alias("p"), F.count(F.lit(1)).alias("n"))
+              .select("pool_id", _search(seasonal)("p", "n", "d", "weekly").alias("m")).select("pool_id", "m.*"))
+    tail = (days.withColumn("back", F.row_number().over(_pool().orderBy(F.desc("pos")))).filter(F.col("back") <= REACH)
+            .groupBy("pool_id", "effect", "centre").agg(F.array_sort(F.collect_list(F.struct("back", "x", "e"))).alias("t")))
+    none = F.array_repeat(F.lit(0.0), REACH)
+    last = lambda c: F.slice(F.concat(F.transform("t", lambda r: r[c]), none), 1, REACH)
+    one = F.concat(F.array(F.lit(1.0)), F.slice(none, 1, REACH - 1))
+    run = lambda v, e: _run(F.col("own"), F.col("shock"), v, e, F.col("h"))
+    ahead = (tail.join(models, "pool_id").join(horizon, "pool_id")
+             .select("pool_id", "effect", "centre", "spec", "criterion", "variance", run(last("x"), last("e")).alias("mean"), run(one, one).alias("echo"))
+             .select("*", F.posexplode("mean").alias("i", "value")))
+    echoes = _total(F.transform(F.slice("echo", F.lit(1), F.col("i")), lambda x: x * x))
+    return ahead.select("pool_id", (F.col("i") + 1).alias("step"), (F.col("centre") + F.col("value")).alias("forecast"),
+                        (F.col("variance") * (1 + echoes)).alias("variance"),
+                        F.col("spec"), "criterion", "effect")
 
 
 def backtest(split_series: DataFrame, models=MODELS) -> DataFrame:
-    """Per pool and model: fitted training days and forecast test days with 95% bounds.
+    """Per pool and model: the training rows, and the test rows with forecasts and 95% bounds.
 
-    Each pool's series is copied once per model so every (pool, model) fit
-    is its own group and the fits run in parallel.
+    Every row of the series appears once per model.  Without training rows forecasts are null.
     """
-    per_model = pool_days(split_series).select(
-        "*", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
-    return (spread_groups(per_model, "pool_id", "model").groupBy("pool_id", "model")
-            .applyInPandas(lambda pdf: _fit_pool(pdf, (pdf["model"].iloc[0],)), BACKTEST_SCHEMA))
+    rows = materialize(series_rows(split_series))
+    first = F.count_if(F.col("part") == "train").over(_pool())
+    steps = rows.withColumn("step", (F.col("pos") - first).cast("int"))
+    out = []
+    for model in models:
+        ahead = (holt_winters(rows).withColumn("effect", F.lit(0.0)) if model == "holt_winters" else arima(rows, model == "sarimax"))
+        forecast, spread = F.col("forecast") + F.col("effect") * F.col("ad"), Z95 * F.sqrt("variance")
+        out.append(steps.join(ahead, ["pool_id", "step"], "left")
+                   .select("pool_id", F.lit(model).alias("model"), "t_minus", "created_date", "part", F.col("y").alias("actual"),
+                           forecast.alias("forecast"), (forecast - spread).alias("lower"), (forecast + spread).alias("upper"), "spec", "criterion"))
+    return reduce(DataFrame.unionByName, out)
 
 
 def forecasts(backtested: DataFrame, model: str) -> DataFrame:
     """Test-day forecasts of one model."""
     return (backtested.filter((F.col("model") == model) & (F.col("part") == "test"))
-            .select("pool_id", "t_minus", "actual", "forecast", "lower", "upper"))
+            .select("pool_id", "t_minus", "created_date", "actual", "forecast", "lower", "upper"))
 
 
 def orders(backtested: DataFrame, model: str) -> DataFrame:
-    """The chosen specification and its AIC per pool."""
+    """The chosen specification and its criterion per pool; null for a pool without test or training rows."""
     return (backtested.filter(F.col("model") == model).groupBy("pool_id")
-            .agg(F.first("spec").alias("spec"), F.first("aic").alias("aic"),
+            .agg(F.max("spec").alias("spec"), F.max("criterion").alias("criterion"),
                  F.count_if(F.col("part") == "train").alias("train_days")))
 
 

@@ -322,7 +322,7 @@ def forecast_sarimax(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _backtest(spark, base_dir, forecast.MODELS).drop("spec", "aic")
+    return _backtest(spark, base_dir, forecast.MODELS).drop("spec", "criterion")
 
 
 def compare_forecasters(spark: SparkSession, base_dir: str) -> DataFrame:
