@@ -138,6 +138,18 @@ def test_benchmark_overlap(spark, docs):
     assert decontaminate.benchmark_overlap(docs, benchmark.limit(0)).filter("n_hit > 0").isEmpty()
 
 
+def test_stages_keep_columns_named_like_their_own(spark, docs):
+    from pyspark.sql import functions as F
+    names = ["gone", "fp", "component_id", "root", "node", "id", "key", "n_words", "bucket", "good", "spans", "__row"]
+    more = docs.select("*", *[F.lit("x").alias(n) for n in names if n not in docs.columns])
+    item = texts_by_id()[3]
+    benchmark = spark.createDataFrame([("Q1", item, "x")], "item_id string, text string, gone string")
+    trusted = spark.createDataFrame([(0,)], "doc_id long")
+    left = decontaminate.drop_contaminated(more, benchmark)
+    assert left.columns == more.columns and left.filter("doc_id = 3").count() == 0 and left.filter("doc_id = 4").count() == 1
+    assert simhash.drop_near_duplicates(more).columns == quality_rules.keep_good(more, trusted).columns == more.columns
+
+
 def test_quality_statistics_and_verdict(spark, docs):
     got = by_id(quality_rules.judge(docs, docs.select("doc_id")).select("doc_id", "quality.*"))
     for doc, text in texts_by_id().items():

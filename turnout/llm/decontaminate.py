@@ -86,8 +86,10 @@ def _fingerprints(rows: DataFrame, id_col: str, short_sizes: list[int] | None, b
                     [part.column("id"), part.column("key"), pa.array(counts), pa.array(hits, pa.list_(HIT))],
                     names=["id", "key", "n_words", "hits"])
 
-    return (rows.select(F.col(id_col).cast("long").alias("id"), F.xxhash64("text").alias("key"), F.col("text"))
-            .mapInArrow(run, f"id long, key long, n_words long, hits {HIT_SQL}"))
+    # Benchmark items may have names for ids.
+    kind = "string" if short_sizes is None else "long"
+    return (rows.select(F.col(id_col).cast(kind).alias("id"), F.xxhash64("text").alias("key"), F.col("text"))
+            .mapInArrow(run, f"id {kind}, key long, n_words long, hits {HIT_SQL}"))
 
 
 def _filter_of(items: DataFrame) -> np.ndarray:
@@ -135,7 +137,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                      _same(F.col("d.left"), F.col("il")).alias("l"), _same(F.col("d.right"), F.col("ir")).alias("r"))
     whole = F.col("met") & (F.col("l") + F.col("r") + F.col("g") >= F.col("size"))
     spans = F.when(whole, F.transform("d.at", lambda p: F.struct((p - F.col("l")).alias("a"), (p + F.col("g") + F.col("r")).alias("b"))))
-    per_doc = (hit.select("id", "key", "n_words", spans.alias("spans"), F.when(whole, F.col("item").cast("string")).alias("item"))
+    per_doc = (hit.select("id", "key", "n_words", spans.alias("spans"), F.when(whole, F.col("item")).alias("item"))
                .groupBy("id", "key", "n_words").agg(F.flatten(F.collect_set("spans")).alias("spans"), F.collect_set("item").alias("items")))
     n_hit = _covered(F.col("spans")).cast("long")
     return (per_doc.select(F.col("id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.array_sort("items").alias("items"))
@@ -145,4 +147,4 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without a twentieth or more of benchmark text; ids shared by several rows stand or fall together."""
     gone = materialize(benchmark_overlap(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("gone")).distinct())
-    return docs.join(broadcast_if_small(gone), F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
+    return docs.alias("kept").join(broadcast_if_small(gone).alias("bad"), F.col("kept.doc_id").eqNullSafe(F.col("bad.gone")), "left_anti")
