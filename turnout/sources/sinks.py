@@ -38,9 +38,9 @@ def write_csv_partitioned(df: DataFrame, path: str, key: str, order: list[str],
     keyed = df.withColumn(key, F.coalesce(F.col(key).cast("string"), F.lit("")))
     held = [c for c in columns or df.columns if c != key]
     (_range_spread(keyed, key, order).sortWithinPartitions(key, *order).select(key, *held).write.mode("overwrite")
-     .options(**TEXT_OPTIONS).option("quoteAll", True).partitionBy(key).csv(path))
+     .options(**TEXT_OPTIONS).partitionBy(key).csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with ``df`` as one folder of CSV files with a header line."""
-    df.write.mode("overwrite").options(**TEXT_OPTIONS).option("quoteAll", True).csv(path)
+    df.write.mode("overwrite").options(**TEXT_OPTIONS).csv(path)
