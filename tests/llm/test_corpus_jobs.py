@@ -277,6 +277,24 @@ def test_personal_data(spark):
     assert clean[3] == ("call [PHONE] or +12",) and clean[5] == (None,) and clean[7] == ("nothing",)
 
 
+def test_personal_data_written_another_way(spark):
+    # Invented addresses and numbers.
+    rng = random.Random(4)
+    some = lambda n: "".join(str(rng.randrange(10)) for _ in range(n))
+    card = lambda: next(c for c in iter(lambda: "4" + some(15), None) if pii._luhn(c))
+    ip = lambda: [str(rng.randrange(20, 256)) for _ in range(4)]
+    plain = [f"{' '.join(words(5, i))} {x} {' '.join(words(3, -i))}" for i in range(60)
+             for x in (f"ann.{some(2)}@mail.example.com", f"+1 ({some(3)}) 555-{some(4)}", card(), ".".join(ip()))]
+    model = pii.train(spark.createDataFrame(list(enumerate(plain)), "doc_id long, text string"))
+    number = card()
+    hidden = [(0, "bob.7 at post dot example dot org"), (3, f"{some(3)}-555-{some(4)}"), (3, f"1 ({some(3)}) 555 {some(4)}"),
+              (2, ".".join(number[i:i + 4] for i in range(0, 16, 4))), (1, ",".join(ip()))]
+    for kind, x in hidden:
+        assert pii.find_spans(f"so {x} it is", model) == ([], [(kind, 3, 3 + len(x))])
+    for x in ("look at example.com", "2019-10-12", "1990-2005", number[:-1] + str((int(number[-1]) + 1) % 10), "301.20.30.40", "12345678", "\u0663.1.2.3"):
+        assert pii.find_spans(f"so {x} it is", model) == ([], [])
+
+
 def test_trees_learn_a_format():
     signs = np.random.default_rng(1).integers(0, 8, (2000, pii.SIGNS))
     confirmed = ((signs[:, 2] > 4) & (signs[:, 5] < 3)).astype(float)

@@ -2,8 +2,9 @@
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers.  Looser generators propose
 more spans, which may overlap: numbers written in groups, and addresses with the signs spelled out.
-Gradient-boosted trees tell from format and context how much a candidate resembles the spans that the
-patterns confirm; those above a calibrated threshold are added.
+Gradient-boosted trees tell from format and context whether a candidate is personal data written
+another way.  They learn from confirmed spans rewritten in their own context, against numbers and words
+of like shape that are none; candidates above a calibrated threshold are added.
 """
 
 from __future__ import annotations
@@ -81,9 +82,11 @@ _PROPOSALS = (
     (2, re.compile(r"(?<![\w+])\d{4}(?:[ .-]?\d{4}){2,3}[ .-]?\d{1,4}(?!\w)")),
     (3, re.compile(r"(?<!\w)(?:\+|00)?\(?\d{1,4}\)?(?:[ ./-]?\(?\d{2,4}\)?){2,5}(?!\w)")),
 )
+# "look at example.com" names a place.
+_PLACE = re.compile(r"[^\W\d_]+ at [\w.-]+")
 _CUES = re.compile(r"tel|phone|call|fax|mobile|card|visa|ip|host|mail|contact", re.IGNORECASE)
 _MAYBE = re.compile(r"\d[\d ().,:/-]{5}|[)\] ](?:at|dot)[(\[ ]|@")
-SIGNS = 12
+SIGNS = 14
 
 
 def candidates(text: str) -> list[Span]:
@@ -93,6 +96,16 @@ def candidates(text: str) -> list[Span]:
     return [(kind, m.start(), m.end()) for kind, pattern in _PROPOSALS for m in pattern.finditer(text)]
 
 
+def _holds(kind: int, found: str) -> bool:
+    """Whether a candidate keeps the rules of its kind: check digit, parts up to 255, a possible length, more than a word at a host."""
+    digits = _NOT_DIGIT.sub("", found)
+    if kind == 0:
+        return not _PLACE.fullmatch(found)
+    if kind == 1:
+        return all(p and int(p) <= 255 for p in _NOT_DIGIT.split(found))
+    return 13 <= len(digits) <= 19 and _luhn(digits) if kind == 2 else 7 <= len(digits) <= 15
+
+
 def span_signs(text: str, span: Span) -> list[int]:
     """Format and context of a span as small whole numbers."""
     kind, start, end = span
@@ -103,28 +116,72 @@ def span_signs(text: str, span: Span) -> list[int]:
             min(len(groups[-1]), 15) if groups else 0, len(set(_NOT_DIGIT.findall(found)) & set(" .-()/:,")), int(found[0] == "+"),
             int("(" in found), int(bool(_CUES.search(text, max(0, start - 24), start))),
             0 if not before else 1 if before.isspace() else 2 if before.isalnum() else 3,
-            0 if not after else 1 if after.isspace() else 2 if after.isalnum() else 3]
+            0 if not after else 1 if after.isspace() else 2 if after.isalnum() else 3,
+            int(_holds(kind, found)), sum(1 << i for i, sign in enumerate(" .-/") if sign in found)]
+
+
+def rewritten(kind: int, found: str) -> tuple[list[str], list[str]]:
+    """Looser ways to write a confirmed span, and things of like shape that are no personal data."""
+    if kind == 0:
+        name, host = found.split("@")
+        word = re.sub(r"[\W\d_]+", "", name) or "look"
+        spelled = [name + at + host.replace(".", dot) for at, dot in ((" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", "."))]
+        return spelled + [f"{name} at {host}"] * (name != word), [f"{word} at {host}"]
+    digits = _NOT_DIGIT.sub("", found)
+    if kind == 1:
+        parts = [int(p[-3:]) for p in found.split(".")]
+        high = [parts[0] % 200 + 256, *parts[1:]]
+        join = lambda sign, numbers: sign.join(map(str, numbers))
+        return [join(s, parts) for s in ",:"], [join(s, high) for s in ".,:"] + [join(s, [p % 10 for p in parts]) for s in ",:"]
+    if kind == 2:
+        wrong = digits[:-1] + str((int(digits[-1]) + 1) % 10)
+        fours = lambda number, sign: sign.join(number[i:i + 4] for i in range(0, len(number), 4))
+        return [fours(digits, "."), fours(digits, ".").replace(".", " ", 1)], [wrong, *(fours(wrong, s) for s in " -.")]
+    groups = [g for g in _NOT_DIGIT.split(found) if g]
+    loose = ["00" + found[1:].lstrip()]
+    if len(groups) > 1:
+        loose += [found[1:].lstrip(), *(s.join(groups) for s in " -./")]
+    if len(groups) > 2:
+        loose += [*(s.join(groups[1:]) for s in " -."), f"({groups[1]}) {'-'.join(groups[2:])}"]
+    d = digits[-8:]
+    day, month, year = int(d[:2]) % 28 + 1, int(d[2:4]) % 12 + 1, 1950 + int(d[4:]) % 100
+    return loose, [digits, d, f"{year}-{month:02}-{day:02}", *(f"{day:02}{s}{month:02}{s}{year}" for s in "./-"), f"{year}-{year + day}",
+                   f"{d[:2]} {d[2:4]} {d[4:6]}", f"{d[:3]} {d[3:6]} {d[5:]}", f"{d[1]}.{d[2:5]}.{d[5:]}", f"{d[:4]}.{d[4:]}"]
 
 
 @dataclass
 class SpanTrees:
-    """Additive trees of depth two over the signs; ``reach`` is their mean probability on confirmed spans."""
+    """Additive trees of depth two over the signs; ``base`` and ``scale`` turn their sum into calibrated log-odds."""
 
     trees: list[tuple]
     base: float
-    reach: float
+    scale: float
 
-    def raw(self, signs: np.ndarray) -> np.ndarray:
-        total = np.full(len(signs), self.base)
+    def total(self, signs: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(signs))
         for (f, at), low, high in self.trees:
             for side, (g, cut, a, b) in ((signs[:, f] <= at, low), (signs[:, f] > at, high)):
                 total += side * np.where(signs[:, g] <= cut, a, b)
-        return 1 / (1 + np.exp(-total))
+        return total
 
     def probability(self, signs: np.ndarray) -> np.ndarray:
-        """Chance of personal data.  Unconfirmed candidates may hold some too, so the share of confirmed
-        ones is scaled by what the trees give confirmed spans."""
-        return np.minimum(self.raw(signs) / self.reach, 1.0) if self.trees else np.zeros(len(signs))
+        """Calibrated chance of personal data."""
+        return 1 / (1 + np.exp(-self.base - self.scale * self.total(signs))) if self.trees else np.zeros(len(signs))
+
+
+def _calibrate(total: np.ndarray, private: np.ndarray) -> tuple[float, float]:
+    """Shift and scale of the log-odds that fit held-out candidates (Platt's method, with his smoothed targets)."""
+    n = private.sum()
+    want = np.where(private > 0, (n + 1) / (n + 2), 1 / (len(private) - n + 2))
+    x, at = np.stack([np.ones(len(total)), total]), np.array([0.0, 1.0])
+    loss = lambda w: np.sum(np.logaddexp(0, w @ x) - want * (w @ x))
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-(at @ x)))
+        step = np.linalg.solve((x * (p * (1 - p))) @ x.T + 1e-6 * np.eye(2), x @ (p - want))
+        while loss(at - step) > loss(at) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        at = at - step
+    return float(at[0]), float(at[1])
 
 
 def _split(signs: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> tuple[int, int, float, float, float]:
@@ -140,14 +197,14 @@ def _split(signs: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> tuple[int,
     return best
 
 
-def fit_trees(signs: np.ndarray, confirmed: np.ndarray, rounds: int = 60, rate: float = 0.3) -> SpanTrees:
+def fit_trees(signs: np.ndarray, private: np.ndarray, rounds: int = 60, rate: float = 0.3) -> SpanTrees:
     """Boost trees on three quarters of the candidates and calibrate on the rest; no trees without both classes."""
-    held = np.arange(len(confirmed)) % 4 == 3
-    x, y = signs[~held], confirmed[~held]
-    if not (0 < y.sum() < len(y) and confirmed[held].any()):
+    held = np.arange(len(private)) % 4 == 3
+    x, y = signs[~held], private[~held]
+    if not (0 < y.sum() < len(y) and private[held].any()):
         return SpanTrees([], 0.0, 1.0)
-    model = SpanTrees([], float(np.log(y.mean() / (1 - y.mean()))), 1.0)
-    total = np.full(len(y), model.base)
+    model = SpanTrees([], 0.0, 1.0)
+    total = np.zeros(len(y))
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-total))
         slope, bend = y - p, p * (1 - p)
@@ -158,7 +215,7 @@ def fit_trees(signs: np.ndarray, confirmed: np.ndarray, rounds: int = 60, rate:
             leaves.append((g, cut, rate * a, rate * b))
             total[side] += np.where(x[side, g] <= cut, rate * a, rate * b)
         model.trees.append(((f, at), *leaves))
-    model.reach = float(model.raw(signs[held & confirmed.astype(bool)]).mean())
+    model.base, model.scale = _calibrate(model.total(signs[held]), private[held])
     return model
 
 
@@ -166,26 +223,42 @@ def _touches(span: Span, others: list[Span]) -> bool:
     return any(span[1] < e and s < span[2] for _, s, e in others)
 
 
+def examples(text: str) -> list[tuple[list[int], int]]:
+    """Signs of candidates that the patterns miss, with 1 for personal data and 0 for none.
+
+    Each confirmed span is rewritten where it stands.  Other candidates count as none if they break the
+    rules of their kind or are plain numbers; what the rest are isn't known, so they are left out.
+    """
+    sure = pattern_spans(text)
+    out = [(span_signs(text, c), 0) for c in candidates(text)
+           if not _touches(c, sure) and (not _holds(c[0], text[c[1]:c[2]]) or c[0] == 3 and text[c[1]:c[2]].isdecimal())]
+    for kind, start, end in sure:
+        before, after = text[max(0, start - 25):start], text[end:end + 25]
+        for private, forms in zip((1, 0), rewritten(kind, text[start:end])):
+            for form in forms:
+                made, span = before + form + after, (len(before), len(before) + len(form))
+                base = pattern_spans(made)
+                # The same place read as another kind is a wrong reading.
+                out += [(span_signs(made, c), private * (c[0] == kind)) for c in candidates(made) if c[1:] == span and not _touches(c, base)]
+    return out
+
+
 def train(docs: DataFrame, most: int = MOST_TRAINING) -> SpanTrees:
-    """Fit on up to ``most`` candidates from the whole corpus, chosen by hash; patterns confirm a candidate."""
+    """Fit on up to ``most`` distinct examples from the whole corpus, chosen by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column("text").to_pylist():
-                if text and (loose := candidates(text)):
-                    sure = pattern_spans(text)
-                    rows += [(span_signs(text, c), int(_touches(c, sure))) for c in loose]
+            rows = [e for text in batch.column("text").to_pylist() if text for e in examples(text)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                                              pa.array([r[1] for r in rows], pa.int32())], names=["signs", "confirmed"])
+                                              pa.array([r[1] for r in rows], pa.int32())], names=["signs", "private"])
 
-    found = docs.select("text").mapInArrow(run, "signs array<int>, confirmed int")
+    found = docs.select("text").mapInArrow(run, "signs array<int>, private int")
     # Equal candidates are counted before any are chosen, so frequent formats keep their weight.
-    kinds = (found.groupBy("signs", "confirmed").agg(F.count(F.lit(1)).alias("n"))
-             .orderBy(F.xxhash64("signs", "confirmed"), "signs", "confirmed").limit(most).toPandas())
+    kinds = (found.groupBy("signs", "private").agg(F.count(F.lit(1)).alias("n"))
+             .orderBy(F.xxhash64("signs", "private"), "signs", "private").limit(most).toPandas())
     repeat = np.minimum(kinds["n"].to_numpy(dtype=np.int64), 50)
     signs = np.array(kinds["signs"].tolist(), dtype=np.int64).reshape(-1, SIGNS)
-    return fit_trees(np.repeat(signs, repeat, axis=0), np.repeat(kinds["confirmed"].to_numpy(dtype=np.float64), repeat))
+    return fit_trees(np.repeat(signs, repeat, axis=0), np.repeat(kinds["private"].to_numpy(dtype=np.float64), repeat))
 
 
 def find_spans(text: str, model: SpanTrees) -> tuple[list[Span], list[Span]]:
