@@ -310,6 +310,15 @@ def test_quoted_mail(spark):
         (10, 0, 10, None, 0, mail[0][2]), (10, 1, 11, 10, 1, "Yes, at nine."), (10, 2, 12, 11, 2, "Good."), (13, 0, 13, None, 0, ""), (14, 0, 14, None, 1, "other box")]
 
 
+def test_quoted_mail_in_parts(spark):
+    # Invented mail: a trimmed quote, answers between quoted paragraphs, a quoted line, and a signature shared with an unknown original.
+    first = "Shall we meet on Monday?\nAt nine, say.\n\nWho brings\nthe plans?\n\nRegards,\nAnn"
+    mail = [(1, first), (2, "> Who brings the plans?\nI do."), (3, "> Shall we meet on Monday?\n> At nine, say.\nYes.\n> Who brings\n> the plans?\nNot me."),
+            (4, "> At nine, say.\n> [...]\nTen is better."), (5, "The other day.\n\nRegards,\nAnn"), (6, "> Something lost.\n> Regards,\n> Ann\nThanks for that.")]
+    rows = quoted_mail.link_quotes(spark.createDataFrame([(1, *m) for m in mail], "mailbox long, message_id long, text string"))
+    assert {r.message_id: r.reply_to for r in rows.collect()} == {1: None, 2: 1, 3: 1, 4: 1, 5: None, 6: None}
+
+
 def test_pipeline_on_small_tables(spark, docs, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     docs.selectExpr("doc_id", "1 as quality").write.parquet(f"{scratch_dir}/labels.parquet")

@@ -1,9 +1,9 @@
 """Rebuild conversations from messages that quote each other.
 
-Quoted lines start with one ">" per level.  Runs of lines on one level form passages.  A quoted
-passage and the message that first wrote it have the same hash once case, spacing and punctuation are
-gone, which tells what a message replies to.  The conversation is then told in reply order from each
-message's own words.
+Quoted lines start with one ">" per level.  Runs of lines on one level form passages.  A passage, each
+of its paragraphs and each of its lines have the same hash in a quote and in the message that first
+wrote them once case, spacing and punctuation are gone, which tells what a message replies to even if it
+quotes only parts.  The conversation is then told in reply order from each message's own words.
 """
 
 from __future__ import annotations
@@ -17,43 +17,52 @@ from turnout.session import materialize
 MARKS = r"^((?:[ \t]*>)+)[ \t]?"
 
 
-def _normal_hash(text: Column) -> Column:
-    """Hash of the words alone; null if there are none."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return F.when(plain != "", F.struct(F.xxhash64(plain).alias("h"), F.length(plain).alias("n")))
+def _plain(text: Column) -> Column:
+    """The words alone."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
+def _units(lines: Column) -> Column:
+    """Hash and length of a passage, its paragraphs and its lines, given the plain lines; the whole passage comes first."""
+    whole = F.array_join(F.filter(lines, lambda x: x != ""), " ")
+    paragraphs = F.transform(F.split(F.array_join(lines, "\n"), "\n\n+"), lambda x: F.trim(F.translate(x, "\n", " ")))
+    units = F.array_distinct(F.filter(F.concat(F.array(whole), paragraphs, lines), lambda x: x != ""))
+    return F.transform(units, lambda x: F.struct(F.xxhash64(x).alias("h"), F.length(x).alias("n")))
 
 
 def quoted_passages(messages: DataFrame) -> DataFrame:
-    """(message_id, passage, level, body) from ``messages`` (message_id, text): runs of lines on one quote level."""
+    """(message_id, passage, level, body, units) from ``messages`` (message_id, text): runs of lines on one quote level."""
     lines = messages.select("message_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\r?\n", -1)).alias("line", "body"))
     marks = F.regexp_extract("body", MARKS, 1)
     lines = lines.select("message_id", "line", F.regexp_count(marks, F.lit(">")).alias("level"), F.regexp_replace("body", MARKS, "").alias("body"))
     in_order = Window.partitionBy("message_id").orderBy("line")
     turn = (F.col("level") != F.lag("level", 1, -1).over(in_order)).cast("int")
     runs = lines.withColumn("turn", turn).withColumn("passage", F.sum("turn").over(in_order))
-    return runs.groupBy("message_id", "passage").agg(
-        F.first("level").alias("level"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line", "body"))), lambda x: x["body"]), "\n").alias("body"))
+    passages = runs.groupBy("message_id", "passage").agg(
+        F.first("level").alias("level"), F.array_sort(F.collect_list(F.struct("line", "body", _plain(F.col("body")).alias("plain")))).alias("lines"))
+    return passages.select("message_id", "passage", "level", F.array_join("lines.body", "\n").alias("body"), _units(F.col("lines.plain")).alias("units"))
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Conversations without quotes, one row per message: thread_id, position, message_id, reply_to, level, body.
 
     ``messages`` has mailbox, message_id (a number that grows with time) and text.  A message replies to
-    the sender of the shallowest passage it quotes; among equal originals in the mailbox the first
-    counts.  ``level`` is the deepest quote in the message.  ``thread_id`` is the smallest message id
+    the sender of the longest passage, paragraph or line that it quotes on the shallowest level with a
+    known one; among equal originals in the mailbox the first counts.  A part of a longer quote counts
+    only if one text alone holds it, so greetings and signatures link nothing.  ``level`` is the deepest quote in the message.  ``thread_id`` is the smallest message id
     of the conversation and ``position`` counts from 0; replies come after what they answer.  A
     message without a known original starts a thread.  Null texts are empty; of rows that repeat a
     message_id one stays; rows without message_id are left out, as nothing can refer to them.
     """
     mail = (messages.filter("message_id is not null").groupBy("message_id")
             .agg(F.min(F.struct("mailbox", "text")).alias("m")).select("message_id", "m.*"))
-    parts = materialize(quoted_passages(mail).join(mail.select("message_id", "mailbox"), "message_id")
-                        .withColumn("hash", _normal_hash(F.col("body"))))
-    written = parts.filter("level = 0 and hash is not null").groupBy("mailbox", "hash").agg(F.min("message_id").alias("original"))
-    quotes = parts.filter("level > 0 and hash is not null").select("mailbox", "hash", "message_id", "level", "passage")
-    met = (quotes.alias("q").join(written.alias("w"), F.col("q.mailbox").eqNullSafe(F.col("w.mailbox")) & (F.col("q.hash") == F.col("w.hash")))
-           .filter("original < message_id").groupBy("message_id").agg(F.min(F.struct("level", "passage", "original")).alias("best")))
+    parts = materialize(quoted_passages(mail).join(mail.select("message_id", "mailbox"), "message_id"))
+    units = parts.select("mailbox", "message_id", "level", "passage", F.get("units", F.lit(0)).alias("whole"), F.explode("units").alias("unit"))
+    written = units.filter("level = 0").groupBy("mailbox", "unit").agg(
+        F.min("message_id").alias("original"), (F.min("whole") == F.max("whole")).alias("one_text"))
+    met = (units.filter("level > 0").alias("q").join(written.alias("w"), F.col("q.mailbox").eqNullSafe(F.col("w.mailbox")) & (F.col("q.unit") == F.col("w.unit")))
+           .filter("original < message_id and (q.unit = whole or one_text)")
+           .groupBy("message_id").agg(F.min(F.struct("level", -F.col("q.unit.n"), "passage", "original")).alias("best")))
     replies = materialize(met.select("message_id", F.col("best.original").alias("reply_to")))
     threads = connected_components(replies.select(F.col("message_id").alias("a"), F.col("reply_to").alias("b")))
     own = parts.groupBy("message_id").agg(
