@@ -319,6 +319,16 @@ def test_quoted_mail_in_parts(spark):
     assert {r.message_id: r.reply_to for r in rows.collect()} == {1: None, 2: 1, 3: 1, 4: 1, 5: None, 6: None}
 
 
+def test_quoted_mail_with_frequent_texts(spark):
+    # Invented mail: two conversations whose second and third messages read the same, and a later one that starts alike.
+    mail = [(1, "Lunch?"), (2, "The report is late."), (3, "> Lunch?\nThanks."), (4, "> The report is late.\nThanks."),
+            (5, "> > Lunch?\n> Thanks.\nOK"), (6, "> > The report is late.\n> Thanks.\nOK"),
+            (7, "> > > Lunch?\n> > Thanks.\n> OK\nSee you."), (8, "> > > The report is late.\n> > Thanks.\n> OK\nSent."), (9, "Lunch?"), (10, "> Lunch?\nNot today.")]
+    rows = quoted_mail.link_quotes(spark.createDataFrame([(1, *m) for m in mail], "mailbox long, message_id long, text string")).collect()
+    assert {r.message_id: r.reply_to for r in rows} == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: 5, 8: 6, 9: None, 10: 9}
+    assert {r.message_id: r.thread_id for r in rows} == {1: 1, 3: 1, 5: 1, 7: 1, 2: 2, 4: 2, 6: 2, 8: 2, 9: 9, 10: 9}
+
+
 def test_pipeline_on_small_tables(spark, docs, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     docs.selectExpr("doc_id", "1 as quality").write.parquet(f"{scratch_dir}/labels.parquet")

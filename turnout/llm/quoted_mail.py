@@ -43,12 +43,40 @@ def quoted_passages(messages: DataFrame) -> DataFrame:
     return passages.select("message_id", "passage", "level", F.array_join("lines.body", "\n").alias("body"), _units(F.col("lines.plain")).alias("units"))
 
 
+def _choose_original(quoted: DataFrame, units: DataFrame) -> DataFrame:
+    """(message_id, reply_to): which of several equal originals each message answers.
+
+    ``quoted`` has, per message, what it quotes on each level: ``levels``, an array of (level, unit, first
+    writer, last writer) from the shallowest on.  The original whose own quotes are what the message
+    quotes below it counts; failing that, one that agrees on the next level, then any.  Of several the
+    latest earlier one counts, found in order of message_id without pairing originals and replies.
+    """
+    # Equal texts share their first writer, so quotes that are trimmed in different ways compare equal.
+    below = lambda levels, top: F.transform(levels, lambda x: F.struct((x["level"] - top).alias("down"), x["original"].alias("text")))
+    context = lambda deeper: (F.xxhash64(deeper).alias("all"), F.get(F.filter(deeper, lambda x: x["down"] == 1), F.lit(0))["text"].alias("next"))
+    top = F.get("levels", F.lit(0))
+    asked = quoted.select("mailbox", "message_id", top["unit"].alias("unit"), top["original"].alias("original"), (top["original"] < top["latest"]).alias("several"),
+                          *context(below(F.slice("levels", F.lit(2), F.size("levels")), top["level"])), F.lit(False).alias("wrote"))
+    open_ = asked.filter("several").drop("original", "several")
+    same = F.col("u.mailbox").eqNullSafe(F.col("o.mailbox")) & (F.col("u.unit") == F.col("o.unit"))
+    writers = (units.filter("level = 0").select("mailbox", "message_id", "unit").distinct().alias("u").join(open_.alias("o"), same, "left_semi")
+               .join(quoted.select("message_id", "levels"), "message_id", "left")
+               .select("mailbox", "message_id", "unit", *context(below(F.coalesce("levels", F.array().cast(quoted.schema["levels"].dataType)), F.lit(0))),
+                       F.lit(True).alias("wrote")))
+    latest = lambda *agree: F.last(F.when(F.col("wrote"), F.col("message_id")), ignorenulls=True).over(
+        Window.partitionBy("mailbox", "unit", *agree).orderBy("message_id", "wrote").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    chosen = (writers.unionByName(open_).withColumn("any", latest()).withColumn("near", latest("next")).withColumn("full", latest("next", "all"))
+              .filter("not wrote").select("message_id", F.coalesce("full", "near", "any").alias("reply_to")))
+    return asked.filter("not several").select("message_id", F.col("original").alias("reply_to")).union(chosen)
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Conversations without quotes, one row per message: thread_id, position, message_id, reply_to, level, body.
 
     ``messages`` has mailbox, message_id (a number that grows with time) and text.  A message replies to
     the sender of the longest passage, paragraph or line that it quotes on the shallowest level with a
-    known one; among equal originals in the mailbox the first counts.  A part of a longer quote counts
+    known one; among equal originals in the mailbox that with the same quotes counts, then the latest
+    earlier one.  A part of a longer quote counts
     only if one text alone holds it, so greetings and signatures link nothing.  ``level`` is the deepest quote in the message.  ``thread_id`` is the smallest message id
     of the conversation and ``position`` counts from 0; replies come after what they answer.  A
     message without a known original starts a thread.  Null texts are empty; of rows that repeat a
@@ -59,11 +87,13 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     parts = materialize(quoted_passages(mail).join(mail.select("message_id", "mailbox"), "message_id"))
     units = parts.select("mailbox", "message_id", "level", "passage", F.get("units", F.lit(0)).alias("whole"), F.explode("units").alias("unit"))
     written = units.filter("level = 0").groupBy("mailbox", "unit").agg(
-        F.min("message_id").alias("original"), (F.min("whole") == F.max("whole")).alias("one_text"))
+        F.min("message_id").alias("original"), F.max("message_id").alias("latest"), (F.min("whole") == F.max("whole")).alias("one_text"))
     met = (units.filter("level > 0").alias("q").join(written.alias("w"), F.col("q.mailbox").eqNullSafe(F.col("w.mailbox")) & (F.col("q.unit") == F.col("w.unit")))
            .filter("original < message_id and (q.unit = whole or one_text)")
-           .groupBy("message_id").agg(F.min(F.struct("level", -F.col("q.unit.n"), "passage", "original")).alias("best")))
-    replies = materialize(met.select("message_id", F.col("best.original").alias("reply_to")))
+           .groupBy("q.mailbox", "message_id", "level").agg(F.min(F.struct(-F.col("q.unit.n"), "passage", "q.unit", "original", "latest")).alias("best")))
+    quoted = materialize(met.groupBy("mailbox", "message_id").agg(
+        F.array_sort(F.collect_list(F.struct("level", "best.unit", "best.original", "best.latest"))).alias("levels")))
+    replies = materialize(_choose_original(quoted, units))
     threads = connected_components(replies.select(F.col("message_id").alias("a"), F.col("reply_to").alias("b")))
     own = parts.groupBy("message_id").agg(
         F.max("level").alias("level"),
