@@ -295,6 +295,13 @@ def test_personal_data_written_another_way(spark):
         assert pii.find_spans(f"so {x} it is", model) == ([], [])
 
 
+@pytest.mark.parametrize("kind, text", [(0, "ann@example.com"), (0, "ann (at) example (dot) com"), (0, "ann[at]example[dot]com"), (0, "ann at example.com"),
+                                        (1, "1,2,3,4"), (2, "4111.1111.1111.1111"), (3, "555-0199")])
+def test_candidates_in_texts_with_nothing_else(kind, text):
+    # Invented addresses and numbers.
+    assert (kind, 0, len(text)) in pii.candidates(text)
+
+
 def test_trees_learn_a_format():
     signs = np.random.default_rng(1).integers(0, 8, (2000, pii.SIGNS))
     confirmed = ((signs[:, 2] > 4) & (signs[:, 5] < 3)).astype(float)

@@ -85,7 +85,7 @@ _PROPOSALS = (
 # "look at example.com" names a place.
 _PLACE = re.compile(r"[^\W\d_]+ at [\w.-]+")
 _CUES = re.compile(r"tel|phone|call|fax|mobile|card|visa|ip|host|mail|contact", re.IGNORECASE)
-_MAYBE = re.compile(r"\d[\d ().,:/-]{5}|[)\] ](?:at|dot)[(\[ ]|@")
+_MAYBE = re.compile(r"\d[\d ().,:/-]{5}|[(\[ ](?:at|dot)[)\] ]|@")
 SIGNS = 14
 
 
