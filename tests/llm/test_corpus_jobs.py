@@ -283,7 +283,7 @@ def test_personal_data_written_another_way(spark):
     some = lambda n: "".join(str(rng.randrange(10)) for _ in range(n))
     card = lambda: next(c for c in iter(lambda: "4" + some(15), None) if pii._luhn(c))
     ip = lambda: [str(rng.randrange(20, 256)) for _ in range(4)]
-    plain = [f"{' '.join(words(5, i))} {x} {' '.join(words(3, -i))}" for i in range(60)
+    plain = [f"{' '.join(words(5, i))}: {x}, {' '.join(words(3, -i))}" for i in range(60)
              for x in (f"ann.{some(2)}@mail.example.com", f"+1 ({some(3)}) 555-{some(4)}", card(), ".".join(ip()))]
     model = pii.train(spark.createDataFrame(list(enumerate(plain)), "doc_id long, text string"))
     number = card()
@@ -295,6 +295,14 @@ def test_personal_data_written_another_way(spark):
         assert pii.find_spans(f"so {x} it is", model) == ([], [])
 
 
+def test_span_trees_do_not_depend_on_corpus_size(spark):
+    # Invented numbers, some far more frequent than others.
+    texts = [f"call +1 ({200 + i}) 555-0{100 + i} now" for i in range(20)] + ["mail ann.1@example.com", "host 10.20.30.40 up", "is +44 20 7946 0958."]
+    small, large = (pii.train(spark.createDataFrame([(i, t) for i, t in enumerate(texts * n)], "doc_id long, text string")) for n in (4, 280))
+    signs = np.array([e[0] for t in texts for e in pii.examples(t)])
+    assert small.trees and np.allclose(small.probability(signs), large.probability(signs))
+
+
 @pytest.mark.parametrize("kind, text", [(0, "ann@example.com"), (0, "ann (at) example (dot) com"), (0, "ann[at]example[dot]com"), (0, "ann at example.com"),
                                         (1, "1,2,3,4"), (2, "4111.1111.1111.1111"), (3, "555-0199")])
 def test_candidates_in_texts_with_nothing_else(kind, text):

@@ -24,6 +24,8 @@ KINDS = ("email", "ip", "card", "phone")
 
 #: Candidates the trees are fitted on, at most.
 MOST_TRAINING = 20_000
+#: Weight of all examples together, however large the corpus.
+TRAINING_WEIGHT = 20_000.0
 #: Least calibrated probability of an added span.
 THRESHOLD = 0.95
 
@@ -169,15 +171,15 @@ class SpanTrees:
         return 1 / (1 + np.exp(-self.base - self.scale * self.total(signs))) if self.trees else np.zeros(len(signs))
 
 
-def _calibrate(total: np.ndarray, private: np.ndarray) -> tuple[float, float]:
+def _calibrate(total: np.ndarray, private: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Shift and scale of the log-odds that fit held-out candidates (Platt's method, with his smoothed targets)."""
-    n = private.sum()
-    want = np.where(private > 0, (n + 1) / (n + 2), 1 / (len(private) - n + 2))
+    n = weight @ private
+    want = np.where(private > 0, (n + 1) / (n + 2), 1 / (weight.sum() - n + 2))
     x, at = np.stack([np.ones(len(total)), total]), np.array([0.0, 1.0])
-    loss = lambda w: np.sum(np.logaddexp(0, w @ x) - want * (w @ x))
+    loss = lambda w: weight @ (np.logaddexp(0, w @ x) - want * (w @ x))
     for _ in range(50):
         p = 1 / (1 + np.exp(-(at @ x)))
-        step = np.linalg.solve((x * (p * (1 - p))) @ x.T + 1e-6 * np.eye(2), x @ (p - want))
+        step = np.linalg.solve((x * (weight * p * (1 - p))) @ x.T + 1e-6 * np.eye(2), x @ (weight * (p - want)))
         while loss(at - step) > loss(at) and np.abs(step).max() > 1e-9:
             step = step / 2
         at = at - step
@@ -197,25 +199,29 @@ def _split(signs: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> tuple[int,
     return best
 
 
-def fit_trees(signs: np.ndarray, private: np.ndarray, rounds: int = 60, rate: float = 0.3) -> SpanTrees:
-    """Boost trees on three quarters of the candidates and calibrate on the rest; no trees without both classes."""
-    held = np.arange(len(private)) % 4 == 3
-    x, y = signs[~held], private[~held]
-    if not (0 < y.sum() < len(y) and private[held].any()):
+def fit_trees(signs: np.ndarray, private: np.ndarray, count: np.ndarray | None = None, rounds: int = 60, rate: float = 0.3) -> SpanTrees:
+    """Boost trees on three quarters of the candidates and calibrate on the rest; no trees without both classes.
+
+    ``count`` tells how often each row occurs.  Only the shares matter, not the size of the corpus.
+    """
+    count = np.ones(len(private), dtype=np.int64) if count is None else count
+    held = (count + np.arange(len(count)) % 4) // 4
+    scale = TRAINING_WEIGHT / max(count.sum(), 1)
+    weight, held = (count - held) * scale, held * scale
+    if not (0 < weight @ private < weight.sum() and held @ private):
         return SpanTrees([], 0.0, 1.0)
-    model = SpanTrees([], 0.0, 1.0)
-    total = np.zeros(len(y))
+    model, total = SpanTrees([], 0.0, 1.0), np.zeros(len(private))
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-total))
-        slope, bend = y - p, p * (1 - p)
-        f, at, *_ = _split(x, slope, bend)
+        slope, bend = weight * (private - p), weight * p * (1 - p)
+        f, at, *_ = _split(signs, slope, bend)
         leaves = []
-        for side in (x[:, f] <= at, x[:, f] > at):
-            g, cut, a, b, _ = _split(x[side], slope[side], bend[side])
+        for side in (signs[:, f] <= at, signs[:, f] > at):
+            g, cut, a, b, _ = _split(signs[side], slope[side], bend[side])
             leaves.append((g, cut, rate * a, rate * b))
-            total[side] += np.where(x[side, g] <= cut, rate * a, rate * b)
+            total[side] += np.where(signs[side, g] <= cut, rate * a, rate * b)
         model.trees.append(((f, at), *leaves))
-    model.base, model.scale = _calibrate(model.total(signs[held]), private[held])
+    model.base, model.scale = _calibrate(total, private, held)
     return model
 
 
@@ -256,9 +262,8 @@ def train(docs: DataFrame, most: int = MOST_TRAINING) -> SpanTrees:
     # Equal candidates are counted before any are chosen, so frequent formats keep their weight.
     kinds = (found.groupBy("signs", "private").agg(F.count(F.lit(1)).alias("n"))
              .orderBy(F.xxhash64("signs", "private"), "signs", "private").limit(most).toPandas())
-    repeat = np.minimum(kinds["n"].to_numpy(dtype=np.int64), 50)
     signs = np.array(kinds["signs"].tolist(), dtype=np.int64).reshape(-1, SIGNS)
-    return fit_trees(np.repeat(signs, repeat, axis=0), np.repeat(kinds["private"].to_numpy(dtype=np.float64), repeat))
+    return fit_trees(signs, kinds["private"].to_numpy(dtype=np.float64), kinds["n"].to_numpy(dtype=np.int64))
 
 
 def find_spans(text: str, model: SpanTrees) -> tuple[list[Span], list[Span]]:
