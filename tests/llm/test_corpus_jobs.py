@@ -259,6 +259,12 @@ def test_line_quality_on_held_out_texts(spark, docs):
     assert all(0 <= v[0] <= 1 for v in by_id(quality_lines.score_documents(docs, quality_lines.train(made, labels.limit(0)))).values())
 
 
+def test_gram_weights_count_all_trusted_documents(spark):
+    # If every document is trusted, no gram tells trusted text from the rest.
+    rows = spark.range(21_000).selectExpr("id as doc_id", "concat('w', id % 900, ' w', id % 7) as text")
+    assert np.allclose(quality_rules.gram_weights(rows, rows), 0)
+
+
 def test_personal_data(spark):
     # Invented addresses and numbers.
     texts = ["mail a.b@c.example._x@d.example now", "1.2.3.4.5.6.7.8 256.1.1.1 1..2.3.4.5 0001.2.3.4", "card 4111 1111 1111 1111, 4111 1111 1111 1112",

@@ -12,14 +12,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnout.llm.components import broadcast_if_small
+from turnout.session import materialize
+
 #: Separators of words, as a regular expression class.
 SPACE = r"\x20\x09-\x0D"
 #: Letters and digits form one token, other signs in a row another, so "word!!" is "word" and "!!".
 TOKEN = rf"[\p{{L}}\p{{N}}]+|[^\p{{L}}\p{{N}}{SPACE}]+"
 
 BUCKETS = 1 << 16
-#: Trusted documents the target counts come from, at most.
-MOST_TRUSTED = 20_000
 #: Expected occurrences added to each bucket of both sides.
 PRIOR = 5.0
 #: Least mean log-likelihood ratio per n-gram.
@@ -74,14 +75,13 @@ def _bucket(*tokens: Column) -> Column:
 def gram_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log-likelihood ratio, trusted over corpus, of each hash bucket of one- and two-token grams.
 
-    The corpus side counts every document.  The trusted side counts up to ``MOST_TRUSTED`` documents
-    named in ``trusted`` (doc_id), chosen by hash.  Without trusted text all weights are 0.
+    The corpus side counts every document, the trusted side every one named in ``trusted`` (doc_id).
+    Without trusted text all weights are 0.
     """
-    chosen = (trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRUSTED).withColumn("good", F.lit(1)))
+    chosen = materialize(trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("good", F.lit(1)))
     grams = let(_tokens(F.col("text")), lambda t: F.flatten(F.transform(
         t, lambda x, i: F.array(_bucket(x), _bucket(x, F.get(t, i + 1))))))
-    counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    counts = (docs.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id", "left")
               .select("good", F.explode(grams).alias("bucket")).groupBy("bucket")
               .agg(F.count(F.lit(1)).alias("corpus"), F.count("good").alias("target")).collect())
     corpus, target = sum(r.corpus for r in counts), sum(r.target for r in counts)
