@@ -138,6 +138,13 @@ def test_benchmark_overlap(spark, docs):
     assert decontaminate.benchmark_overlap(docs, benchmark.limit(0)).filter("n_hit > 0").isEmpty()
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    a, b, c, d = (" ".join(words(80, i)) for i in range(200, 204))
+    rows = [(1, a), (1, a), (2, a), (3, b), (2, c), (None, b), (None, d), (None, d)]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, a), (3, b), (2, c), (None, d)], key=str)
+
+
 def test_stages_keep_columns_named_like_their_own(spark, docs):
     from pyspark.sql import functions as F
     names = ["gone", "fp", "component_id", "root", "node", "id", "key", "n_words", "bucket", "good", "spans", "__row"]

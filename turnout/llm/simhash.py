@@ -173,7 +173,19 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, most: int = MAX_BITS,
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE, most: int = MAX_BITS) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the smallest doc_id; rows without an id stay."""
-    groups = near_duplicates(docs, size, most)
-    gone = materialize(groups.filter("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group, that with the smallest doc_id; rows without an id come last."""
+    # Rows are told apart by id and text, as ids may be missing or repeated.
+    keyed = docs.select(F.struct(*docs.columns).alias("__row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    groups = materialize(near_duplicates(keyed, size, most, id_col="key").groupBy("component_id", F.col("doc_id").alias("key"))
+                         .agg(F.count(F.lit(1)).alias("n")))
+    crowded = materialize(groups.groupBy("component_id").agg(F.sum("n").alias("rows")).filter("rows > 1").select("component_id"))
+    members = materialize(groups.join(broadcast_if_small(crowded), "component_id", "left_semi"))
+    first = (keyed.select("key", "doc_id").join(broadcast_if_small(members), "key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")).alias("first")).select(F.col("first.key").alias("key")))
+    first = materialize(first)
+    # What stays of a group is taken out with it and put back once, as it may have copies.
+    copied = materialize(members.filter("n > 1").join(first, "key", "left_semi").select("key"))
+    gone = materialize(members.select("key").join(first, "key", "left_anti").union(copied))
+    left = keyed.join(broadcast_if_small(gone), "key", "left_anti").select("__row")
+    once = keyed.join(broadcast_if_small(copied), "key", "left_semi").dropDuplicates(["key"]).select("__row")
+    return left.union(once).select("__row.*")
