@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.session import materialize
@@ -36,3 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         tied = jumped.join(lowest, "a")
         edges = materialize(tied.select("a", F.col("m").alias("b"))
                             .union(tied.filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct())
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete a stored table that the calling job wrote itself and has replaced by a later one."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)

@@ -1,19 +1,22 @@
 """The corpus jobs over stored tables: each takes (spark, base_dir) and returns a DataFrame.
 
-``base_dir`` holds ``documents.parquet``, ``benchmark.parquet`` and ``labels.parquet``.  Tokenizer files
+``base_dir`` holds ``documents.parquet``, ``benchmark.parquet``, ``labels.parquet`` and ``embeddings.parquet``.  Tokenizer files
 are looked for in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm import decontaminate, language, packing, pii, quality_lines, quality_rules, repeats, simhash, token_files
-from turnout.session import checkpoint_dir
+from turnout.llm import (decontaminate, language, packing, periodic, pii, quality_lines, quality_rules, repeats, simhash,
+                         token_files, vector_codes)
+from turnout.llm.components import broadcast_if_small
+from turnout.session import checkpoint_dir, materialize
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -86,3 +89,28 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     return found.select("doc_id", *[count(k) for k in pii.KINDS], F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Short code of every embedding with its error, the error of its label's embeddings together, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(_table(spark, base_dir, "embeddings"), "embedding", "vec_id", keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    one = codes.select("vec_id", "label", F.aggregate("distance", F.lit(0).cast("long"), lambda a, x: a + x).alias("error"),
+                       F.array_join(F.transform("entry", lambda x: F.lower(F.lpad(F.hex(x.cast("long")), 2, "0"))), "").alias("code"))
+    by_label = materialize(one.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")))
+    return one.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each text: their number, the one that repeats most often, and digests of all runs and of the text without repetitions."""
+    found = periodic.periodic_runs(docs)
+    # Whole repetitions and the exact rest order the quotients as fractions do.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        F.floor(r["length"] / r["period"]).alias("times"), ((r["length"] % r["period"]) / r["period"]).alias("rest"),
+        (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length"))))
+    line = lambda r: F.concat_ws("", r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"), F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
