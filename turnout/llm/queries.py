@@ -10,11 +10,11 @@ import hashlib
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm import (decontaminate, language, packing, periodic, pii, quality_lines, quality_rules, repeats, simhash,
-                         token_files, vector_codes)
+from turnout.llm import (decontaminate, language, packing, periodic, pii, quality_lines, quality_rules, repeats, secret_spans,
+                         simhash, token_files, vector_codes)
 from turnout.llm.components import broadcast_if_small
 from turnout.session import checkpoint_dir, materialize
 
@@ -81,14 +81,28 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def _listed(spans: str) -> Column:
+    """Spans as kind:start:end, separated by commas."""
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def _counts(kinds: tuple[str, ...]) -> list[Column]:
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
+    return [count(kind).alias(f"n_{kind}") for kind in kinds]
+
+
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in each document: counts and digest of the plain patterns' spans, and all spans."""
     docs = _table(spark, base_dir, "documents")
     found = pii.scan(docs, pii.train(docs))
-    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
-    return found.select("doc_id", *[count(k) for k in pii.KINDS], F.sha2(listed("base"), 256).alias("base_sha256"),
-                        listed("spans").alias("spans"))
+    return found.select("doc_id", *_counts(pii.KINDS), F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def leaked_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in each document: counts and digest of the plain patterns' spans, and all spans."""
+    docs = _table(spark, base_dir, "documents")
+    found = secret_spans.scan(docs, secret_spans.train(docs))
+    return found.select("doc_id", *_counts(secret_spans.KINDS), F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
 
 
 def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
