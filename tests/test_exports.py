@@ -294,3 +294,38 @@ def test_completed_registrations_come_back_from_csv(spark, scratch_dir):
         r = got[event, i // 3]
         assert (r.attendee_ref, r.booking_ref, r.attended) == (ref, text or None, "Yes" if i % 2 == 0 else None)
         assert r.lead_days == {"E 1": 10, "2021": -4}.get(event)
+
+
+def test_event_ids_stay_text_through_merges(spark, scratch_dir):
+    """Ids that look like numbers or dates, and an empty one, come back as written."""
+    ids = ["007", "7", "1e3", "2020-01-02", "", "EV 1"]
+    raw = spark.createDataFrame([(i, e, "B1", "01/02/2020", f"A{i}", "Attending", None, None) for i, e in enumerate(ids)],
+                                "row_id long, event_id string, booking_ref string, created_date string, attendee_ref string, "
+                                "attendee_status string, attended string, ingested_at timestamp")
+    table = os.path.join(scratch_dir, "table")
+    exports.write_registration_table(raw, table)
+
+    def file(event, stamp, ref):
+        text = [f"{event},,,,", "Booking Ref,Created Date,Reference,Attendee Status,Attended", f"B9,2020-01-05,{ref},Cancelled,"]
+        return [(f"export_x_{stamp}_{ids.index(event)}.csv", i + 1, line) for i, line in enumerate(text)]
+
+    batches = [[r for e in ids[:4] for r in file(e, "20200201T0000", "A0")], file("2020-01-02", "20200301T0000", "new") + file("007", "20200301T0000", "A0")]
+    batches = [spark.createDataFrame(b, "file_name string, line_no int, line string") for b in batches]
+    fates = [{r["fate"]: r["records"] for r in exports.merge_into_table(b, table).collect()} for b in (batches[0], batches[1], batches[1])]
+    assert fates == [{"inserted": 3, "updated": 1, "unchanged": 5}, {"inserted": 1, "updated": 1, "unchanged": 8}, {"inserted": 0, "updated": 0, "unchanged": 10}]
+    got = exports.read_registration_table(spark, table)
+    assert dict(got.dtypes)["event_id"] == "string"
+    assert sorted((r["event_id"], r["attendee_ref"]) for r in got.collect()) == sorted(
+        [(e, f"A{i}") for i, e in enumerate(ids)] + [(e, "A0") for e in ids[1:4]] + [("2020-01-02", "new")])
+    assert exports.unused_versions(spark, table) == []
+    exports.merge_into_table(spark.createDataFrame([r for e in ("7", "1e3") for r in file(e, "20200401T0000", "later")], batches[0].schema), table)
+    assert exports.unused_versions(spark, table) == [f"{table}/{part}/version=1" for part in ("manifest", "rows")]
+    exports.write_ingested(batches[0], f"{scratch_dir}/in", f"{scratch_dir}/bad")
+    assert {r["event_id"] for r in spark.read.parquet(f"{scratch_dir}/in").collect()} == set(ids[:4])
+
+
+def test_partitioned_folders_are_read_with_given_types(spark, scratch_dir):
+    from turnout.sources import sinks
+    rows = spark.createDataFrame([("007", 1), ("2020-01-02", 2)], "event_id string, row_id long")
+    sinks.write_partitioned(rows, f"{scratch_dir}/p", "event_id", ["row_id"])
+    assert {tuple(r) for r in sinks.read_partitioned(spark, f"{scratch_dir}/p", rows.schema).select("event_id", "row_id").collect()} == {("007", 1), ("2020-01-02", 2)}

@@ -20,6 +20,7 @@ from turnout.functions.dates import parse_booking_date
 from turnout.functions.labels import normalise_label, normalise_status
 from turnout.operators.cleaning import dedupe_registrations
 from turnout.session import materialize
+from turnout.sources.sinks import folder_of
 
 # Quarantine reasons, in the order they are checked.
 QUARANTINE_REASONS = ("field_count", "no_reference", "bad_date")
@@ -129,15 +130,17 @@ def quarantine_export_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_ingested(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write parsed rows partitioned by event and file, and the quarantined lines by file.
+    """Write parsed rows with a folder per event and file, and the quarantined lines with one per file.
 
     Only what came from the files of this batch is replaced: new files of a
     known event add to it, and the same files again leave the table as it was.
     """
-    for rows, path, keys in ((ingest_registration_exports(lines), table_path, ["event_id", "file_name"]),
-                             (quarantine_export_lines(lines), quarantine_path, ["file_name"])):
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*keys).parquet(path))
+    event, file = folder_of("event_id").alias("event_folder"), folder_of("file_name").alias("file_folder")
+    for rows, path, folders in ((ingest_registration_exports(lines), table_path, [event, file]),
+                                (quarantine_export_lines(lines), quarantine_path, [file])):
+        kept = rows.select("*", *folders)
+        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*kept.columns[len(rows.columns):]).parquet(path))
 
 
 def base_records(raw_registrations: DataFrame) -> DataFrame:
@@ -257,7 +260,8 @@ def _publish(rows: DataFrame, table_path: str, version: int) -> None:
     leaves the table as it was, and the next run writes the version anew.
     """
     stored = f"{table_path}/rows/version={version}"
-    rows.select(*UPSERT_COLUMNS).write.mode("overwrite").partitionBy("event_id").parquet(stored)
+    (rows.select(*UPSERT_COLUMNS, folder_of("event_id").alias("event_folder"))
+     .write.mode("overwrite").partitionBy("event_folder").parquet(stored))
     (rows.sparkSession.read.parquet(stored).select("event_id").distinct()
      .coalesce(1).write.mode("overwrite").parquet(f"{table_path}/manifest/version={version}"))
 
@@ -268,9 +272,20 @@ def write_registration_table(raw_registrations: DataFrame, table_path: str) -> N
 
 
 def read_registration_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current records of every event."""
-    rows = spark.read.parquet(f"{table_path}/rows")
-    return rows.join(_manifest(spark, table_path), ["event_id", "version"]).select(*UPSERT_COLUMNS)
+    """The current records of every event; only versions that some event still uses are read."""
+    current = _manifest(spark, table_path)
+    used = [r["version"] for r in current.select("version").distinct().collect()]
+    if not used:
+        return spark.createDataFrame([], ", ".join(f"{c} {'date' if c == 'created_date' else 'string'}" for c in UPSERT_COLUMNS))
+    rows = spark.read.option("basePath", f"{table_path}/rows").parquet(*[f"{table_path}/rows/version={v}" for v in used])
+    return rows.join(current, ["event_id", "version"]).select(*UPSERT_COLUMNS)
+
+
+def unused_versions(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of versions that no event uses any more; they can be removed while no merge or reader runs."""
+    named = spark.read.parquet(f"{table_path}/manifest").select(F.col("version").cast("long").alias("version")).distinct()
+    old = named.join(_manifest(spark, table_path), "version", "left_anti").collect()
+    return sorted(f"{table_path}/{part}/version={r['version']}" for r in old for part in ("rows", "manifest"))
 
 
 def merge_into_table(lines: DataFrame, table_path: str) -> DataFrame:

@@ -162,8 +162,10 @@ def stream_registrations(spark: SparkSession, base_dir: str, out_dir: str) -> Da
     table, increments = f"{root}/table", f"{root}/increments"
     streams.run_registration_stream(spark, f"{base_dir.rstrip('/')}/{T.REGISTRATIONS}.parquet",
                                     table, increments, f"{root}/checkpoint")
-    return _summary(spark, [("deduplicated_registrations", table, "parquet"),
-                            ("daily_booking_increments", increments, "parquet")])
+    # Stored copies that a lower row_id replaced don't count.
+    replaced = spark.createDataFrame([("deduplicated_registrations", table, streams.deduplicated(spark, table).count())],
+                                     "output string, path string, rows long")
+    return replaced.unionByName(_summary(spark, [("daily_booking_increments", increments, "parquet")]))
 
 
 def _report_csv(name: str, query: Callable[[SparkSession, str], DataFrame]):

@@ -7,14 +7,12 @@ tables while they build it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators import (activity, classify, cleaning, countdown, exports, forecast, imputation,
                                planning, regression, series, trees)
-from turnout.session import checkpoint_dir, materialize, stage_table
+from turnout.session import fresh_folder, materialize, stage_table
 from turnout.streaming import registrations as streams
 from turnout.sources import tables as T
 
@@ -209,7 +207,7 @@ def upsert_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def registration_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each attendee's registration; the export files' rows are kept in a table that later batches add to."""
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/registration-history-{uuid.uuid4().hex}"
+    path = fresh_folder(spark, "tables/registration-history")
     exports.add_history_batch(export_lines(spark, base_dir), path)
     return exports.registration_history(T.read_table(spark, base_dir, T.REGISTRATIONS), spark.read.parquet(path))
 

@@ -52,6 +52,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder below the shared checkpoint folder."""
+    root = checkpoint_dir(spark)
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Return the configured checkpoint folder, setting ``fallback`` only when none is set."""
     current = checkpoint_dir(spark)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: CSV with a header line whose texts keep quotes, backslashes, line breaks and outer spaces.
 TEXT_OPTIONS = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": "", "nullValue": "",
@@ -27,6 +28,21 @@ def write_partitioned(df: DataFrame, path: str, key: str, order: list[str]) -> N
     _range_spread(df, key, order).write.mode("overwrite").partitionBy(key).parquet(path)
 
 
+def folder_of(key: str) -> Column:
+    """A partition column for a text column that also stays in the files.
+
+    Spark guesses the type of partition values, so a text like ``007`` or
+    ``2020-01-02`` would come back as a number or date, and an empty one as
+    null.  The mark in front keeps the copy text.
+    """
+    return F.concat(F.lit("_"), key)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder of :func:`write_partitioned` with the types of ``schema``, so text keys stay text."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_csv_partitioned(df: DataFrame, path: str, key: str, order: list[str], columns: list[str] | None = None) -> None:
     """Replace ``path`` with ``df`` as CSV files with a header line, one folder per value of ``key``.
 

@@ -19,13 +19,11 @@ to the increments of their booking day.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.dates import parse_booking_date
-from turnout.session import checkpoint_dir, materialize
+from turnout.session import fresh_folder, materialize
 
 REGISTRATION_SCHEMA = ("row_id long, event_id string, booking_ref string, created_date string, attendee_ref string, "
                        "attendee_status string, attended string, ingested_at timestamp")
@@ -147,8 +145,5 @@ def daily_bookings(spark: SparkSession, increments_path: str) -> DataFrame:
 
 def stream_folders(spark: SparkSession, name: str) -> dict[str, str]:
     """Fresh table, increments and checkpoint folders for one stream under the shared checkpoint folder."""
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    root = f"{folder.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    root = fresh_folder(spark, f"streams/{name}")
     return {"table": f"{root}/table", "increments": f"{root}/increments", "checkpoint": f"{root}/checkpoint"}
