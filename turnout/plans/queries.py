@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators import (activity, classify, cleaning, countdown, exports, forecast, imputation,
-                               planning, regression, series, trees)
+from turnout.operators import (activity, classify, cleaning, countdown, drivers, encoding, exports, forecast, imputation,
+                               planning, regression, segments, series, trees)
 from turnout.session import fresh_folder, materialize, stage_table
 from turnout.streaming import registrations as streams
 from turnout.sources import tables as T
@@ -37,6 +37,11 @@ def clean_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaned(spark, base_dir)
 
 
+def category_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dictionary of the registrations' text columns; the coded registrations are stored beside it and decoded as a check."""
+    return encoding.store_encoded(spark, T.read_table(spark, base_dir, T.REGISTRATIONS), fresh_folder(spark, "tables/category-codes"))
+
+
 def registration_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.registration_quality_report(T.read_table(spark, base_dir, T.REGISTRATIONS),
                                                 T.event_calendar(spark, base_dir))
@@ -184,6 +189,18 @@ def expected_attendees(spark: SparkSession, base_dir: str) -> DataFrame:
     return planning.expected_attendees(booking_totals(spark, base_dir), rates)
 
 
+def attendance_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drivers.attendance_drivers(cleaned_once(spark, base_dir), T.event_calendar(spark, base_dir))
+
+
+def attendance_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segments.attendance_segments(cleaned_once(spark, base_dir), T.event_calendar(spark, base_dir))
+
+
+def booking_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return drivers.booking_drivers(daily_training(spark, base_dir), T.event_calendar(spark, base_dir))
+
+
 def export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.read_table(spark, base_dir, T.EXPORT_LINES)
 

@@ -5,7 +5,7 @@ Each entry runs over the stored tables registered as views under their names.
 
 from __future__ import annotations
 
-from turnout.operators import activity, cleaning, countdown, imputation, planning, regression, series
+from turnout.operators import activity, cleaning, countdown, encoding, imputation, planning, regression, series
 from turnout.plans.queries import ENET_ALPHA, ENET_RATIO
 from turnout.operators.cleaning import with_clean
 
@@ -17,6 +17,7 @@ def reference_sql() -> dict[str, str]:
         "attendance_after_imputation": with_clean(imputation.ATTENDANCE_AFTER_IMPUTATION_SQL),
         "attendance_trend": with_clean(imputation.ATTENDANCE_TREND_SQL),
         "impute_linear": with_clean(imputation.IMPUTE_LINEAR_SQL),
+        "category_codes": encoding.CATEGORY_CODES_SQL,
         "clean_registrations": cleaning.CLEAN_REGISTRATIONS_SQL,
         "registration_quality_report": cleaning.REGISTRATION_QUALITY_REPORT_SQL,
         "weekly_activity_report": with_clean(activity.WEEKLY_ACTIVITY_REPORT_SQL),
