@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["registrations", "event_calendar", "pool_members", "export_lines", "prediction_requests"]
+TABLES = ["registrations", "event_calendar", "pool_members", "export_lines", "prediction_requests", "advert_plan"]
 
 
 def data_root() -> str:

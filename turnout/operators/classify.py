@@ -8,12 +8,15 @@ their cost follows the number of distinct lead days rather than rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.labels import encode_status
+from turnout.operators import imputation
 from turnout.operators import neighbours as N
 from turnout.operators.imputation import KNN_K, fit_logistic, logistic_probability
 from turnout.operators.metrics import class_report, classification_metrics
@@ -139,6 +142,29 @@ def classify_forest(clean: DataFrame, trees: int = FOREST_TREES, seed: int = FOR
     return summary(N.score(rows, preds.select("q", "pred"), "lead_days"))
 
 
+def compare_imputations(clean: DataFrame) -> DataFrame:
+    """Hide a fifth of the known labels, fill them by each imputation method, and compare.
+
+    One row per method; rows a method leaves blank count in ``test_rows`` only.
+    """
+    known = clean.filter(F.col("attended").isNotNull() & (F.col("lead_days") >= 0)).select("row_id", "attendee_ref", N.label_code("attended").alias("y"))
+    hidden = materialize(holdout_split(known, "attendee_ref", [], TEST_SHARE, SPLIT_SEED, tiebreak=["row_id"]).filter("is_test").select("row_id", "y"))
+    left = materialize(clean.join(hidden.select("row_id", F.lit(True).alias("hide")), "row_id", "left")
+                       .withColumn("attended", F.when(F.col("hide").isNull(), F.col("attended"))).drop("hide"))
+    filled = {"mode": imputation.impute_mode(left), "knn": imputation.impute_knn(left), "logistic": imputation.impute_logistic(left),
+              "linear": imputation.impute_linear(left, imputation.attendance_trend(left))}
+    rows = reduce(DataFrame.unionByName, [f.select("row_id", F.lit(m).alias("method"), N.label_code("attended").alias("pred")) for m, f in filled.items()])
+    hits = {n: F.count_if((F.col("y") == y) & (F.col("pred") == p)).alias(n) for n, y, p in (("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1))}
+    counts = rows.join(hidden, "row_id").groupBy("method").agg(*hits.values())
+    methods = clean.sparkSession.createDataFrame([(m,) for m in filled], "method string")
+    # Four methods, and one row of totals.
+    out = methods.join(counts, "method", "left").crossJoin(F.broadcast(hidden.agg(F.count(F.lit(1)).alias("test_rows")))).na.fill(0, list(hits))
+    tn, fp, fn, tp = map(F.col, hits)
+    out = out.withColumn("filled", tn + fp + fn + tp)
+    return out.select("method", "test_rows", "filled", F.try_divide(tp + tn, "filled").alias("accuracy"),
+                      F.coalesce(F.try_divide(2 * tp, 2 * tp + fp + fn), F.lit(0.0)).alias("f1"), *hits)
+
+
 def evaluate_logistic_smote(clean: DataFrame) -> DataFrame:
     """Logistic model on oversampled training rows: training accuracy, holdout metrics, class report.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.operators import (activity, classify, cleaning, countdown, drivers, encoding, exports, forecast, imputation,
-                               planning, regression, segments, series, trees)
+                               outlook, planning, regression, segments, series, trees)
 from turnout.session import fresh_folder, materialize, stage_table
 from turnout.streaming import registrations as streams
 from turnout.sources import tables as T
@@ -201,6 +201,36 @@ def booking_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return drivers.booking_drivers(daily_training(spark, base_dir), T.event_calendar(spark, base_dir))
 
 
+#: The day from which open campaigns are looked at.
+AS_OF = "2023-10-01"
+
+
+def _known(spark: SparkSession, base_dir: str, as_of: str) -> DataFrame:
+    """Cleaned registrations that had reached the store before a day, stored once."""
+    raw = outlook.known_by(T.read_table(spark, base_dir, T.REGISTRATIONS), as_of)
+    return stage_table(cleaning.clean_registrations(raw, T.event_calendar(spark, base_dir)), "known_registrations")
+
+
+def forecast_open_campaigns(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return outlook.forecast_open_campaigns(_known(spark, base_dir, as_of), T.event_calendar(spark, base_dir),
+                                           T.read_table(spark, base_dir, T.ADVERT_PLAN), as_of)
+
+
+def campaign_outlook(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    known, calendar = _known(spark, base_dir, as_of), T.event_calendar(spark, base_dir)
+    days = outlook.forecast_open_campaigns(known, calendar, T.read_table(spark, base_dir, T.ADVERT_PLAN), as_of)
+    return outlook.campaign_outlook(materialize(days), known, calendar, as_of)
+
+
+def advert_detection_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outlook.advert_detection_check(materialize(countdown_weekly_counts(spark, base_dir)), T.event_calendar(spark, base_dir),
+                                          T.read_table(spark, base_dir, T.ADVERT_PLAN))
+
+
+def compare_imputations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return classify.compare_imputations(cleaned(spark, base_dir))
+
+
 def export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.read_table(spark, base_dir, T.EXPORT_LINES)
 

@@ -5,7 +5,7 @@ Each entry runs over the stored tables registered as views under their names.
 
 from __future__ import annotations
 
-from turnout.operators import activity, cleaning, countdown, encoding, imputation, planning, regression, series
+from turnout.operators import activity, cleaning, countdown, encoding, imputation, outlook, planning, regression, series
 from turnout.plans.queries import ENET_ALPHA, ENET_RATIO
 from turnout.operators.cleaning import with_clean
 
@@ -27,6 +27,7 @@ def reference_sql() -> dict[str, str]:
         "daily_attendance_pct": with_clean(activity.DAILY_ATTENDANCE_PCT_SQL),
         "countdown_weekly_counts": with_clean(countdown.COUNTDOWN_WEEKLY_COUNTS_SQL),
         "countdown_daily_counts": with_clean(countdown.COUNTDOWN_DAILY_COUNTS_SQL),
+        "advert_detection_check": with_clean(countdown.COUNTDOWN_DAILY_BASE_SQL + outlook.ADVERT_DETECTION_CHECK_SQL),
         "drop_spike_weeks": with_clean(countdown.DROP_SPIKE_WEEKS_SQL),
         "daily_training_table": with_clean(countdown.DAILY_TRAINING_TABLE_SQL),
         "booking_curve": with_clean(countdown.COUNTDOWN_DAILY_BASE_SQL + countdown.BOOKING_CURVE_SQL),

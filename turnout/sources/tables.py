@@ -15,6 +15,7 @@ REGISTRATIONS = "registrations"
 EVENT_CALENDAR = "event_calendar"
 POOL_MEMBERS = "pool_members"
 EXPORT_LINES = "export_lines"
+ADVERT_PLAN = "advert_plan"
 PREDICTION_REQUESTS = "prediction_requests"
 
 
