@@ -329,3 +329,15 @@ def test_partitioned_folders_are_read_with_given_types(spark, scratch_dir):
     rows = spark.createDataFrame([("007", 1), ("2020-01-02", 2)], "event_id string, row_id long")
     sinks.write_partitioned(rows, f"{scratch_dir}/p", "event_id", ["row_id"])
     assert {tuple(r) for r in sinks.read_partitioned(spark, f"{scratch_dir}/p", rows.schema).select("event_id", "row_id").collect()} == {("007", 1), ("2020-01-02", 2)}
+
+
+def test_files_name_their_dataset_and_carry_its_date(spark, scratch_dir):
+    from turnout.sources import headed_csv, sinks
+    ids = ["007", "a.b", "x/y: 50%", "é +b", "", "a=b?*[c]{d}", "plain", "%41", ".hid", "_u", "no date"]
+    rows = [(i, ids[i % len(ids)], f"r{i}", "01/02/2023", "a", "", None, "03/02/2023" if i < len(ids) - 1 else None) for i in range(44)]
+    df = spark.createDataFrame(rows, "row_id long, event_id string, booking_ref string, created_date string, attendee_ref string, "
+                               f"attendee_status string, attended string, `{headed_csv.EVENT_DATE}` string").repartition(5)
+    sinks.write_csv_files(df, f"{scratch_dir}/files", "event_id", ["row_id"])
+    assert sum(f.endswith(".csv") for f in os.listdir(f"{scratch_dir}/files")) == len(ids)
+    got = {(r["dataset"], r["file_row"]): (r["booking_ref"], r["attendee_status"], r["lead_days"]) for r in headed_csv.dated_exports(spark, f"{scratch_dir}/files").collect()}
+    assert got == {(ids[i % len(ids)], i // len(ids)): (f"r{i}", None, None if i % len(ids) == len(ids) - 1 else 2) for i in range(44)}

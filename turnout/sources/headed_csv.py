@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.dates import lead_days, parse_booking_date
 from turnout.sources.sinks import TEXT_OPTIONS
 
+#: Column whose first value is the date of a file's event.
+EVENT_DATE = "Date of Event"
+
 COMPLETED_COLUMNS = ["booking_ref", "created_date", "attendee_ref", "attendee_status", "attended"]
 
 
@@ -45,3 +48,34 @@ def completed_registrations(spark: SparkSession, registrations_path: str, calend
             .withColumn("created_date", parse_booking_date("created_date"))
             .select("event_id", (F.col("seq") + F.col("shift")).alias("file_row"), *COMPLETED_COLUMNS,
                     lead_days("event_date", "created_date").alias("lead_days")))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def file_stem(name: Column) -> Column:
+    """A file's name without folder and last extension.
+
+    ``%xx`` escapes become the characters they stand for, and a lone ``%`` an empty text.
+    """
+    stem = F.regexp_replace(F.substring_index(name, "/", -1), r"\.[^.]*$", "")
+    return F.when(stem == "%", "").otherwise(_unescaped(stem))
+
+
+def dated_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Registrations from files that come without a calendar.
+
+    Each file under ``path`` is one dataset named by the file.  The date of its event stands in
+    column ``Date of Event`` of the first data line and holds for the whole file; without one, dates
+    and lead times are null.  ``file_row`` counts a file's data lines from 0.
+    """
+    lines = (read_headed_csv(spark, path, [*COMPLETED_COLUMNS, EVENT_DATE])
+             .select(*COMPLETED_COLUMNS, F.col(EVENT_DATE).alias("event_date"), _unescaped(F.col("_metadata.file_name")).alias("file"), F.monotonically_increasing_id().alias("seq")))
+    # A file is read by one task in order, so its rows have consecutive ids.
+    heads = lines.groupBy("file").agg(F.min("seq").alias("first"), F.min_by(F.struct("event_date"), "seq").alias("head"))
+    return (lines.drop("event_date").join(heads, "file")
+            .select(file_stem(F.col("file")).alias("dataset"), (F.col("seq") - F.col("first")).alias("file_row"), "booking_ref",
+                    parse_booking_date("created_date").alias("created_date"), "attendee_ref", "attendee_status", "attended",
+                    parse_booking_date("head.event_date").alias("event_date"))
+            .withColumn("lead_days", lead_days("event_date", "created_date")))

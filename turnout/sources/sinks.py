@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,7 +30,7 @@ def write_partitioned(df: DataFrame, path: str, key: str, order: list[str]) -> N
     _range_spread(df, key, order).write.mode("overwrite").partitionBy(key).parquet(path)
 
 
-def folder_of(key: str) -> Column:
+def folder_of(key: str | Column) -> Column:
     """A partition column for a text column that also stays in the files.
 
     Spark guesses the type of partition values, so a text like ``007`` or
@@ -57,6 +59,29 @@ def write_csv_partitioned(df: DataFrame, path: str, key: str, order: list[str],
      .options(**TEXT_OPTIONS).partitionBy(key).csv(path))
 
 
+def write_csv_files(df: DataFrame, path: str, key: str, order: list[str]) -> None:
+    """Write one headed CSV file per value of ``key``, named by it, into the new folder ``path``.
+
+    Characters that file names can't hold are written as ``%xx``, and a lone ``%`` stands for an empty value.  A value's rows go to one task, as they make one
+    file; :func:`write_csv_partitioned` cuts large values across many.
+    """
+    spark, n = df.sparkSession, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = df.withColumn("_file", folder_of(F.coalesce(key, F.lit("")))).drop(key).repartition(n, "_file").sortWithinPartitions("_file", *order)
+    held = [c for c in parts.columns if c not in ("_file", *order)]
+    parts.select("_file", *held).write.options(**TEXT_OPTIONS).partitionBy("_file").csv(f"{path}/.parts")
+    jvm = spark.sparkContext._jvm
+    at = lambda *names: jvm.org.apache.hadoop.fs.Path("/".join(names))
+    files = at(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in files.listStatus(at(path, ".parts")):
+        name = folder.getPath().getName()
+        if name.startswith("_file=_"):
+            part, = [f.getPath() for f in files.listStatus(folder.getPath()) if f.getPath().getName().startswith("part-")]
+            # Readers skip names that start with a dot or underscore.
+            stem = re.sub(r"^[._]", lambda m: f"%{ord(m[0]):02X}", name.removeprefix("_file=_")) or "%"
+            files.rename(part, at(path, f"{stem}.csv"))
+    files.delete(at(path, ".parts"), True)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with ``df`` as one folder of CSV files with a header line."""
     df.write.mode("overwrite").options(**TEXT_OPTIONS).csv(path)
