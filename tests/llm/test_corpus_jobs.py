@@ -363,3 +363,28 @@ def test_pipeline_on_small_tables(spark, docs, scratch_dir):
     spark.createDataFrame([(1, texts_by_id()[3])], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     placed = {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()}
     assert 2 in placed and 3 not in placed and len(placed & {1, 12, 13}) == 1
+
+
+def test_line_model_climbs_the_likelihood_of_document_labels():
+    """The gradient equals differences of the likelihood, summed over all labels of short chains."""
+    import itertools
+    rng = np.random.default_rng(3)
+    first, labels = np.array([0, 1, 5, 8]), np.array([1.0, 0.0, 1.0])
+    inputs, weights, stay = rng.normal(size=(8, 4)), rng.normal(size=4), 0.6
+
+    def likelihood(weights, stay):
+        total = 0.0
+        for a, b, label in zip(first, first[1:], labels):
+            odds = inputs[a:b] @ weights
+            sums = []
+            for reading in (quality_lines.READING * (2 * label - 1), 0.0):
+                ways = itertools.product((0, 1), repeat=b - a)
+                sums.append(np.logaddexp.reduce([np.dot(w, odds + reading) + stay * sum(x == y for x, y in zip(w, w[1:])) for w in ways]))
+            total += (sums[0] - sums[1]) / (b - a) / len(labels)
+        return total
+
+    slope, pull = quality_lines.slopes(inputs, first, labels, weights, stay)
+    for i in range(4):
+        step = np.eye(4)[i] * 1e-5
+        assert slope[i] == pytest.approx((likelihood(weights + step, stay) - likelihood(weights - step, stay)) / 2e-5, abs=1e-6)
+    assert pull == pytest.approx((likelihood(weights, stay + 1e-5) - likelihood(weights, stay - 1e-5)) / 2e-5, abs=1e-6)

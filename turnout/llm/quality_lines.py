@@ -19,8 +19,10 @@ from turnout.llm.text import SPACED_WORDS, blocks, split_words, text_bytes, word
 
 #: Labelled documents the model is fitted on, at most.
 MOST_TRAINING = 6000
-#: Training chains are cut into stretches of so many lines.
-STRETCH = 64
+#: Log-odds that a line has the label of its document.
+READING = 2.0
+#: Shares of the fitted pull that are tried on texts kept out of the calibration.
+PULL_SHARES = (0.125, 0.25, 0.5, 1.0)
 
 _KINDS = {"upper": range(65, 91), "lower": range(97, 123), "digit": range(48, 58), "symbol": b"#*$%&|<>", "mark": b"!?",
           "stop": b".,;:", "space": b" \t\r", "beyond": range(128, 256)}
@@ -69,8 +71,8 @@ def with_neighbours(features: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.concatenate([features, before, after], axis=1)
 
 
-def marginals(odds: np.ndarray, first: np.ndarray, stay: float) -> np.ndarray:
-    """Probability that each line is good, given log-odds of its signs and the pull between equal neighbours.
+def _messages(odds: np.ndarray, first: np.ndarray, stay: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per line the chance of being good by its own signs, by all lines up to it, and by those after it.
 
     All chains advance together, the long ones last.
     """
@@ -91,10 +93,28 @@ def marginals(odds: np.ndarray, first: np.ndarray, stay: float) -> np.ndarray:
         p = behind[at] * good[at]
         q = (1 - behind[at]) * (1 - good[at])
         behind[at - 1] = (p * pull + q) / ((p + q) * (1 + pull))
+    return good, ahead, behind
+
+
+def marginals(odds: np.ndarray, first: np.ndarray, stay: float) -> np.ndarray:
+    """Probability that each line is good, given log-odds of its signs and the pull between equal neighbours."""
+    _, ahead, behind = _messages(odds, first, stay)
     up = ahead * behind
     return up / (up + (1 - ahead) * (1 - behind))
 
 
+def expectations(odds: np.ndarray, first: np.ndarray, stay: float) -> tuple[np.ndarray, np.ndarray]:
+    """Probability that each line is good, and that it equals the line before it; 0 for the first line of a text."""
+    good, ahead, behind = _messages(odds, first, stay)
+    up, q = ahead * behind, np.ones(len(odds))
+    q[1:] = ahead[:-1]
+    yes, no, pull = good * behind, (1 - good) * (1 - behind), np.exp(stay)
+    same = pull * (q * yes + (1 - q) * no)
+    same = same / (same + q * no + (1 - q) * yes)
+    same[first[:-1]] = 0
+    return up / (up + (1 - ahead) * (1 - behind)), same
+
+
 def _mean_good(odds: np.ndarray, size: np.ndarray, first: np.ndarray, stay: float) -> np.ndarray:
     weight = size + 1.0
     good = np.add.reduceat(marginals(odds, first, stay) * weight, first[:-1])
@@ -114,37 +134,44 @@ class LineModel:
         return 1 / (1 + np.exp(-(self.slope * _mean_good(odds, size, first, self.stay) + self.base)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, steps: int = 300) -> LineModel:
-    """Fit by gradient ascent on the chains' likelihood; every line has its document's label.
+def slopes(inputs: np.ndarray, first: np.ndarray, labels: np.ndarray, weights: np.ndarray, stay: float) -> tuple[np.ndarray, float]:
+    """Gradient of the mean log-likelihood of the documents' labels, for the signs' weights and the pull.
 
-    A chain whose labels are all equal has the gradient (label - marginal) for its signs and, for the
-    pull, the number of neighbour pairs less the expected number of equal ones.
+    Line labels are hidden.  A document's label is a reading of each of its lines that is right with log-odds
+    ``READING``, so the gradient is what is expected with the readings less what is expected without them.
+    Every document counts the same, however many lines it has.
     """
-    width = 3 * FEATURES
+    lines = np.diff(first)
+    share = np.repeat(1 / lines, lines) / len(labels)
+    odds = inputs @ weights
+    read, read_same = expectations(odds + READING * np.repeat(2 * labels - 1, lines), first, stay)
+    free, free_same = expectations(odds, first, stay)
+    return (share * (read - free)) @ inputs, float(share @ (read_same - free_same))
+
+
+def fit(features: np.ndarray, size: np.ndarray, first: np.ndarray, labels: np.ndarray, steps: int = 120) -> LineModel:
+    """Fit by gradient ascent (Adam) on whole texts, given as the lines' features and sizes and the texts' bounds.
+
+    Training documents have one label for all their lines, which makes the pull stronger than mixed texts bear.  So
+    the share of it that tells every fourth text's label best is kept.
+    """
+    at = np.zeros(3 * FEATURES + 1)
     if len(labels) == 0:
-        return LineModel(np.zeros(width), 0.0, 0.0, 0.0)
-    parts = [line_features(rows.column(0)) for rows in blocks(pa.record_batch([texts], names=["text"]), "text")]
-    size = np.concatenate([p[1] for p in parts])
-    lines = np.concatenate([np.diff(p[2]) for p in parts])
-    first = np.concatenate([[0], np.cumsum(lines)])
-    inputs = with_neighbours(np.concatenate([p[0] for p in parts]), first)
-    label = np.repeat(labels, lines)
-    # Every document counts the same, however many lines it has.
-    weight = np.repeat(1 / lines, lines) / len(labels)
-    places = np.arange(len(label)) - np.repeat(first[:-1], lines)
-    cuts = np.append(np.flatnonzero(places % STRETCH == 0), len(label))
-    weights, stay, speed = np.zeros(width), 0.5, np.zeros(width)
-    for _ in range(steps):
-        good = marginals(inputs @ weights.astype(np.float32), cuts, stay)
-        speed = 0.9 * speed + (weight * (label - good)).astype(np.float32) @ inputs - 1e-4 * weights
-        weights = weights + speed
-        # Independent marginals bound the chance that two neighbours agree.
-        inner = np.flatnonzero(np.diff(places) == 1)
-        agree = good[inner] * good[inner + 1] + (1 - good[inner]) * (1 - good[inner + 1])
-        stay = float(np.clip(stay + (weight[inner] * (1 - agree)).sum() - 1e-2 * stay, 0, 3))
-    mean = _mean_good(inputs @ weights, size, first, stay)
-    slope, base = _calibrate(mean, labels)
-    return LineModel(weights, stay, slope, base)
+        return LineModel(at[:-1], 0.0, 0.0, 0.0)
+    inputs = with_neighbours(features, first)
+    mean, square = np.zeros_like(at), np.zeros_like(at)
+    for i in range(1, steps + 1):
+        slope = np.append(*slopes(inputs, first, labels, at[:-1], at[-1])) - 1e-4 * at
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
+        at = at + 0.1 * (mean / (1 - 0.9 ** i)) / (np.sqrt(square / (1 - 0.99 ** i)) + 1e-8)
+    odds, kept = inputs @ at[:-1], np.arange(len(labels)) % 4 == 0
+    tried = []
+    for share in PULL_SHARES:
+        mean = _mean_good(odds, size, first, share * at[-1])
+        slope, base = _calibrate(mean[~kept], labels[~kept])
+        tried.append((float(np.logaddexp(0, (1 - 2 * labels) * (slope * mean + base))[kept].mean()), share * float(at[-1]), mean))
+    _, stay, mean = min(tried, key=lambda t: t[:2])
+    return LineModel(at[:-1], stay, *_calibrate(mean, labels))
 
 
 def _calibrate(mean: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -158,11 +185,30 @@ def _calibrate(mean: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = MOST_TRAINING) -> LineModel:
-    """Fit on up to ``most`` documents with a quality label (doc_id, quality), chosen by the id's hash."""
+    """Fit on up to ``most`` documents with a quality label (doc_id, quality), chosen by the id's hash.
+
+    The driver receives the features of their lines.
+    """
     chosen = (labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "quality").toArrow()
-    return fit(rows.column("text").combine_chunks(), rows.column("quality").to_numpy().astype(np.float64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in blocks(batch, "text"):
+                features, size, first = line_features(rows.column("text"))
+                raw = [features[a:b].tobytes() for a, b in zip(first, first[1:])]
+                sizes = [size[a:b].astype(np.int64).tobytes() for a, b in zip(first, first[1:])]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("quality"), pa.array(raw, pa.binary()), pa.array(sizes, pa.binary())],
+                                                 names=["doc_id", "quality", "features", "size"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(chosen), "doc_id").select(
+        "doc_id", F.col("quality").cast("double").alias("quality"), "text")
+    rows = texts.mapInArrow(run, "doc_id long, quality double, features binary, size binary").toArrow().sort_by(
+        [("doc_id", "ascending"), ("size", "ascending"), ("features", "ascending")])
+    features = np.frombuffer(b"".join(rows.column("features").to_pylist()), dtype=np.float32).reshape(-1, FEATURES)
+    sizes = [np.frombuffer(b, dtype=np.int64) for b in rows.column("size").to_pylist()]
+    first = np.concatenate([[0], np.cumsum([len(s) for s in sizes], dtype=np.int64)])
+    return fit(features, np.concatenate([np.zeros(0, dtype=np.int64), *sizes]), first, rows.column("quality").to_numpy())
 
 
 def score_documents(docs: DataFrame, model: LineModel, id_col: str = "doc_id") -> DataFrame:
