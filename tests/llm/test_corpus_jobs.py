@@ -388,3 +388,21 @@ def test_line_model_climbs_the_likelihood_of_document_labels():
         step = np.eye(4)[i] * 1e-5
         assert slope[i] == pytest.approx((likelihood(weights + step, stay) - likelihood(weights - step, stay)) / 2e-5, abs=1e-6)
     assert pull == pytest.approx((likelihood(weights, stay + 1e-5) - likelihood(weights, stay - 1e-5)) / 2e-5, abs=1e-6)
+
+
+def test_benchmark_runs_are_cut_out(spark):
+    """Invented texts: one with a short share of an item, one where a cut joins a new run, one mostly copied, one with an everyday phrase."""
+    item, other = [f"q{i}" for i in range(40)], [f"p{i}" for i in range(13)]
+    plain = words(1000, 1)
+    texts = [" ".join(plain), " ".join(plain[:500] + item[3:33] + plain[500:]).replace("q9 ", "Q9,  "), " ".join(plain[:30] + other[:6] + item[:20] + other[6:] + plain),
+             " ".join(item + plain[:200]), " ".join(plain[:900] + ["good", "day"]), None, "", " ".join([*plain, *item[:14]]) + "!"]
+    docs = spark.createDataFrame([(i, t, "x", i) for i, t in enumerate(texts)] + [(1, texts[1], "y", 9), (1, texts[0], "y", 9)],
+                                 "doc_id long, text string, runs string, hit_key int").repartition(3)
+    benchmark = spark.createDataFrame([("a", " ".join(item)), ("b", " ".join(other)), ("c", "good day")], "item_id string, text string")
+    left = decontaminate.remove_benchmark_text(docs, benchmark)
+    assert left.columns == docs.columns
+    want = {(0, texts[0], "x", 0), (1, texts[0], "x", 1), (1, texts[0], "y", 9), (2, " ".join(plain[:30] + plain), "x", 2), (4, texts[4], "x", 4), (5, None, "x", 5),
+            (6, "", "x", 6), (7, texts[0] + " !", "x", 7)}
+    got = [tuple(r) for r in left.collect()]
+    assert set(got) == want and len(got) == 9
+    assert decontaminate.remove_benchmark_text(docs, benchmark.limit(0)).count() == docs.count()

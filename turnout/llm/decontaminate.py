@@ -8,6 +8,7 @@ Benchmark items shorter than 13 words must occur whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -117,13 +118,8 @@ def _covered(spans: Column) -> Column:
         F.greatest(s["end"], x["b"]).alias("end")))["n"]
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id") -> DataFrame:
-    """Per document: doc_id, n_words, n_hit (words in shared runs), items (sorted ids) and contaminated.
-
-    ``docs`` and ``benchmark`` have a column text; null counts as a text without words and hits nothing.
-    Rows that repeat both id and text give one result row.  Items without an id count as hit but aren't
-    listed.  A document is contaminated if at least a twentieth of its words is hit.
-    """
+def _matches(docs: DataFrame, benchmark: DataFrame, id_col: str, item_col: str) -> DataFrame:
+    """Per document and fingerprint: id, key, n_words, size, and where it meets an item: that item and the spans shared with it."""
     items = materialize(_fingerprints(benchmark, item_col, None, None).select(F.col("id").alias("item"), F.explode("hits").alias("h"))
                         .select("item", "h.*").drop("at").distinct())
     short = sorted(r[0] for r in items.filter(F.col("size") < WINDOW).select("size").distinct().collect())
@@ -137,14 +133,75 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                      _same(F.col("d.left"), F.col("il")).alias("l"), _same(F.col("d.right"), F.col("ir")).alias("r"))
     whole = F.col("met") & (F.col("l") + F.col("r") + F.col("g") >= F.col("size"))
     spans = F.when(whole, F.transform("d.at", lambda p: F.struct((p - F.col("l")).alias("a"), (p + F.col("g") + F.col("r")).alias("b"))))
-    per_doc = (hit.select("id", "key", "n_words", spans.alias("spans"), F.when(whole, F.col("item")).alias("item"))
-               .groupBy("id", "key", "n_words").agg(F.flatten(F.collect_set("spans")).alias("spans"), F.collect_set("item").alias("items")))
+    return hit.select("id", "key", "n_words", "size", spans.alias("spans"), F.when(whole, F.col("item")).alias("item"))
+
+
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id") -> DataFrame:
+    """Per document: doc_id, n_words, n_hit (words in shared runs), items (sorted ids) and contaminated.
+
+    ``docs`` and ``benchmark`` have a column text; null counts as a text without words and hits nothing.
+    Rows that repeat both id and text give one result row.  Items without an id count as hit but aren't
+    listed.  A document is contaminated if at least a twentieth of its words is hit.
+    """
+    return _rated(_matches(docs, benchmark, id_col, item_col)).select("doc_id", "n_words", "n_hit", "items", "contaminated")
+
+
+def _rated(matches: DataFrame, *more: Column) -> DataFrame:
+    per_doc = (matches
+               .groupBy("id", "key", "n_words").agg(F.flatten(F.collect_set("spans")).alias("spans"), F.collect_set("item").alias("items"), *more))
     n_hit = _covered(F.col("spans")).cast("long")
-    return (per_doc.select(F.col("id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.array_sort("items").alias("items"))
-            .withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))))
+    rated = per_doc.withColumn("doc_id", F.col("id")).withColumn("n_hit", n_hit).withColumn("items", F.array_sort("items"))
+    return rated.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without a twentieth or more of benchmark text; ids shared by several rows stand or fall together."""
     gone = materialize(benchmark_overlap(docs, benchmark).filter("contaminated").select(F.col("doc_id").alias("gone")).distinct())
     return docs.alias("kept").join(broadcast_if_small(gone).alias("bad"), F.col("kept.doc_id").eqNullSafe(F.col("bad.gone")), "left_anti")
+
+
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def cut_words_out(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the words of each span (first, end), and without what stands between them and the next word."""
+    at = [m.span() for m in _WORD.finditer(text)]
+    out, done = [], 0
+    for first, end in sorted(spans):
+        out.append(text[done:max(done, at[first][0])])
+        done = max(done, at[end][0] if end < len(at) else at[-1][1])
+    return "".join([*out, text[done:]])
+
+
+def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without benchmark text: no kept document shares 13 words in a row with an item.
+
+    A document with a twentieth or more of such text goes as a whole; from others the shared runs are cut out.  Where
+    a cut brings words together that make up a new run, they are cut as well.  Items of fewer than 13 words can be
+    everyday phrases: they count towards the twentieth, but stay.
+    """
+    runs = F.flatten(F.collect_set(F.when(F.col("size") >= WINDOW, F.col("spans")))).alias("runs")
+
+    def found(rows: DataFrame) -> DataFrame:
+        return materialize(_rated(_matches(rows, benchmark, "doc_id", "item_id"), runs).filter(F.col("contaminated") | (F.size("runs") > 0))
+                           .select(F.col("id").alias("hit_id"), F.col("key").alias("hit_key"), "runs", "contaminated"))
+
+    @F.pandas_udf("string")
+    def cut(texts, runs):
+        return texts.combine(runs, lambda t, r: cut_words_out(t, [(x["a"], x["b"]) for x in r]))
+
+    def apart(rows: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Rows that hold no benchmark text, and the others with it cut out."""
+        rows, hits = rows.alias("ours"), broadcast_if_small(hits).alias("hit")
+        same = F.col("ours.doc_id").cast("long").eqNullSafe(F.col("hit.hit_id")) & (F.xxhash64("ours.text") == F.col("hit.hit_key"))
+        shared = rows.join(hits.filter("not hit.contaminated"), same)
+        kept = [cut("ours.text", "hit.runs").alias("text") if c == "text" else F.col(f"ours.`{c}`") for c in rows.columns]
+        return rows.join(hits, same, "left_anti"), materialize(shared.select(*kept))
+
+    clean, mended = apart(docs, found(docs))
+    while True:
+        hits = found(mended).withColumn("contaminated", F.lit(False)).filter(F.size("runs") > 0)
+        if hits.isEmpty():
+            return clean.unionByName(mended)
+        done, mended = apart(mended, hits)
+        clean = clean.unionByName(done)

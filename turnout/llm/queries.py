@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from turnout.llm import (decontaminate, language, packing, periodic, pii, quality_lines, quality_rules, repeats, secret_spans,
                          simhash, token_files, vector_codes)
 from turnout.llm.components import broadcast_if_small
-from turnout.session import checkpoint_dir, materialize
+from turnout.session import fresh_folder, materialize
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -60,7 +59,7 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_file_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the corpus as token files, read them back, and return position, length and checksum per document."""
-    path = f"{checkpoint_dir(spark).rstrip('/')}/token-files-{uuid.uuid4().hex}"
+    path = fresh_folder(spark, "token-files")
     token_files.write_token_files(_table(spark, base_dir, "documents"), path, tokenizer_file(), end_id=1)
     return token_files.token_file_digest(spark, path)
 

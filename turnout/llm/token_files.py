@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from turnout.llm.components import remove_table
 from turnout.llm.huffman import Codebook, code_lengths
 from turnout.llm.text import blocks
 from turnout.llm.tokens import append_end, encoder
@@ -27,21 +28,44 @@ BLOCKS = ("part int, part_start long, doc_ids array<long>, lengths array<long>,
           "checkpoints array<long>, payload binary")
 
 
-def id_counts(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "text") -> DataFrame:
-    """How often each id occurs in the whole corpus, one ``end_id`` per document included: (id, n)."""
+def _encode(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
+    """(id, tokens): each document's ids and ``end_id``, as little-endian 32-bit numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = encoder(tokenizer)
+        for batch in batches:
+            for rows in blocks(batch, "text"):
+                tokens, bounds = append_end(*words.encode(rows.column("text")), end_id)
+                data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), rows.num_rows, [
+                    None, pa.py_buffer((4 * bounds).astype(np.int64)), pa.py_buffer(tokens.astype("<u4"))])
+                yield pa.RecordBatch.from_arrays([rows.column("id"), data.cast(pa.binary())], names=["id", "tokens"])
+
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, "id long, tokens binary")
+
+
+def _stored_ids(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a block of encoded documents end to end, and the bounds between documents."""
+    tokens = rows.column("tokens").cast(pa.large_binary())
+    _, offsets, data = tokens.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64)[tokens.offset:tokens.offset + len(tokens) + 1]
+    # Every document has an end id, so only a block without documents has no data.
+    ids = np.frombuffer(data.slice(bounds[0], bounds[-1] - bounds[0]), dtype="<u4") if len(tokens) else np.zeros(0, dtype="<u4")
+    return ids, (bounds - bounds[0]) // 4
+
+
+def id_counts(encoded: DataFrame) -> DataFrame:
+    """How often each id occurs in the encoded documents: (id, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, total = encoder(tokenizer).encode, np.zeros(end_id + 1, dtype=np.int64)
+        total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for part in blocks(batch, text_col):
-                n = np.bincount(encode(part.column(0))[0], minlength=len(total))
-                n[:len(total)] += total
-                total = n
-                total[end_id] += part.num_rows
+            n = np.bincount(_stored_ids(batch)[0], minlength=len(total))
+            n[:len(total)] += total
+            total = n
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
 
-    return docs.select(text_col).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("tokens").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
@@ -49,34 +73,37 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     """Write every document's ids and ``end_id`` to new files under ``path``, in ascending ``id_col`` order.
 
     Null texts are empty, null ids come first, rows that repeat an id follow each other, and an
-    empty table gives files without rows.  Other columns are left out.  The only data that reaches
-    the driver is the count of each vocabulary entry.
+    empty table gives files without rows.  Other columns are left out.  Texts are tokenised once: their
+    plain ids are stored until the code is known.  The only data that reaches the driver is the count of each
+    vocabulary entry.
     """
-    counts = id_counts(docs, tokenizer, end_id, text_col).toPandas().sort_values("id")
+    spark, plain = docs.sparkSession, f"{path}/plain"
+    _encode(docs, tokenizer, end_id, id_col, text_col).write.parquet(plain)
+    encoded = spark.read.parquet(plain)
+    counts = id_counts(encoded).toPandas().sort_values("id")
     ids = counts["id"].to_numpy(dtype=np.int64)
     lengths = code_lengths(counts["n"].to_numpy(dtype=np.float64))
-    spark = docs.sparkSession
     spark.createDataFrame([(int(i), int(n)) for i, n in zip(ids, lengths)], "id long, bits int") \
         .coalesce(1).write.parquet(f"{path}/codebook")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book, words, before = Codebook(ids, lengths), encoder(tokenizer), 0
+        book, before = Codebook(ids, lengths), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
-            for rows in blocks(batch, text_col):
-                tokens, bounds = append_end(*words.encode(rows.column(text_col)), end_id)
+            for rows in blocks(batch, "tokens"):
+                tokens, bounds = _stored_ids(rows)
                 payload, checkpoints = book.encode(tokens)
                 yield pa.RecordBatch.from_pylist([{
-                    "part": part, "part_start": before, "doc_ids": rows.column(id_col).to_pylist(),
+                    "part": part, "part_start": before, "doc_ids": rows.column("id").to_pylist(),
                     "lengths": np.diff(bounds), "checkpoints": checkpoints, "payload": payload}], schema=schema)
                 before += len(tokens)
 
     schema = pa.schema([("part", pa.int32()), ("part_start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                         ("lengths", pa.list_(pa.int64())), ("checkpoints", pa.list_(pa.int64())),
                         ("payload", pa.binary())])
-    (docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col))
-     .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), id_col)
-     .sortWithinPartitions(id_col).mapInArrow(encode, BLOCKS).write.parquet(f"{path}/blocks"))
+    (encoded.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
+     .sortWithinPartitions("id").mapInArrow(encode, BLOCKS).write.parquet(f"{path}/blocks"))
+    remove_table(spark, plain)
 
 
 def _codebook(spark: SparkSession, path: str) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,6 @@ those are compared; the other parts look at the whole codebook.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.components import remove_table
-from turnout.session import checkpoint_dir
+from turnout.session import fresh_folder
 
 #: Scaled components stay below this, so squared distances fit 64 bits.
 LARGEST = 1 << 28
@@ -141,7 +140,7 @@ def compress_vectors(vectors: DataFrame, vector_col: str, id_col: str, keep: tup
                          F.array_repeat(F.lit(0).cast("smallint"), parts).alias("entry"), F.array_repeat(F.lit(0).cast("bigint"), parts).alias("distance"))
     first = np.array([r["values"] for r in start], dtype=np.int64).reshape(len(start), parts, length // parts).transpose(1, 0, 2)
     books = Codebooks(first, np.ones(first.shape[:2], dtype=bool))
-    folder, written = f"{checkpoint_dir(spark).rstrip('/')}/vector-codes-{uuid.uuid4().hex}", None
+    folder, written = fresh_folder(spark, "vector-codes"), None
     for i in range(rounds + 1 if start else 0):
         path = f"{folder}/{i}"
         _assign(state, books).write.parquet(path)
