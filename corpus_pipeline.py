@@ -6,13 +6,11 @@ the documents table.  ``base_dir`` holds the tables that stages look things up i
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.llm import decontaminate, packing, pii, quality_rules, simhash
 from turnout.llm.queries import tokenizer_file
-from turnout.session import checkpoint_dir
+from turnout.session import fresh_folder
 
 
 def quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -26,8 +24,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 
 def benchmark_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark text."""
-    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+    """Cut benchmark text out of documents; those with a twentieth of it or more go."""
+    return decontaminate.remove_benchmark_text(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -52,7 +50,7 @@ STAGES = [
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is written as Parquet below the checkpoint folder."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = fresh_folder(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, base_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
