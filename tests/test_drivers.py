@@ -96,7 +96,7 @@ def test_segments_equal_a_search_of_every_split(spark, seed):
     rows = made_up_cells(seed)
     cells = spark.createDataFrame(rows, CELLS).repartition(4)
     grown = segments.grow(cells, segments.FEATURES)
-    counts = segments._labelled(cells, grown).groupBy("segment").agg(F.sum(F.col("yes") + F.col("no")), F.sum("yes")).orderBy("segment").collect()
+    counts = segments.labelled(cells, grown).groupBy("segment").agg(F.sum(F.col("yes") + F.col("no")), F.sum("yes")).orderBy("segment").collect()
     assert [tuple(r)[1:] for r in counts] == plain_segments(rows)
 
 

@@ -91,8 +91,8 @@ def fit_logistic(rows: DataFrame, features: Features, yes: Column, no: Column, r
     return w, rest[k * k:]
 
 
-def booking_traits(clean: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Labelled registrations with a lead time, counted by their traits.
+def booking_traits(clean: DataFrame, calendar: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled registrations with a lead time, counted by their traits and the columns in ``keep``.
 
     Columns: lead_days, group_size (registrations of the same booking), attending, weekday of the booking day
     (Monday is 1), audience (empty if unknown), yes and no.
@@ -103,7 +103,7 @@ def booking_traits(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     rows = clean.filter("attended is not null and lead_days is not null").join(sizes, booking, "left").join(audience, "event_id")
     return (rows.groupBy("lead_days", F.coalesce("size", F.lit(1)).alias("group_size"),
                          F.when(F.col("attendee_status") == "Attending", 1).otherwise(0).alias("attending"),
-                         (F.weekday("created_date") + 1).alias("weekday"), "audience")
+                         (F.weekday("created_date") + 1).alias("weekday"), "audience", *keep)
             .agg(F.count_if(F.col("attended") == "Yes").alias("yes"), F.count_if(F.col("attended") == "No").alias("no")))
 
 

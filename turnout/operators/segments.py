@@ -36,7 +36,7 @@ class Segment:
         return [Segment(self.path + "0", {**self.bounds, name: (low, at)}), Segment(self.path + "1", {**self.bounds, name: (at + 1, high)})]
 
 
-def _labelled(cells: DataFrame, segments: list[Segment]) -> DataFrame:
+def labelled(cells: DataFrame, segments: list[Segment]) -> DataFrame:
     """Each row with the number of its segment; rows of none are dropped."""
     number = F.coalesce(*[F.when(s.holds(), i) for i, s in enumerate(segments)])
     return cells.withColumn("segment", number).filter("segment is not null")
@@ -52,7 +52,7 @@ def best_splits(cells: DataFrame, segments: list[Segment], features: tuple[str,
     Sums closer than that tie, and the earlier feature, then the lower value, wins.
     """
     each = F.explode(F.array(*[F.struct(F.lit(i).alias("f"), F.col(name).cast("long").alias("v")) for i, name in enumerate(features)]))
-    counts = (_labelled(cells, segments).select("segment", each.alias("c"), "yes", "no").groupBy("segment", "c.f", "c.v")
+    counts = (labelled(cells, segments).select("segment", each.alias("c"), "yes", "no").groupBy("segment", "c.f", "c.v")
               .agg(F.sum("yes").alias("yes"), F.sum(F.col("yes") + F.col("no")).alias("rows")))
     whole = Window.partitionBy("segment", "f")
     low = whole.orderBy("v")
@@ -81,7 +81,7 @@ def attendance_segments(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     """Segments by lead time, group size and weekday, with their bounds and the share that attended."""
     cells = materialize(booking_traits(clean, calendar).groupBy(*FEATURES).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")))
     segments = grow(cells, FEATURES)
-    counts = {r["segment"]: r for r in _labelled(cells, segments).groupBy("segment")
+    counts = {r["segment"]: r for r in labelled(cells, segments).groupBy("segment")
               .agg(F.sum("yes").alias("yes"), F.sum(F.col("yes") + F.col("no")).alias("rows")).collect()}
     rows = []
     for i, s in enumerate(segments):

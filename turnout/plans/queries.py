@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.operators import (activity, classify, cleaning, countdown, drivers, encoding, exports, forecast, imputation,
+from turnout.operators import (activity, attendance_models, classify, cleaning, countdown, drivers, encoding, exports, forecast, imputation,
                                outlook, planning, regression, segments, series, trees)
 from turnout.session import fresh_folder, materialize, stage_table
 from turnout.streaming import registrations as streams
@@ -197,6 +197,10 @@ def attendance_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return segments.attendance_segments(cleaned_once(spark, base_dir), T.event_calendar(spark, base_dir))
 
 
+def compare_attendance_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    return attendance_models.compare_attendance_models(cleaned_once(spark, base_dir), T.event_calendar(spark, base_dir))
+
+
 def booking_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     return drivers.booking_drivers(daily_training(spark, base_dir), T.event_calendar(spark, base_dir))
 
