@@ -406,3 +406,43 @@ def test_benchmark_runs_are_cut_out(spark):
     got = [tuple(r) for r in left.collect()]
     assert set(got) == want and len(got) == 9
     assert decontaminate.remove_benchmark_text(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def plain_costs(texts, tried):
+    """Bits of each byte of ``tried`` by a tree of contexts up to four bytes deep, built as plain dictionaries."""
+    import math
+    lower = lambda t: t.translate(LOWER).encode()
+    seen = {k: collections.Counter() for k in range(3, 6)}
+    for t in map(lower, texts):
+        seen[3].update((b"  " + t)[i:i + 3] for i in range(len(t)))
+        for k in (4, 5):
+            seen[k].update(t[i:i + k] for i in range(len(t) - k + 1))
+    tree = {3: dict(seen[3]), **{k: {g: n for g, n in seen[k].items() if n >= least} for k, least in language.LEAST.items()}}
+    for k in (2, 1):
+        tree[k] = collections.Counter()
+        for g, n in tree[3].items():
+            tree[k][g[3 - k:]] += n
+
+    def chance(gram):
+        if not gram:
+            return 1 / 256
+        after = {g: n for g, n in tree[len(gram)].items() if g[:-1] == gram[:-1]}
+        room = sum(after.values()) + len(after)
+        if gram in after:
+            return after[gram] / room
+        return (len(after) / room if after else 1) * chance(gram[1:])
+
+    return [sum(-math.log2(chance(t[max(0, i - 4):i + 1] if i > 2 else (b"  " + t)[i:i + 3])) for i in range(len(t))) for t in map(lower, tried)]
+
+
+def test_code_lengths_equal_plain_trees(spark):
+    rng = random.Random(8)
+    # Invented words in two made-up languages that share some syllables.
+    say = lambda parts: " ".join("".join(rng.choice(parts) for _ in range(rng.randrange(1, 4))) for _ in range(12))
+    texts = {"aa": [say(["the", "an", "at", "ou", "é"]) for _ in range(12)], "bb": [say(["der", "an", "ei", "ou"]) for _ in range(12)]}
+    model = language.train(spark.createDataFrame([(t, k) for k, v in texts.items() for t in v], "text string, lang string"))
+    assert [x.size for x in model.longer] == [4, 5] and all(len(x.grams) for x in model.longer)
+    tried = [texts["aa"][0], "the an", "zzz the", "d", "deran ouder Anthe", "ab", "abc"]
+    got = model.code_lengths(pa.array(tried), model.slots())
+    for i, lang in enumerate(("aa", "bb")):
+        assert np.allclose(got[:, i], plain_costs(texts[lang], tried), atol=1e-3)

@@ -1,15 +1,15 @@
 """Language of a text by prediction by partial matching over its bytes.
 
-Each language has a tree of the byte contexts seen in its training texts, two bytes deep.  A byte
-unseen after the longest context costs an escape and is coded in the next shorter one, down to the
-uniform code.  Counts are frozen after training, so the cost of a text is a sum over its bytes, and
+Each language has a tree of the byte contexts seen in its training texts, up to four bytes deep; long
+contexts stay in it only where they are frequent.  A byte unseen after the longest context costs an escape and is
+coded in the next shorter one, down to the uniform code.  Counts are frozen after training, so the cost of a text is a sum over its bytes, and
 the language with the shortest code wins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from turnout.llm.text import LOWER, blocks, text_bytes
 #: Training texts of each language, about.
 TEXTS_PER_LANGUAGE = 4000
 UNKNOWN = "und"
+#: Least occurrences of a byte sequence of a length for its place in the trees; shorter ones all have one.
+LEAST = {4: 4, 5: 8}
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -39,8 +41,20 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return two << 16 | one << 8 | now, bounds
 
 
+def _longer(grams: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """Each byte with the ``size`` - 1 before it as one number; -1 where the text has fewer."""
+    now = (grams & 255).astype(np.int64)
+    out = np.full(len(now), -1, dtype=np.int64)
+    if len(now) >= size:
+        out[size - 1:] = sum(now[i:len(now) - size + 1 + i] << 8 * (size - 1 - i) for i in range(size))
+    for i in range(size - 1):
+        early = bounds[:-1] + i
+        out[early[early < bounds[1:]]] = -1
+    return out
+
+
 def byte_counts(labelled: DataFrame) -> DataFrame:
-    """(lang, gram, n): how often each three bytes follow each other in the texts of a language."""
+    """(lang, size, gram, n): how often each three to five bytes follow each other in the texts of a language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,13 +62,29 @@ def byte_counts(labelled: DataFrame) -> DataFrame:
                 grams, bounds = _trigrams(rows.column("text"))
                 names = np.array(rows.column("lang").to_pylist(), dtype=object)
                 of = np.repeat(names, np.diff(bounds))
-                for name in sorted(set(names)):
-                    gram, n = np.unique(grams[of == name], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(gram), pa.string()), pa.array(gram.astype(np.int64)),
-                                                      pa.array(n.astype(np.int64))], names=["lang", "gram", "n"])
+                for size, found in ((3, grams), *((k, _longer(grams, bounds, k)) for k in LEAST)):
+                    for name in sorted(set(names)):
+                        gram, n = np.unique(found[(of == name) & (found >= 0)], return_counts=True)
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array([name] * len(gram), pa.string()), pa.array(np.full(len(gram), size, dtype=np.int32)),
+                            pa.array(gram.astype(np.int64)), pa.array(n.astype(np.int64))], names=["lang", "size", "gram", "n"])
 
-    return (labelled.select("lang", "text").mapInArrow(run, "lang string, gram long, n long")
-            .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    least = F.coalesce(*[F.when(F.col("size") == k, n) for k, n in LEAST.items()], F.lit(1))
+    return (labelled.select("lang", "text").mapInArrow(run, "lang string, size int, gram long, n long")
+            .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
+
+
+@dataclass
+class LongContexts:
+    """Costs in bits of the frequent byte sequences of one length, and of escapes from their contexts.
+
+    ``escape`` goes by the place of the context among the sequences one byte shorter, and ends with a 0 for none.
+    """
+
+    size: int
+    grams: np.ndarray
+    cost: np.ndarray
+    escape: np.ndarray
 
 
 @dataclass
@@ -66,6 +96,7 @@ class ContextModel:
     cost: np.ndarray
     escape: np.ndarray
     shorter: np.ndarray
+    longer: list[LongContexts] = field(default_factory=list)
 
     @classmethod
     def fit(cls, languages: list[str], counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextModel:
@@ -90,6 +121,56 @@ class ContextModel:
         pack = lambda x: np.stack(x, axis=1).astype(np.float32)
         return cls(languages, grams, pack(cost), pack(escape), pack(shorter))
 
+    def deepen(self, size: int, counts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Add the sequences of ``size`` bytes; counts go by language, sequences of one byte less are in the model."""
+        grams = np.unique(np.concatenate([g for g, _ in counts]))
+        n = np.zeros((len(grams), len(counts)))
+        for i, (gram, seen) in enumerate(counts):
+            n[np.searchsorted(grams, gram), i] = seen
+        below = self.longer[-1].grams if self.longer else self.grams
+        context = np.searchsorted(below, grams >> 8)
+        total, kinds = np.zeros((len(below) + 1, len(counts))), np.zeros((len(below) + 1, len(counts)))
+        np.add.at(total, context, n)
+        np.add.at(kinds, context, n > 0)
+        room = np.maximum(total + kinds, 1)
+        escape = np.where(total > 0, -np.log2(np.maximum(kinds, 1) / room), 0.0)
+        # A sequence that only other languages know costs an escape and the byte in the shorter context.
+        tail = [(grams >> 8 * (size - 1 - i)) & 255 for i in range(1, size)]
+        lower = self._bits(np.stack(tail, axis=1).astype(np.uint8))
+        cost = np.where(n > 0, -np.log2(np.maximum(n, 1) / room[context]), escape[context] + lower)
+        self.longer.append(LongContexts(size, grams, cost.astype(np.float32), escape.astype(np.float32)))
+
+    def _bits(self, sequences: np.ndarray) -> np.ndarray:
+        """Cost of the last byte of each row after the bytes before it."""
+        width = sequences.shape[1]
+        flat, bounds = sequences.ravel(), np.arange(len(sequences) + 1) * width
+        now = flat.astype(np.int32).reshape(-1, width)
+        grams = np.full(now.shape, 32 << 16 | 32 << 8, dtype=np.int32) | now
+        grams[:, 1] = 32 << 16 | now[:, 0] << 8 | now[:, 1]
+        grams[:, 2:] = now[:, :-2] << 16 | now[:, 1:-1] << 8 | now[:, 2:]
+        return self.byte_costs(grams.ravel(), bounds, self.slots())[width - 1::width]
+
+    def byte_costs(self, grams: np.ndarray, bounds: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Bits each language needs for each byte, given as :func:`_trigrams` does."""
+        slot = slots[grams]
+        bits = self.cost[slot]
+        new = np.flatnonzero(slot < 0)
+        bits[new] = self.escape[grams[new] >> 8] + self.shorter[grams[new] & 0xFFFF]
+        for level in self.longer:
+            sequence = _longer(grams, bounds, level.size)
+            # Only a sequence whose context is in the tree can be in it.
+            before = np.full(len(slot), -1, dtype=np.int64)
+            before[1:] = slot[:-1]
+            deep = np.flatnonzero((sequence >= 0) & (before >= 0))
+            at = np.searchsorted(level.grams, sequence[deep])
+            at[at == len(level.grams)] = 0
+            known = level.grams[at] == sequence[deep] if len(level.grams) else np.zeros(len(deep), dtype=bool)
+            bits[deep[~known]] += level.escape[before[deep[~known]]]
+            bits[deep[known]] = level.cost[at[known]]
+            slot = np.full(len(slot), -1, dtype=np.int64)
+            slot[deep[known]] = at[known]
+        return bits
+
     def slots(self) -> np.ndarray:
         table = np.full(1 << 24, -1, dtype=np.int32)
         table[self.grams] = np.arange(len(self.grams))
@@ -98,10 +179,7 @@ class ContextModel:
     def code_lengths(self, texts: pa.Array, slots: np.ndarray) -> np.ndarray:
         """Bits each language needs for each text."""
         grams, bounds = _trigrams(texts)
-        slot = slots[grams]
-        bits = self.cost[slot]
-        new = np.flatnonzero(slot < 0)
-        bits[new] = self.escape[grams[new] >> 8] + self.shorter[grams[new] & 0xFFFF]
+        bits = self.byte_costs(grams, bounds, slots)
         out, some = np.zeros((len(texts), len(self.languages))), np.flatnonzero(np.diff(bounds))
         if len(some):
             out[some] = np.add.reduceat(bits, bounds[:-1][some], axis=0, dtype=np.float64)
@@ -118,7 +196,7 @@ def _predict(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> ContextModel:
     """Fit on about ``per_language`` whole texts of each language (text, lang), chosen by the text's hash.
 
-    The driver receives the counts of the byte triples those texts hold.
+    The driver receives the counts of the byte sequences those texts hold.
     """
     labelled = labelled.filter("lang is not null and text is not null")
     share = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
@@ -129,8 +207,13 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> Contex
     for lang, part in shares.items():
         pick = pick | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part * 1_000_000))
     counts = byte_counts(labelled.filter(pick)).toPandas()
-    groups = [(str(k), g["gram"].to_numpy(), g["n"].to_numpy()) for k, g in counts.groupby("lang", sort=True)]
-    return ContextModel.fit([k for k, _, _ in groups], [(g, n) for _, g, n in groups])
+    counts = counts.sort_values(["lang", "gram"])
+    languages = sorted(counts["lang"].unique())
+    of_size = lambda size: [(g["gram"].to_numpy(), g["n"].to_numpy()) for lang in languages for g in [counts[(counts["lang"] == lang) & (counts["size"] == size)]]]
+    model = ContextModel.fit([str(k) for k in languages], of_size(3))
+    for size in LEAST if languages else ():
+        model.deepen(size, of_size(size))
+    return model
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:
