@@ -29,28 +29,33 @@ BLOCKS = ("part int, part_start long, doc_ids array<long>, lengths array<long>,
 
 
 def _encode(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """(id, tokens): each document's ids and ``end_id``, as little-endian 32-bit numbers."""
+    """(id, low, high): each document's ids and ``end_id``, as little-endian numbers of their lower and upper 16 bits.
+
+    Few vocabularies need the upper half, which is all zeros then and takes no room on disk.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer)
         for batch in batches:
             for rows in blocks(batch, "text"):
                 tokens, bounds = append_end(*words.encode(rows.column("text")), end_id)
-                data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), rows.num_rows, [
-                    None, pa.py_buffer((4 * bounds).astype(np.int64)), pa.py_buffer(tokens.astype("<u4"))])
-                yield pa.RecordBatch.from_arrays([rows.column("id"), data.cast(pa.binary())], names=["id", "tokens"])
+                offsets = pa.py_buffer((2 * bounds).astype(np.int64))
+                half = lambda x: pa.LargeBinaryArray.from_buffers(pa.large_binary(), rows.num_rows, [None, offsets, pa.py_buffer(x.astype("<u2"))]).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column("id"), half(tokens & 0xFFFF), half(tokens >> 16)], names=["id", "low", "high"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, "id long, tokens binary")
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, "id long, low binary, high binary")
 
 
 def _stored_ids(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The ids of a block of encoded documents end to end, and the bounds between documents."""
-    tokens = rows.column("tokens").cast(pa.large_binary())
-    _, offsets, data = tokens.buffers()
-    bounds = np.frombuffer(offsets, dtype=np.int64)[tokens.offset:tokens.offset + len(tokens) + 1]
-    # Every document has an end id, so only a block without documents has no data.
-    ids = np.frombuffer(data.slice(bounds[0], bounds[-1] - bounds[0]), dtype="<u4") if len(tokens) else np.zeros(0, dtype="<u4")
-    return ids, (bounds - bounds[0]) // 4
+    halves = []
+    for name in ("low", "high"):
+        part = rows.column(name).cast(pa.large_binary())
+        _, offsets, data = part.buffers()
+        bounds = np.frombuffer(offsets, dtype=np.int64)[part.offset:part.offset + len(part) + 1]
+        # Every document has an end id, so only a block without documents has no data.
+        halves.append(np.frombuffer(data.slice(bounds[0], bounds[-1] - bounds[0]), dtype="<u2").astype(np.uint32) if len(part) else np.zeros(0, dtype=np.uint32))
+    return halves[0] | halves[1] << np.uint32(16), (bounds - bounds[0]) // 2
 
 
 def id_counts(encoded: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ def id_counts(encoded: DataFrame) -> DataFrame:
         ids = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
 
-    return encoded.select("tokens").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("low", "high").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
@@ -90,7 +95,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         book, before = Codebook(ids, lengths), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
-            for rows in blocks(batch, "tokens"):
+            for rows in blocks(batch, "low"):
                 tokens, bounds = _stored_ids(rows)
                 payload, checkpoints = book.encode(tokens)
                 yield pa.RecordBatch.from_pylist([{
