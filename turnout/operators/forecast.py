@@ -7,16 +7,17 @@ expressions; Python only solves one small linear system per candidate order.
 A series has one row per booking day, so windows and arrays are bounded by
 the length of a campaign.
 
-* ``holt_winters``: additive trend and weekly season; the smoothing weights
-  with the least squared one-step error out of a fixed grid.
-* ``arima``: differencing from a unit-root test, then every order up to five
-  lags of the series and of the shocks, by the Bayesian information criterion.
+* ``holt_winters``: additive trend and weekly season; the best smoothing weights
+  of a grid, moved on until no small change lowers the squared one-step error.
+* ``arima``: differencing from a unit-root test, then a stepwise search over up to
+  five lags of the series and of the shocks, by the Bayesian information criterion.
 * ``sarimax``: the same on what the advert flag leaves, with up to two weekly
-  lags of each kind beside the daily ones.
+  lags of each kind beside the daily ones, and a weekly difference by its own test.
 
-Shocks are the residuals of a long autoregression, so each candidate is a
-linear regression and all are compared on the same rows.  Days before the
-series count as average, which keeps short series in.
+The search takes the residuals of a long autoregression for the shocks, so each
+candidate is a linear regression and all are compared on the same rows.  The
+chosen model's weights are then improved towards the greatest likelihood given
+the days before the series, which count as average; that keeps short series in.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from turnout.session import materialize, spread_groups
+from turnout.session import materialize, spread_groups, stage_table
 
 MODELS = ("holt_winters", "arima", "sarimax")
 WEEK = 7
@@ -42,13 +43,21 @@ LONG_LAGS = 8
 REACH = MOST_WEEKS * WEEK + WEEK + 2
 #: 5% point of the unit-root statistic with a constant.
 UNIT_ROOT = -2.86
-#: A weekly difference is taken if day changes correlate more than this with those of the week before.
+#: 5% point of the weekly unit-root statistic.
+WEEKLY_ROOT = -1.85
+#: A season counts as fixed, and is differenced away too, if day changes correlate more than this with those of the week before.
 WEEKLY = 0.64
+#: Rounds in which the weights of all chosen models are improved, and the shares of each step that are tried.
+ROUNDS = 3
+STEPS = (1.0, 0.5, 0.2, 0.05)
 Z95 = 1.959963984540054
 
 LEVEL_WEIGHTS = tuple(x / 20 for x in range(1, 20, 2))
 TREND_WEIGHTS = (0.0, 0.05, 0.1, 0.2, 0.4)
 SEASON_WEIGHTS = (0.0, 0.05, 0.1, 0.2, 0.4, 0.6)
+#: Smoothing weights move by the first of these at most; below the second they stay.
+FIRST_MOVE, LAST_MOVE = 0.05, 0.0005
+MOST_MOVES = 100
 
 
 def _pool():
@@ -92,6 +101,35 @@ def _smooth(y: Column, a: Column, b: Column, g: Column) -> Column:
     return F.aggregate(y, state(level, trend, season, F.lit(0.0)), step)
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _refine(y: Column, a: Column, b: Column, g: Column) -> Column:
+    """Weights a, b and g from which no small change of one lowers the squared error.
+
+    The season's weight moves as a share of 1 - a, so every weight has fixed bounds.
+    """
+    names = ("a", "b", "share")
+
+    def point(a, b, share):
+        return F.struct(_smooth(y, a, b, share * (1 - a))["sse"].alias("sse"), a.alias("a"), b.alias("b"), share.alias("share"))
+
+    def round_(s, _):
+        moved = [[F.greatest(F.lit(0.0), F.least(F.lit(1.0), s["at"][n] + sign * s["move"])) if n == name else s["at"][n] for n in names]
+                 for name in names for sign in (-1, 1)]
+        found = F.array_min(F.transform(F.array(*[F.struct(*[v.alias(n) for v, n in zip(m, names)]) for m in moved]),
+                                        lambda w: point(w["a"], w["b"], w["share"])))
+        after = _let(found, lambda x: F.when(x["sse"] < s["at"]["sse"], F.struct(x.alias("at"), F.least(2 * s["move"], F.lit(FIRST_MOVE)).alias("move")))
+                     .otherwise(F.struct(s["at"].alias("at"), (s["move"] / 2).alias("move"))))
+        return F.when(s["move"] < LAST_MOVE, s).otherwise(after)
+
+    start = F.struct(point(a, b, F.least(g / (1 - a), F.lit(1.0))).alias("at"), F.lit(FIRST_MOVE).alias("move"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(MOST_MOVES)), start, round_,
+                       lambda s: F.struct(s["at"]["a"].alias("a"), s["at"]["b"].alias("b"), (s["at"]["share"] * (1 - s["at"]["a"])).alias("g")))
+
+
 def holt_winters(rows: DataFrame) -> DataFrame:
     """Per pool and step after training: forecast and its variance, the weights chosen and their mean squared error."""
     series = rows.groupBy("pool_id").agg(
@@ -100,8 +138,10 @@ def holt_winters(rows: DataFrame) -> DataFrame:
     grid = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip("abg", w)])
                      for w in product(LEVEL_WEIGHTS, TREND_WEIGHTS, SEASON_WEIGHTS) if w[0] + w[2] <= 1])
     tried = spread_groups(series.filter((F.size("ys") > 0) & (F.col("h") > 0)).select("*", F.explode(grid).alias("w")), "pool_id", "w")
-    ends = tried.select("pool_id", "h", "w", F.size("ys").alias("n"), _smooth(F.col("ys"), F.col("w.a"), F.col("w.b"), F.col("w.g")).alias("end"))
-    best = ends.groupBy("pool_id", "h", "n").agg(F.min_by(F.struct("w", "end"), F.struct("end.sse", "w")).alias("m")).select("pool_id", "h", "n", "m.*")
+    smooth = lambda: _smooth(F.col("ys"), F.col("w.a"), F.col("w.b"), F.col("w.g"))
+    chosen = tried.select("pool_id", "w", smooth()["sse"].alias("sse")).groupBy("pool_id").agg(F.min_by("w", F.struct("sse", "w")).alias("w"))
+    best = (spread_groups(series.join(chosen, "pool_id"), "pool_id").withColumn("w", _refine(F.col("ys"), F.col("w.a"), F.col("w.b"), F.col("w.g")))
+            .select("pool_id", "h", "w", F.size("ys").alias("n"), smooth().alias("end")))
     a, b, g, mse = F.col("w.a"), F.col("w.b"), F.col("w.g"), F.col("end.sse") / F.col("n")
     carried = lambda j: a * (1 + j * b) + F.when(j % WEEK == 0, g).otherwise(0.0)
     later = F.when(F.col("step") > 1, F.sequence(F.lit(1), F.col("step") - 1)).otherwise(F.array().cast("array<int>"))
@@ -109,7 +149,7 @@ def holt_winters(rows: DataFrame) -> DataFrame:
             .select("pool_id", "step",
                     (F.col("end.level") + F.col("step") * F.col("end.trend") + F.get("end.season", (F.col("step") - 1) % WEEK)).alias("forecast"),
                     (mse * (1 + _total(F.transform(later, lambda j: carried(j) * carried(j))))).alias("variance"),
-                    F.format_string("level=%.2f trend=%.2f season=%.2f", a, b, g).alias("spec"), mse.alias("criterion")))
+                    F.format_string("level=%.3f trend=%.3f season=%.3f", a, b, g).alias("spec"), mse.alias("criterion")))
 
 
 def _products(*cols: Column) -> Column:
@@ -150,43 +190,140 @@ def _coefficients(products: pd.Series) -> pd.Series:
     return products.map(lambda p: _regress(_matrix(p), list(range(1, len(_matrix(p)))))[0])
 
 
-def best_order(m: np.ndarray, n: int, d: int, weekly: int, seasonal: bool) -> tuple:
-    """The order with the least criterion among those that don't explode, with its weights by lag.
+def _settles(weights: np.ndarray) -> bool:
+    """Whether a recursion on its own earlier values, with these weights by lag from 1, dies out."""
+    return not np.any(weights) or np.abs(np.roots(np.r_[1.0, -weights])).max() < 0.999
+
 
-    Columns of ``m``: the value, its daily lags, the shocks' daily lags, then both kinds' weekly lags.
+def _by_lag(lags: list[int], coef: np.ndarray) -> np.ndarray:
+    out = np.zeros(MOST_WEEKS * WEEK)
+    out[np.asarray(lags, int) - 1] = coef
+    return out
+
+
+def _usable(own: list[int], shock: list[int], coef: np.ndarray) -> bool:
+    return _settles(_by_lag(own, coef[:len(own)])) and _settles(-_by_lag(shock, coef[len(own):]))
+
+
+def score_order(m: np.ndarray, n: int, order: tuple) -> tuple:
+    """Criterion of an order, the number of its terms, the order, its lags of both kinds and their weights.
+
+    The criterion is infinite for a model that explodes or has too few rows.  Columns of ``m``: the value, its daily
+    lags, the shocks' daily lags, then both kinds' weekly lags.
     """
-    found, weeks = [], range(MOST_WEEKS + 1 if seasonal else 1)
-    for p, q, ws, wq in product(range(MOST_LAGS + 1), range(MOST_LAGS + 1), weeks, weeks):
-        at = [*range(1, p + 1), *(WEEK * k for k in range(1, ws + 1))], [*range(1, q + 1), *(WEEK * k for k in range(1, wq + 1))]
-        first = 2 * MOST_LAGS + 1
-        on = [*range(1, p + 1), *range(first, first + ws), *range(MOST_LAGS + 1, MOST_LAGS + 1 + q),
-              *range(first + MOST_WEEKS, first + MOST_WEEKS + wq)]
-        if len(on) + 1 < n or not on:
-            coef, sse = _regress(m, on)
-            found.append((n * np.log(max(sse / n, 1e-12)) + np.log(n) * (len(on) + 1), len(on), (p, q, ws, wq), at, coef, sse / n))
-    for criterion, _, (p, q, ws, wq), (own, shock), coef, variance in sorted(found, key=lambda x: x[:3]):
-        own_weights, shock_weights = np.zeros(REACH + 1), np.zeros(REACH + 1)
-        own_weights[own], shock_weights[shock] = coef[:len(own)], coef[len(own):]
-        lags = np.r_[1.0, -own_weights[1:MOST_WEEKS * WEEK + 1]]
-        if not own or np.abs(np.roots(lags)).max() < 0.999:
-            break
-    # Differences become weights of earlier days, so forecasts run on the undifferenced series.
-    for gap in [1] * d + [WEEK] * weekly:
-        lags = np.convolve(lags, np.r_[1.0, np.zeros(gap - 1), -1.0])
-    own_weights = np.zeros(REACH)
-    own_weights[:len(lags) - 1] = -lags[1:]
-    spec = f"({p},{d},{q})" + (f"({ws},{weekly},{wq}){WEEK}" if seasonal else "")
-    return spec, own_weights.tolist(), shock_weights[1:].tolist(), variance, float(criterion)
+    p, q, ws, wq = order
+    own, shock = ([*range(1, a + 1), *(WEEK * k for k in range(1, b + 1))] for a, b in ((p, ws), (q, wq)))
+    first = 2 * MOST_LAGS + 1
+    on = [*range(1, p + 1), *range(first, first + ws), *range(MOST_LAGS + 1, MOST_LAGS + 1 + q),
+          *range(first + MOST_WEEKS, first + MOST_WEEKS + wq)]
+    if on and len(on) + 1 >= n:
+        return np.inf, len(on), order, own, shock, np.zeros(len(on))
+    coef, sse = _regress(m, on)
+    criterion = n * np.log(max(sse / n, 1e-12)) + np.log(n) * (len(on) + 1)
+    return criterion if _usable(own, shock, coef) else np.inf, len(on), order, own, shock, coef
+
+
+def best_order(m: np.ndarray, n: int, seasonal: bool) -> tuple[tuple, int]:
+    """The order that no neighbour betters, as :func:`score_order` gives it, and how many orders were scored.
+
+    A neighbour has one more or one less lag of one kind, or of both daily or both weekly kinds.
+    """
+    most = (MOST_LAGS, MOST_LAGS, *[MOST_WEEKS if seasonal else 0] * 2)
+    steps = [(1, 0, 0, 0), (0, 1, 0, 0), (1, 1, 0, 0), (1, -1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1), (0, 0, 1, 1), (0, 0, 1, -1)]
+    scored: dict[tuple, tuple] = {}
+    frontier = {tuple(map(min, o, most)) for o in ((0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1), (1, 1, 0, 0), (2, 2, 1, 1))}
+    while frontier:
+        scored |= {o: score_order(m, n, o) for o in frontier}
+        best = min(scored.values(), key=lambda x: x[:3])
+        near = {tuple(a + sign * b for a, b in zip(best[2], step)) for step in steps for sign in (-1, 1)}
+        frontier = {o for o in near if all(0 <= a <= b for a, b in zip(o, most))} - scored.keys()
+    return best, len(scored)
 
 
 def _search(seasonal: bool):
-    @F.pandas_udf("spec string, own array<double>, shock array<double>, variance double, criterion double")
+    @F.pandas_udf("spec string, own array<int>, shock array<int>, coef array<double>")
     def search(products: pd.Series, n: pd.Series, d: pd.Series, weekly: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([best_order(_matrix(p), int(k), int(a), int(b), seasonal) for p, k, a, b in zip(products, n, d, weekly)],
-                            columns=["spec", "own", "shock", "variance", "criterion"])
+        out = []
+        for m, rows, a, b in zip(products, n, d, weekly):
+            (_, _, (p, q, ws, wq), own, shock, coef), _ = best_order(_matrix(m), int(rows), seasonal)
+            out.append((f"({p},{a},{q})" + (f"({ws},{b},{wq}){WEEK}" if seasonal else ""), own, shock, coef.tolist()))
+        return pd.DataFrame(out, columns=["spec", "own", "shock", "coef"])
     return search
 
 
+@F.pandas_udf(StructType([StructField(c, ArrayType(DoubleType())) for c in ("own", "shock")]))
+def _on_levels(own: pd.Series, shock: pd.Series, coef: pd.Series, d: pd.Series, weekly: pd.Series) -> pd.DataFrame:
+    """A model's weights by lag, for the series before differencing: differences become weights of earlier days."""
+    out = []
+    for o, s, c, days, weeks in zip(own, shock, coef, d, weekly):
+        lags = np.r_[1.0, -_by_lag(o, c[:len(o)])]
+        for gap in [1] * int(days) + [WEEK] * int(weeks):
+            lags = np.convolve(lags, np.r_[1.0, np.zeros(gap - 1), -1.0])
+        pad = lambda x: np.r_[x, np.zeros(REACH)][:REACH].tolist()
+        out.append((pad(-lags[1:]), pad(_by_lag(s, c[len(o):]))))
+    return pd.DataFrame(out, columns=["own", "shock"])
+
+
+def _shift(values: Column, k: Column) -> Column:
+    return F.slice(F.concat(F.array_repeat(F.lit(0.0), k), values), F.lit(1), F.size(values))
+
+
+def _unwind(values: Column, shock: Column) -> Column:
+    """Take from each value the weighted earlier results; ``shock`` holds lags ``k`` and weights ``c``."""
+    def step(out, x):
+        carried = F.aggregate(shock, F.lit(0.0), lambda s, t: s + t["c"] * F.coalesce(F.get(out, t["k"] - 1), F.lit(0.0)))
+        return F.concat(F.array(x - carried), out)
+    return F.reverse(F.aggregate(values, F.array().cast("array<double>"), step))
+
+
+def _terms(coef: Column) -> tuple[Column, Column]:
+    pair = lambda k, c: F.struct(k.alias("k"), c.alias("c"))
+    return (F.zip_with("own", F.slice(coef, F.lit(1), F.size("own")), pair),
+            F.zip_with("shock", F.slice(coef, F.size("own") + 1, F.size("shock")), pair))
+
+
+def _innovations(w: Column, coef: Column) -> Column:
+    """What each day brings beyond the model's one-step forecast."""
+    own, shock = _terms(coef)
+    return _unwind(F.aggregate(own, w, lambda left, t: F.zip_with(left, _shift(w, t["k"]), lambda a, b: a - t["c"] * b)), shock)
+
+
+@F.pandas_udf(ArrayType(ArrayType(DoubleType())))
+def _moves(products: pd.Series, own: pd.Series, shock: pd.Series, coef: pd.Series) -> pd.Series:
+    """Weights a part of the way along the least squares step, without those that explode."""
+    out = []
+    for p, o, s, c in zip(products, own, shock, coef):
+        m = _matrix(p)
+        step = _regress(m, list(range(1, len(m))))[0] if np.isfinite(m).all() else np.zeros(len(m) - 1)
+        out.append([(c + share * step).tolist() for share in STEPS if _usable(o, s, c + share * step)])
+    return pd.Series(out)
+
+
+def improve(models: DataFrame) -> DataFrame:
+    """Raise each model's likelihood given the days before its series, and add its squared error ``sse``.
+
+    ``models`` has the differenced series ``w``, the lags ``own`` and ``shock`` and their weights ``coef``.  Every round
+    regresses the innovations on their slopes and keeps the best step, or none, so the error never rises.
+    """
+    squares = lambda e: _total(F.transform(e, lambda x: x * x))
+    w, coef = F.col("w"), F.col("coef")
+    keep = models.columns
+    models = stage_table(models, "orders")
+    for _ in range(ROUNDS):
+        own, shock = _terms(coef)
+        slopes = F.concat(F.array("e"), F.transform(own, lambda t: _shift(F.col("v"), t["k"])), F.transform(shock, lambda t: _shift(F.col("u"), t["k"])))
+        dot = lambda a, b: _total(F.zip_with(a, b, lambda x, y: x * y))
+        pairs = F.flatten(F.transform("z", lambda a, i: F.transform(F.slice("z", i + 1, F.size("z")), lambda b: dot(a, b))))
+        tried = F.transform(F.concat(F.array(coef), F.col("moves")), lambda c: F.struct(squares(_innovations(w, c)).alias("sse"), c.alias("coef")))
+        sloped = (models.withColumn("e", _innovations(w, coef)).withColumn("v", _unwind(w, shock)).withColumn("u", _unwind(F.col("e"), shock))
+                  .withColumn("z", slopes).withColumn("p", pairs))
+        # The shuffles keep the optimizer from merging the array expressions with the Python step between them.
+        stepped = spread_groups(sloped.select(*keep, "p"), "pool_id").withColumn("moves", _moves("p", "own", "shock", "coef"))
+        stepped = spread_groups(stepped, "pool_id", "moves").withColumn("coef", F.array_min(tried)["coef"])
+        models = stage_table(stepped.select(keep), "orders")
+    return models.withColumn("e", _innovations(w, coef)).withColumn("sse", squares(F.col("e")))
+
+
 def _before(c: str, k: int) -> Column:
     """The value ``k`` rows earlier; average (0) before the series."""
     return F.coalesce(F.lag(c, k).over(_in_time()), F.lit(0.0))
@@ -196,6 +333,17 @@ def _change(c: str, k: int = 1) -> Column:
     return F.col(c) - F.lag(c, k).over(_in_time())
 
 
+def _weekly_root(rows: DataFrame) -> DataFrame:
+    """Per pool the t value of the day change a week ago in a regression of the weekly difference's change.
+
+    Near 0 the season wanders and needs a weekly difference; far below it returns to its old shape.
+    """
+    both = rows.withColumn("week", _change("x", WEEK)).withColumn("c", _change("week")).withColumn("week_before", F.lag("week", 1).over(_in_time()))
+    both = both.select("pool_id", "c", "dx_week", "week_before", *[F.lag("c", k).over(_in_time()).alias(f"c{k}") for k in (1, 2)]).dropna()
+    return (both.groupBy("pool_id").agg(_products(*map(F.col, ("c", "dx_week", "week_before", "c1", "c2"))).alias("p"), F.count(F.lit(1)).alias("n"))
+            .select("pool_id", _unit_root("p", "n").alias("weekly_t")))
+
+
 def _differenced(train: DataFrame, seasonal: bool) -> DataFrame:
     """Training rows with ``x`` (centred, without the advert effect) and ``w``, its differences.
 
@@ -208,8 +356,13 @@ def _differenced(train: DataFrame, seasonal: bool) -> DataFrame:
             .withColumn("x", F.col("x") - F.col("centre")).withColumn("dx", _change("x")))
     both = lambda a, b: F.sum(F.when(F.col("dx_week").isNotNull(), F.col(a) * F.col(b))).over(_pool())
     alike = F.try_divide(both("dx", "dx_week"), F.sqrt(both("dx", "dx") * both("dx_week", "dx_week")))
-    strong = F.coalesce(alike > WEEKLY, F.lit(False))
-    rows = (rows.withColumn("dx_week", F.lag("dx", WEEK).over(_in_time())).withColumn("weekly", strong.cast("int") if seasonal else F.lit(0))
+    rows = rows.withColumn("dx_week", F.lag("dx", WEEK).over(_in_time()))
+    if seasonal:
+        differs = F.coalesce((F.col("alike") > WEEKLY) | (F.col("weekly_t") > WEEKLY_ROOT), F.lit(False))
+        rows = rows.withColumn("alike", alike).join(_weekly_root(rows), "pool_id", "left").withColumn("weekly", differs.cast("int"))
+    else:
+        rows = rows.withColumn("weekly", F.lit(0))
+    rows = (rows
             .withColumn("w0", F.when(F.col("weekly") == 1, _change("x", WEEK)).otherwise(F.col("x")))
             .withColumn("w1", _change("w0")).withColumn("w2", _change("w1")).withColumn("w3", _change("w2")))
     for k in (0, 1):
@@ -257,14 +410,18 @@ def arima(rows: DataFrame, seasonal: bool) -> DataFrame:
     named = [(f"{c}_{k}", _before(c, k)) for c, ks in terms for k in ks]
     models = (days.select("pool_id", "d", "weekly", "counts", "w", *[c.alias(n) for n, c in named]).filter("counts")
               .groupBy("pool_id", "d", "weekly").agg(_products(F.col("w"), *[F.col(n) for n, _ in named]).alias("p"), F.count(F.lit(1)).alias("n"))
-              .select("pool_id", _search(seasonal)("p", "n", "d", "weekly").alias("m")).select("pool_id", "m.*"))
-    tail = (days.withColumn("back", F.row_number().over(_pool().orderBy(F.desc("pos")))).filter(F.col("back") <= REACH)
-            .groupBy("pool_id", "effect", "centre").agg(F.array_sort(F.collect_list(F.struct("back", "x", "e"))).alias("t")))
+              .select("pool_id", "d", "weekly", _search(seasonal)("p", "n", "d", "weekly").alias("m")).select("pool_id", "d", "weekly", "m.*"))
+    series = (days.groupBy("pool_id", "effect", "centre").agg(F.array_sort(F.collect_list(F.struct("pos", "x", "w", "counts"))).alias("days"))
+              .select("pool_id", "effect", "centre", F.col("days.x").alias("x"), F.transform(F.filter("days", lambda r: r["counts"]), lambda r: r["w"]).alias("w")))
+    n, k = F.size("w"), F.size("coef")
+    models = (improve(spread_groups(series.join(models, "pool_id"), "pool_id"))
+              .withColumn("variance", F.col("sse") / n).withColumn("criterion", n * F.log(F.greatest("variance", F.lit(1e-12))) + F.log(n) * (k + 1))
+              .withColumn("by_lag", _on_levels("own", "shock", "coef", "d", "weekly")))
     none = F.array_repeat(F.lit(0.0), REACH)
-    last = lambda c: F.slice(F.concat(F.transform("t", lambda r: r[c]), none), 1, REACH)
+    last = lambda c: F.slice(F.concat(F.reverse(c), none), 1, REACH)
     one = F.concat(F.array(F.lit(1.0)), F.slice(none, 1, REACH - 1))
-    run = lambda v, e: _run(F.col("own"), F.col("shock"), v, e, F.col("h"))
-    ahead = (tail.join(models, "pool_id").join(horizon, "pool_id")
+    run = lambda v, e: _run(F.col("by_lag.own"), F.col("by_lag.shock"), v, e, F.col("h"))
+    ahead = (models.join(horizon, "pool_id")
              .select("pool_id", "effect", "centre", "spec", "criterion", "variance", run(last("x"), last("e")).alias("mean"), run(one, one).alias("echo"))
              .select("*", F.posexplode("mean").alias("i", "value")))
     echoes = _total(F.transform(F.slice("echo", F.lit(1), F.col("i")), lambda x: x * x))
