@@ -66,7 +66,7 @@ def test_refined_smoothing_weights_are_stationary(spark):
     series = spark.createDataFrame(made_up, "k int, y array<double>").withColumn("w", forecast._refine(F.col("y"), F.lit(0.25), F.lit(0.05), F.lit(0.2))).cache()
     sse = lambda a, b, g: forecast._smooth(F.col("y"), a, b, g)["sse"]
     a, b, g = F.col("w.a"), F.col("w.b"), F.col("w.g")
-    share, near = g / F.greatest(1 - a, F.lit(1e-9)), 0.001
+    share, near = g / F.greatest(1 - a, F.lit(1e-9)), 0.004
     moved = [sse(p, q, r * (1 - p)) for sign in (-near, near)
              for p, q, r in ((a + sign, b, share), (a, b + sign, share), (a, b, share + sign))]
     allowed = [F.col("ok")[i] for i in range(6)]

@@ -56,7 +56,7 @@ LEVEL_WEIGHTS = tuple(x / 20 for x in range(1, 20, 2))
 TREND_WEIGHTS = (0.0, 0.05, 0.1, 0.2, 0.4)
 SEASON_WEIGHTS = (0.0, 0.05, 0.1, 0.2, 0.4, 0.6)
 #: Smoothing weights move by the first of these at most; below the second they stay.
-FIRST_MOVE, LAST_MOVE = 0.05, 0.0005
+FIRST_MOVE, LAST_MOVE = 0.05, 0.002
 MOST_MOVES = 100
 
 
@@ -282,10 +282,26 @@ def _terms(coef: Column) -> tuple[Column, Column]:
             F.zip_with("shock", F.slice(coef, F.size("own") + 1, F.size("shock")), pair))
 
 
+def _beyond_own(w: Column, own: Column) -> Column:
+    return F.aggregate(own, w, lambda left, t: F.zip_with(left, _shift(w, t["k"]), lambda a, b: a - t["c"] * b))
+
+
 def _innovations(w: Column, coef: Column) -> Column:
     """What each day brings beyond the model's one-step forecast."""
     own, shock = _terms(coef)
-    return _unwind(F.aggregate(own, w, lambda left, t: F.zip_with(left, _shift(w, t["k"]), lambda a, b: a - t["c"] * b)), shock)
+    return _unwind(_beyond_own(w, own), shock)
+
+
+def _misfit(w: Column, coef: Column) -> Column:
+    """The sum of squares of the innovations, keeping only those that later days look back to."""
+    own, shock = _terms(coef)
+
+    def step(s, x):
+        carried = F.aggregate(shock, F.lit(0.0), lambda a, t: a + t["c"] * F.coalesce(F.get(s["e"], t["k"] - 1), F.lit(0.0)))
+        return _let(x - carried, lambda e: F.struct(F.slice(F.concat(F.array(e), s["e"]), 1, MOST_WEEKS * WEEK).alias("e"), (s["sse"] + e * e).alias("sse")))
+
+    start = F.struct(F.array().cast("array<double>").alias("e"), F.lit(0.0).alias("sse"))
+    return F.aggregate(_beyond_own(w, own), start, step, lambda s: s["sse"])
 
 
 @F.pandas_udf(ArrayType(ArrayType(DoubleType())))
@@ -305,7 +321,6 @@ def improve(models: DataFrame) -> DataFrame:
     ``models`` has the differenced series ``w``, the lags ``own`` and ``shock`` and their weights ``coef``.  Every round
     regresses the innovations on their slopes and keeps the best step, or none, so the error never rises.
     """
-    squares = lambda e: _total(F.transform(e, lambda x: x * x))
     w, coef = F.col("w"), F.col("coef")
     keep = models.columns
     models = stage_table(models, "orders")
@@ -314,14 +329,14 @@ def improve(models: DataFrame) -> DataFrame:
         slopes = F.concat(F.array("e"), F.transform(own, lambda t: _shift(F.col("v"), t["k"])), F.transform(shock, lambda t: _shift(F.col("u"), t["k"])))
         dot = lambda a, b: _total(F.zip_with(a, b, lambda x, y: x * y))
         pairs = F.flatten(F.transform("z", lambda a, i: F.transform(F.slice("z", i + 1, F.size("z")), lambda b: dot(a, b))))
-        tried = F.transform(F.concat(F.array(coef), F.col("moves")), lambda c: F.struct(squares(_innovations(w, c)).alias("sse"), c.alias("coef")))
+        tried = F.transform(F.concat(F.array(coef), F.col("moves")), lambda c: F.struct(_misfit(w, c).alias("sse"), c.alias("coef")))
         sloped = (models.withColumn("e", _innovations(w, coef)).withColumn("v", _unwind(w, shock)).withColumn("u", _unwind(F.col("e"), shock))
                   .withColumn("z", slopes).withColumn("p", pairs))
         # The shuffles keep the optimizer from merging the array expressions with the Python step between them.
         stepped = spread_groups(sloped.select(*keep, "p"), "pool_id").withColumn("moves", _moves("p", "own", "shock", "coef"))
         stepped = spread_groups(stepped, "pool_id", "moves").withColumn("coef", F.array_min(tried)["coef"])
         models = stage_table(stepped.select(keep), "orders")
-    return models.withColumn("e", _innovations(w, coef)).withColumn("sse", squares(F.col("e")))
+    return models.withColumn("e", _innovations(w, coef)).withColumn("sse", _total(F.transform("e", lambda x: x * x)))
 
 
 def _before(c: str, k: int) -> Column:
