@@ -84,3 +84,23 @@ def test_hidden_labels_are_filled_and_counted(spark):
     assert all(r["tn"] + r["fp"] + r["fn"] + r["tp"] == r["filled"] for r in found.values())
     none = classify.compare_imputations(clean.withColumn("attended", F.lit(None).cast("string"))).collect()
     assert len(none) == 4 and {(r["test_rows"], r["filled"], r["accuracy"], r["f1"]) for r in none} == {(0, 0, None, 0.0)}
+
+
+def test_days_of_requests_are_never_broadcast(spark):
+    """Requests become many days each; a broadcast of those would pass through the driver."""
+    from turnout.operators import planning
+    day = dt.date(2024, 1, 1)
+    valid = spark.createDataFrame([(i, "ok", day, day + 9 * DAY, day + 4 * DAY, 5, i % 3) for i in range(6)],
+                                  "request_id long, reason string, start date, event date, as_of date, bookings int, pool_id int")
+    models = spark.createDataFrame([(0, 2.0, 1.0), (1, 1.0, 0.0)], "pool_id int, b_day double, b_ad double")
+    attendance = spark.createDataFrame([(0, None, None, "all_yes"), (1, 0.0, 0.0, "fit")], "pool_id int, a double, b double, kind string")
+    out = planning.weighted_attendance(planning.forecast_horizon(valid), valid, models, attendance)
+    within = None
+    for line in out._jdf.queryExecution().sparkPlan().toString().splitlines() + out._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        within = None if within is not None and depth <= within else within
+        within = depth if within is None and "BroadcastExchange" in line else within
+        assert within is None or "Generate" not in line
+    # Days 5 to 9 remain: their numbers add up to 35.
+    assert {r["request_id"]: (r["forecast_bookings"], r["expected_attendees"]) for r in out.collect()} == {
+        i: ((70.0, 70.0), (35.0, 17.5), (0.0, None))[i % 3] for i in range(6)}

@@ -189,10 +189,13 @@ def weighted_attendance(horizon: DataFrame, requests: DataFrame, models: DataFra
     them and their percentage.
     """
     lead = F.datediff(F.col("event"), F.col("day")).cast("double")
+    # The models have one row per pool, so they meet the requests and not their days.
+    modelled = (requests.filter(F.col("reason") == "ok").select("request_id", "pool_id", "event")
+                .join(F.broadcast(models.select("pool_id", "b_day", "b_ad")), "pool_id", "left").fillna(0.0, ["b_day", "b_ad"])
+                .join(F.broadcast(attendance_models.select("pool_id", "a", "b", "kind")), "pool_id", "left"))
+    # Spark takes the days for no larger than the requests they are made from, and would broadcast them.
     days = (horizon.filter(F.col("remaining"))
-            .join(requests.filter(F.col("reason") == "ok").select("request_id", "pool_id", "event"), "request_id")
-            .join(models.select("pool_id", "b_day", "b_ad"), "pool_id", "left").fillna(0.0, ["b_day", "b_ad"])
-            .join(attendance_models.select("pool_id", "a", "b", "kind"), "pool_id", "left")
+            .join(modelled.hint("shuffle_hash"), "request_id")
             .withColumn("pred", F.col("b_day") * F.col("day_no") + F.col("b_ad") * F.col("ad"))
             .withColumn("p_attend", logistic_probability(F.col("kind"), F.col("a"), F.col("b"), lead)))
     return (days.groupBy("request_id", "pool_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators import (activity, attendance_models, classify, cleaning, countdown, drivers, encoding, exports, forecast, imputation,
                                outlook, planning, regression, segments, series, trees)
-from turnout.session import fresh_folder, materialize, stage_table
+from turnout.session import fresh_folder, materialize, spread_groups, stage_table
 from turnout.streaming import registrations as streams
 from turnout.sources import tables as T
 
@@ -403,4 +403,6 @@ def weighted_attendance(spark: SparkSession, base_dir: str) -> DataFrame:
                 .withColumn("y", classify.N.label_code("attended")).filter("y IS NOT NULL"))
     attendance = (imputation.fit_logistic(labelled, "pool_id", "lead_days", "y")
                   .withColumn("pool_id", F.col("grp").cast("int")).drop("grp"))
-    return planning.weighted_attendance(planning.forecast_horizon(valid), valid, models, attendance)
+    # Dealt out by request before each becomes many days, so the days stay where they are made.
+    horizon = planning.forecast_horizon(spread_groups(valid, "request_id"))
+    return planning.weighted_attendance(horizon, valid, models, attendance)
