@@ -258,6 +258,7 @@ def test_history_keeps_earlier_batches(spark, scratch_dir):
     early = batch("20240201T0900", "B1,01/02/2024,A1,Cancelled,")
     for files in (late, early, early):
         exports.add_history_batch(spark.createDataFrame(files, schema), path)
+    assert not [name for name in os.listdir(path) if os.path.isdir(os.path.join(path, name))]
     got = exports.registration_history(stored, spark.read.parquet(path)).orderBy("event_id", "attendee_ref", "version").collect()
     assert [(r.attendee_ref, r.version, r.attendee_status, r.source[:10], r.recorded_at, r.is_current) for r in got] == [
         ("A1", 1, "Attending", "base", t(1), False),
@@ -266,6 +267,10 @@ def test_history_keeps_earlier_batches(spark, scratch_dir):
         ("A2", 1, "Cancelled", "base", t(1), True),
         ("A3", 1, "Attending", "E_20240301", dt.datetime(2024, 3, 1, 9), True)]
     assert got[3].booking_ref is None
+    # The same file again, corrected: its earlier rows no longer count.
+    exports.add_history_batch(spark.createDataFrame(batch("20240201T0900", "B1,01/02/2024,A1,Attending,"), schema), path)
+    got = exports.registration_history(stored, spark.read.parquet(path)).filter("attendee_ref = 'A1'").collect()
+    assert [(r.version, r.attendee_status, r.source) for r in got] == [(1, "Attending", "base")]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -170,11 +170,17 @@ def change_records(lines: DataFrame) -> DataFrame:
 def add_history_batch(lines: DataFrame, path: str) -> None:
     """Keep the attendee rows of a batch of export files for :func:`registration_history`.
 
-    New files add their rows; only rows of the same files are replaced.
+    Every batch adds its rows with the time of adding.  A file that comes again takes the place of its
+    earlier rows when they are read, so no folder per file is needed, however many files there are.
     """
     (ingest_registration_exports(lines).filter(F.col("attendee_ref").isNotNull())
-     .withColumn("batch_file", F.col("file_name"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_file").parquet(path))
+     .withColumn("added_at", F.current_timestamp()).write.mode("append").parquet(path))
+
+
+def _latest_files(changes: DataFrame) -> DataFrame:
+    """The kept rows of every file as it was last added."""
+    last = changes.groupBy("file_name").agg(F.max("added_at").alias("added_at"))
+    return changes.join(last, ["file_name", "added_at"])
 
 
 def registration_history(raw_registrations: DataFrame, changes: DataFrame) -> DataFrame:
@@ -191,7 +197,7 @@ def registration_history(raw_registrations: DataFrame, changes: DataFrame) -> Da
         F.lit("base").alias("source"), F.col("ingested_at").alias("recorded_at"),
         F.struct(F.lit(0).alias("exported"), F.col("ingested_at").cast("timestamp").alias("at"), F.col("row_id").cast("long").alias("row"),
                  none.cast("string").alias("stamp"), none.cast("string").alias("file"), none.cast("int").alias("line")).alias("place"))
-    exported = changes.select(
+    exported = _latest_files(changes).select(
         *keys, *values, F.col("file_name").alias("source"), F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("yyyyMMdd'T'HHmm")).alias("recorded_at"),
         F.struct(F.lit(1).alias("exported"), none.cast("timestamp").alias("at"), none.cast("long").alias("row"),
                  stamp.alias("stamp"), F.col("file_name").alias("file"), F.col("line_no").cast("int").alias("line")).alias("place"))
