@@ -28,3 +28,14 @@ def test_a_dictionary_that_loses_values_is_refused(spark, scratch_dir, monkeypat
     monkeypatch.setattr(encoding, "category_codes", lambda *a: real(*a).filter("value <> 'b'"))
     with pytest.raises(ValueError):
         encoding.store_encoded(spark, table, f"{scratch_dir}/codes")
+
+
+def test_columns_with_many_values_are_joined_while_the_others_are_codes(spark):
+    """Joins of large dictionaries shuffle the table, so it should hold as little text as it can by then."""
+    table = spark.createDataFrame([(f"long{i}", "few") for i in range(9)], "many string, few string")
+    codes = encoding.category_codes(table).cache()
+    joins = lambda df: [part.split("#")[0] for part in df._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter, (")[1:]]
+    coded = encoding.encode(table, codes, ["many", "few"])
+    # The outermost join comes first in a plan.
+    assert joins(coded) == ["many", "few"]
+    assert encoding.decode(coded, codes, ["many", "few"]).exceptAll(table).count() == 0

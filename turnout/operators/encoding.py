@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turnout.session import materialize
+from turnout.session import stage_table
 
 
 def text_columns(table: DataFrame) -> list[str]:
@@ -27,9 +27,9 @@ def category_codes(table: DataFrame, columns: list[str] | None = None) -> DataFr
     counts = table.select(held.alias("v")).groupBy("v.column_name", "v.value").agg(F.count(F.lit(1)).alias("rows"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Ranges are drawn from a sample, so the rows are stored with their place before anything counts on it.
-    placed = materialize(counts.filter("value is not null").repartitionByRange(n, "column_name", "value")
+    placed = stage_table(counts.filter("value is not null").repartitionByRange(n, "column_name", "value")
                          .sortWithinPartitions("column_name", "value")
-                         .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")))
+                         .select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")), "placed_values")
     before = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (placed.groupBy("column_name", "part").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
               .select("column_name", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift")))
@@ -39,27 +39,43 @@ def category_codes(table: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def write_codes(codes: DataFrame, path: str) -> None:
-    """Store a dictionary with a folder per column, so each join knows the size of its own column's part."""
-    codes.repartitionByRange("column_name", "code").write.partitionBy("column_name").parquet(path)
+    """Store a dictionary with a folder per column, so each join knows the size of its own column's part.
 
+    :func:`category_codes` keeps a column's values together, so they are written where they are.
+    """
+    codes.write.partitionBy("column_name").parquet(path)
+
+
+def _by_size(codes: DataFrame, columns: list[str]) -> list[str]:
+    """The columns by how many values the dictionary has for them, fewest first."""
+    sizes = {r["column_name"]: r["count"] for r in codes.groupBy("column_name").count().collect()}
+    return sorted(columns, key=lambda c: sizes.get(c, 0))
 
-def _replace(table: DataFrame, codes: DataFrame, key: str, new: str, columns: list[str]) -> DataFrame:
-    for i, column in enumerate(columns):
-        one = codes.filter((F.col("column_name") == column) & (F.col("code") >= 0)).select(F.col(key).alias(f"old_{i}"), F.col(new).alias(f"new_{i}"))
-        table = table.join(one, F.col(column) == F.col(f"old_{i}"), "left").drop(f"old_{i}")
-    return table
+
+def _look_up(table: DataFrame, codes: DataFrame, column: str, key: str, new: str) -> DataFrame:
+    """``table`` with ``looked_up``: what the dictionary has in ``new`` for the column's value in ``key``."""
+    one = codes.filter((F.col("column_name") == column) & (F.col("code") >= 0)).select(F.col(key).alias("looked_for"), F.col(new).alias("looked_up"))
+    return table.join(one, F.col(column) == F.col("looked_for"), "left").drop("looked_for")
 
 
 def encode(table: DataFrame, codes: DataFrame, columns: list[str]) -> DataFrame:
-    """``table`` with codes in place of the text columns; values that the dictionary lacks become null."""
-    joined = _replace(table, codes, "value", "code", columns)
-    return joined.select(*[F.when(F.col(c).isNull(), -1).otherwise(F.col(f"new_{columns.index(c)}")).alias(c) if c in columns else c for c in table.columns])
+    """``table`` with codes in place of the text columns; values that the dictionary lacks become null.
+
+    Columns with few values go first: their joins need no shuffle, and the later ones then move codes instead of text.
+    """
+    coded = table
+    for column in _by_size(codes, columns):
+        coded = (_look_up(coded, codes, column, "value", "code")
+                 .withColumn(column, F.when(F.col(column).isNull(), -1).otherwise(F.col("looked_up"))).drop("looked_up"))
+    return coded.select(*table.columns)
 
 
 def decode(coded: DataFrame, codes: DataFrame, columns: list[str]) -> DataFrame:
-    """The text that :func:`encode` replaced."""
-    joined = _replace(coded, codes, "code", "value", columns)
-    return joined.select(*[F.col(f"new_{columns.index(c)}").alias(c) if c in columns else c for c in coded.columns])
+    """The text that :func:`encode` replaced; columns with many values go first, while the others are still codes."""
+    table = coded
+    for column in reversed(_by_size(codes, columns)):
+        table = _look_up(table, codes, column, "code", "value").withColumn(column, F.col("looked_up")).drop("looked_up")
+    return table.select(*coded.columns)
 
 
 def _fingerprint(table: DataFrame) -> tuple:
