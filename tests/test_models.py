@@ -264,3 +264,11 @@ def test_squared_counts_beyond_64_bits(spark):
     from turnout.operators.countdown import weekly_from_days
     days = spark.createDataFrame([("E", w, 4_000_000_000 + w) for w in range(1, 9)], "event_id string, weeks_to_event int, bookings long")
     assert weekly_from_days(days).count() == 8
+
+
+def test_hidden_labels_are_stored_without_needless_columns(spark, monkeypatch):
+    """The table that four methods read has only what they use."""
+    stored, real = [], C.stage_table
+    monkeypatch.setattr(C, "stage_table", lambda df, name: stored.append(df.columns) or real(df, name))
+    assert Q.compare_imputations(spark, table_dir("sf0.001")).count() == 4
+    assert len(stored) == 1 and not {"booking_ref", "event_date"} & set(stored[0])

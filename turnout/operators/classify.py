@@ -21,7 +21,7 @@ from turnout.operators import neighbours as N
 from turnout.operators.imputation import KNN_K, fit_logistic, logistic_probability
 from turnout.operators.metrics import class_report, classification_metrics
 from turnout.operators.sampling import holdout_split, undersample
-from turnout.session import materialize
+from turnout.session import materialize, stage_table
 
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
@@ -146,12 +146,15 @@ def compare_imputations(clean: DataFrame) -> DataFrame:
     """Hide a fifth of the known labels, fill them by each imputation method, and compare.
 
     One row per method; rows a method leaves blank count in ``test_rows`` only.
+    ``clean`` is read twice, so it should be a stored table.
     """
     known = clean.filter(F.col("attended").isNotNull() & (F.col("lead_days") >= 0)).select("row_id", "attendee_ref", N.label_code("attended").alias("y"))
     hidden = materialize(holdout_split(known, "attendee_ref", [], TEST_SHARE, SPLIT_SEED, tiebreak=["row_id"]).filter("is_test").select("row_id", "y"))
-    left = materialize(clean.join(hidden.select("row_id", F.lit(True).alias("hide")), "row_id", "left")
-                       .withColumn("attended", F.when(F.col("hide").isNull(), F.col("attended"))).drop("hide"))
-    filled = {"mode": imputation.impute_mode(left), "knn": imputation.impute_knn(left), "logistic": imputation.impute_logistic(left),
+    read = clean.select("row_id", "event_id", "attendee_ref", "created_date", "attendee_status", "attended", "lead_days")
+    left = stage_table(read.join(hidden.select("row_id", F.lit(True).alias("hide")), "row_id", "left")
+                       .withColumn("attended", F.when(F.col("hide").isNull(), F.col("attended"))).drop("hide"), "labels_left")
+    # Only filled blanks can be hidden labels; the other two methods return nothing else.
+    filled = {"mode": imputation.impute_mode(left).filter("imputed"), "knn": imputation.impute_knn(left).filter("imputed"), "logistic": imputation.impute_logistic(left),
               "linear": imputation.impute_linear(left, imputation.attendance_trend(left))}
     rows = reduce(DataFrame.unionByName, [f.select("row_id", F.lit(m).alias("method"), N.label_code("attended").alias("pred")) for m, f in filled.items()])
     hits = {n: F.count_if((F.col("y") == y) & (F.col("pred") == p)).alias(n) for n, y, p in (("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1))}

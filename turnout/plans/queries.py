@@ -232,7 +232,7 @@ def advert_detection_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_imputations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return classify.compare_imputations(cleaned(spark, base_dir))
+    return classify.compare_imputations(cleaned_once(spark, base_dir))
 
 
 def export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
