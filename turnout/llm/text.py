@@ -111,7 +111,7 @@ _STEP_BACK = pow(_STEP, -1, 1 << 64)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    return np.cumprod(out, dtype=np.uint64, out=out)
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
@@ -131,8 +131,13 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     Prefix sums of ``value * step**position`` modulo 2**64 give each range in constant time.
     """
     n = len(values)
+    # Worked out in place: each further array would take eight bytes per value.
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _power_table(_STEP, n)[:n], out=sums[1:])
+    terms = sums[1:]
+    terms[:] = values
+    terms += np.uint64(1)
+    terms *= _power_table(_STEP, n)[:n]
+    np.cumsum(terms, out=terms)
     raw = (sums[ends] - sums[starts]) * _power_table(_STEP_BACK, n)[starts]
     return mix(raw ^ (ends - starts).astype(np.uint64))
 

@@ -12,7 +12,7 @@ import os
 import numpy as np
 import pyarrow as pa
 
-from turnout.llm.text import SPACED_WORDS, cut_words, range_hashes, split_words
+from turnout.llm.text import SPACED_WORDS, cut_words, range_hashes, split_words, text_bytes
 
 #: Distinct words remembered by a worker before it starts afresh; about 60 bytes each.
 MOST_WORDS = 2_000_000
@@ -72,8 +72,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` end to end and the bounds between texts; null has no ids."""
-        words = split_words(texts, SPACED_WORDS)
-        if not (words.data == ord("<")).any():  # special tokens count as they are written
+        if (text_bytes(texts)[0] == ord("<")).any():  # special tokens count as they are written
+            words = split_words(texts, SPACED_WORDS)
+        else:
             words = cut_words(split_words(texts, SPACED_WORDS, lower=self.lower), b",.!?;:")
         if not len(words.starts):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(texts) + 1, dtype=np.int64)
