@@ -87,6 +87,31 @@ def test_other_forms_are_found_and_plain_words_left_alone(spark):
     assert base == [] and [text[s:e] for s, _, e in every] == ["Hx72kq91Zp"]
 
 
+def test_every_word_is_tagged(spark):
+    """Secrets without a digit and short pieces are found, and cutting texts at sure words changes no tag.  All secrets are made up."""
+    model = S.train(spark.createDataFrame([(i, t) for i, t in enumerate(invented(400, 1))], "doc_id long, text string"))
+    texts = ["é my password is kQzWvTnBxRfG but the room is free", "the secret code a1f 9c2 bed 07b 4e1 d3a was sent", "", "my password is very old and the token was lost"]
+    found = [[text[s:e] for s, _, e in every] for text, (_, every) in zip(texts, S.find_spans(texts, model))]
+    assert found == [["kQzWvTnBxRfG"], ["a1f 9c2 bed 07b 4e1 d3a"], [], []]
+    words = S.text_words(texts)
+    assert np.diff(words.first).tolist() == [len(t.split()) for t in texts]
+    scores = S._matrix(words.signs) @ model.weights
+    whole = S.viterbi(scores, np.unique(words.first), model.steps)
+    assert not whole[S.surely_outside(scores, words.first, model.steps)].any() and (whole == 1).sum() == 2
+
+
+def test_sure_words_are_outside_on_the_best_path():
+    rng = np.random.default_rng(8)
+    sure = 0
+    for _ in range(300):
+        first = np.array([0, 1, 1, 6, 12])
+        scores, steps = rng.normal(size=(12, 3)) * 4 + [3, 0, 0], rng.normal(size=(3, 3)) + S._NEVER
+        cut = S.surely_outside(scores, first, steps)
+        assert not S.viterbi(scores, np.unique(first), steps)[cut].any()
+        sure += cut.sum()
+    assert sure > 300
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (2, "token=abcdef9", "c"), (2, "token=abcdef9", "c"), (None, "x1y2 " * 5000, "d")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
